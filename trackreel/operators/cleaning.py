@@ -54,7 +54,7 @@ def _first_failure(*rules: tuple[Column, str]) -> Column:
 
 # -- tracks ---------------------------------------------------------------
 
-def _track_rule_failure() -> Column:
+def track_rule_failure() -> Column:
     required = (
         F.col("track_name").isNotNull()
         & F.col("artist").isNotNull()
@@ -69,7 +69,7 @@ def _track_rule_failure() -> Column:
 
 def _valid_normalised_tracks(raw: DataFrame) -> DataFrame:
     return (
-        raw.where(_track_rule_failure().isNull())
+        raw.where(track_rule_failure().isNull())
         .withColumns(
             {
                 "track_name": clean_text("track_name"),
@@ -91,7 +91,7 @@ def clean_tracks(raw: DataFrame) -> DataFrame:
 
 
 def track_rejects(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
-    tagged = raw.select("src_line", F.col("id").alias("record_id"), _track_rule_failure().alias("reason"))
+    tagged = raw.select("src_line", F.col("id").alias("record_id"), track_rule_failure().alias("reason"))
     rule_rejects = tagged.where(F.col("reason").isNotNull())
     duplicates = (
         tagged.where(F.col("reason").isNull())
@@ -103,7 +103,7 @@ def track_rejects(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
 
 # -- titles ---------------------------------------------------------------
 
-def _title_rule_failure() -> Column:
+def title_rule_failure() -> Column:
     kind = F.lower(strip_text("titleType"))
     return _first_failure(
         (kind.isin(KEPT_TITLE_TYPES), "title_type"),
@@ -116,7 +116,7 @@ def clean_titles(raw: DataFrame) -> DataFrame:
     titles and genres stripped and title-cased; numbers parsed."""
     first = first_per_key(raw.select(*TITLE_COLUMNS), ["tconst"])
     return (
-        first.where(_title_rule_failure().isNull())
+        first.where(title_rule_failure().isNull())
         .select(
             "tconst",
             F.lower(strip_text("titleType")).alias("titleType"),
@@ -148,12 +148,12 @@ def _keyed_rejects(raw: DataFrame, key: str, rule_failure: Column, source: str)
 
 
 def title_rejects(raw: DataFrame) -> DataFrame:
-    return _keyed_rejects(raw, "tconst", _title_rule_failure(), "titles")
+    return _keyed_rejects(raw, "tconst", title_rule_failure(), "titles")
 
 
 # -- ratings --------------------------------------------------------------
 
-def _rating_rule_failure() -> Column:
+def rating_rule_failure() -> Column:
     required = (
         F.col("tconst").isNotNull()
         & F.col("averageRating").isNotNull()
@@ -170,7 +170,7 @@ def clean_ratings(raw: DataFrame) -> DataFrame:
     """First line per tconst; all fields present; rating 0-10; at least ten
     votes.  Ratings of ids absent from the titles are kept."""
     first = first_per_key(raw.select(*RATING_COLUMNS), ["tconst"])
-    return first.where(_rating_rule_failure().isNull()).select(
+    return first.where(rating_rule_failure().isNull()).select(
         "tconst",
         parse_number("averageRating").alias("averageRating"),
         parse_long("numVotes").alias("numVotes"),
@@ -179,7 +179,7 @@ def clean_ratings(raw: DataFrame) -> DataFrame:
 
 
 def rating_rejects(raw: DataFrame) -> DataFrame:
-    return _keyed_rejects(raw, "tconst", _rating_rule_failure(), "ratings")
+    return _keyed_rejects(raw, "tconst", rating_rule_failure(), "ratings")
 
 
 # -- people ---------------------------------------------------------------
@@ -190,7 +190,7 @@ def has_music_profession(col: str = "primaryProfession") -> Column:
     return F.arrays_overlap(tokens, F.array(*[F.lit(p) for p in MUSIC_PROFESSIONS]))
 
 
-def _people_rule_failure() -> Column:
+def people_rule_failure() -> Column:
     birth, death = parse_number("birthYear"), parse_number("deathYear")
     return _first_failure(
         (has_music_profession(), "profession"),
@@ -204,7 +204,7 @@ def clean_people(raw: DataFrame) -> DataFrame:
     birth year; born after 1940 or unknown; names stripped and title-cased;
     known-for lists without spaces."""
     first = first_per_key(raw.select(*PEOPLE_COLUMNS), ["nconst"])
-    return first.where(_people_rule_failure().isNull()).select(
+    return first.where(people_rule_failure().isNull()).select(
         "nconst",
         clean_text("primaryName").alias("primaryName"),
         parse_int("birthYear").alias("birthYear"),
@@ -218,7 +218,7 @@ def clean_people(raw: DataFrame) -> DataFrame:
 
 
 def people_rejects(raw: DataFrame) -> DataFrame:
-    return _keyed_rejects(raw, "nconst", _people_rule_failure(), "people")
+    return _keyed_rejects(raw, "nconst", people_rule_failure(), "people")
 
 
 def _as_rejects(df: DataFrame, source: str) -> DataFrame:
