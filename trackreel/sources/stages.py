@@ -59,7 +59,7 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
         F.count(F.lit(1)).alias("n"),
         F.sum("length").alias("bytes"),
         F.max("modificationTime").cast("string").alias("mtime"),
-        F.sum(F.xxhash64("path")).cast("string").alias("names"),
+        F.bit_xor(F.xxhash64("path")).cast("string").alias("names"),
     ).first()
     parts = [STAGE_FORMAT_VERSION, *sorted(paths), summary.n, summary.bytes, summary.mtime, summary.names]
     text = "|".join(str(p) for p in parts)
