@@ -75,13 +75,24 @@ class StageStore:
         self.reuse = reuse
         self.run_id = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
         self._loaded: dict[str, DataFrame] = {}
+        self._done: dict[str, str] | None = None
 
     @property
     def manifest_path(self) -> str:
         return f"{self.root}/_manifest"
 
-    def completed(self) -> dict[str, str]:
-        """Latest completed output path of every recorded stage."""
+    def completed(self, refresh: bool = False) -> dict[str, str]:
+        """Latest completed output path of every recorded stage.
+
+        The manifest is read once per store; stages written through this
+        store are added as they complete.
+        """
+        if self._done is not None and not refresh:
+            return dict(self._done)
+        self._done = self._read_manifest()
+        return dict(self._done)
+
+    def _read_manifest(self) -> dict[str, str]:
         try:
             rows = self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self.manifest_path)
         except AnalysisException:
@@ -97,6 +108,8 @@ class StageStore:
         self.spark.createDataFrame(row, _MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.manifest_path
         )
+        if self._done is not None:
+            self._done[name] = path
 
     def get(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stage's stored output, building and recording it if needed."""
@@ -115,6 +128,6 @@ class StageStore:
         path = f"{self.root}/{name}/{self.run_id}"
         df.write.mode("errorifexists").parquet(path)
         self._record(name, path)
-        out = self.spark.read.parquet(path)
+        out = self.spark.read.schema(df.schema).parquet(path)
         self._loaded[name] = out
         return out
