@@ -67,7 +67,8 @@ def track_rule_failure() -> Column:
     )
 
 
-def _valid_normalised_tracks(raw: DataFrame) -> DataFrame:
+def valid_tracks(raw: DataFrame) -> DataFrame:
+    """Track lines that pass the row rules, with normalised text."""
     return (
         raw.where(track_rule_failure().isNull())
         .withColumns(
@@ -86,7 +87,7 @@ def clean_tracks(raw: DataFrame) -> DataFrame:
     and title-case name, artist and album (a missing album becomes ``Nan``);
     keep the most popular listing per (track_name, artist), earliest line on
     ties."""
-    valid = _valid_normalised_tracks(raw)
+    valid = valid_tracks(raw)
     return best_per_key(valid, ["track_name", "artist"], by="popularity").select(*TRACK_COLUMNS)
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from trackreel.functions.text import clean_text
 from trackreel.operators import graph, quality, sketches
 from trackreel.plans import analytics, diagnostics
-from trackreel.plans.pipeline import Pipeline, current_warehouse, publish_warehouse
+from trackreel.plans import warehouse
+from trackreel.plans.pipeline import Pipeline, current_warehouse
 from trackreel.sources import sinks
 
 
@@ -147,22 +148,8 @@ def warehouse_target(pipeline: Pipeline) -> str:
     return f"{pipeline.root}/warehouse"
 
 
-def refresh(pipeline: Pipeline, target: str | None = None) -> DataFrame:
-    """Build, validate and publish the eight tables of ``pipeline``."""
-    tables = pipeline.tables()
-    paths = pipeline.store.completed()
-    return publish_warehouse(
-        pipeline.spark,
-        tables,
-        {name: paths[name] for name in quality.WAREHOUSE_TABLES},
-        pipeline.constraint_report(),
-        target or warehouse_target(pipeline),
-        pipeline.store.run_id,
-    )
-
-
 def warehouse_refresh(spark, data_dir):
-    return refresh(_p(spark, data_dir))
+    return warehouse.refresh(_p(spark, data_dir))
 
 
 def current_warehouse_tables(spark, data_dir):

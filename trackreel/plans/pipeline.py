@@ -33,13 +33,30 @@ WAREHOUSE_SCHEMA = "version string, table_name string, path string, committed_at
 class Pipeline:
     """Lazily built, persisted stages of one set of raw deliveries."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None, reuse: bool = True):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str | None = None,
+        root: str | None = None,
+        reuse: bool = True,
+        raw: Mapping[str, DataFrame] | None = None,
+    ):
+        """Stages of the raw tables in ``data_dir`` (or of ``raw`` frames,
+        which need an explicit ``root``), stored under ``root`` or under a
+        folder named by the input fingerprint."""
         self.spark = spark
-        self.data_dir = data_dir.rstrip("/")
-        self.raw = read_all_raw(spark, self.data_dir)
-        paths = [raw_path(self.data_dir, n) for n in RAW_SCHEMAS]
-        base = root or f"{workspace_root(spark)}/{input_fingerprint(spark, paths)}"
-        self.root = base.rstrip("/")
+        if raw is not None:
+            if root is None:
+                raise ValueError("a root is needed for raw frames")
+            self.raw = dict(raw)
+        else:
+            data_dir = data_dir.rstrip("/")
+            self.raw = read_all_raw(spark, data_dir)
+            if root is None:
+                paths = [raw_path(data_dir, n) for n in RAW_SCHEMAS]
+                root = f"{workspace_root(spark)}/{input_fingerprint(spark, paths)}"
+        self.data_dir = data_dir
+        self.root = root.rstrip("/")
         self.store = StageStore(spark, f"{self.root}/stages", reuse=reuse)
 
     @classmethod
