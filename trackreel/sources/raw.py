@@ -9,6 +9,7 @@ order, which decides every "first row" rule.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -97,22 +98,27 @@ def write_tracks_csv(df: DataFrame, path: str) -> None:
     )
 
 
+def read_tsv(spark: SparkSession, path: str, schema: T.StructType, null_token: str = "\\N") -> DataFrame:
+    """Read headered tab-separated text under a declared schema.
+
+    Lines are split on tabs with no quoting or escaping, so quote characters
+    are ordinary text; only ``null_token`` is null and an empty field stays
+    empty text.  Non-text columns are cast from their text.
+    """
+    header = "\t".join(f.name for f in schema.fields)
+    lines = spark.read.text(path).where(F.col("value") != header)
+    fields = F.split(F.col("value"), "\t", -1)
+    cols = []
+    for i, f in enumerate(schema.fields):
+        raw = fields.getItem(i)
+        value = F.when(raw != F.lit(null_token), raw)
+        cols.append((value if isinstance(f.dataType, T.StringType) else value.cast(f.dataType)).alias(f.name))
+    return lines.select(*cols)
+
+
 def read_titles_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Read a title catalogue delivered as TSV with ``\\N`` nulls.
 
-    Quoting is off, so a title that opens with a quote character cannot
-    swallow the next tab; only ``\\N`` is null and empty text stays empty.
+    A title that opens with a quote character cannot swallow the next tab.
     """
-    return (
-        spark.read.schema(TITLES_SCHEMA)
-        .option("sep", "\t")
-        .option("header", True)
-        .option("quote", "\u0000")
-        .option("escape", "\u0000")
-        .option("nullValue", "\\N")
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    return read_tsv(spark, path, TITLES_SCHEMA)
