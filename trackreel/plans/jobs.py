@@ -366,3 +366,57 @@ def approx_artist_heavy_hitters(spark, data_dir):
     tracks = _p(spark, data_dir).raw["tracks"]
     artists = tracks.select(clean_text("artist").alias("artist"))
     return sketches.heavy_hitters(artists, "artist", support=0.01)
+
+
+def load_warehouse_jdbc(spark, data_dir, url: str | None = None, properties: dict[str, str] | None = None):
+    """Load the eight validated tables into a relational database.
+
+    Without a ``url`` the target is an in-process, in-memory Derby database
+    created empty for this run.  Tables are loaded only when every
+    constraint holds; the result reports rows read back per table.
+    """
+    p = _p(spark, data_dir)
+    if url is None:
+        url = f"jdbc:derby:memory:trackreel_{p.store.run_id.replace('-', '_')};create=true"
+        properties = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    properties = properties or {}
+    tables = p.tables()
+    violations = {
+        r.table_name: int(r.violations)
+        for r in p.constraint_report().groupBy("table_name").agg(F.sum("violations").alias("violations")).collect()
+    }
+    clean = all(v == 0 for v in violations.values())
+    if clean:
+        sinks.load_warehouse_jdbc(tables, url, properties)
+    rows = []
+    for name in quality.WAREHOUSE_TABLES:
+        loaded = spark.read.jdbc(url, name, properties=properties).count() if clean else 0
+        rows.append((name, loaded, violations.get(name, 0), clean))
+    return spark.createDataFrame(rows, "table_name string, rows_loaded long, violations long, loaded boolean")
+
+
+def unblocked_fuzzy_linkage(spark, data_dir, threshold: float = 0.5):
+    """Track-title pairs found across the whole catalogues, without a
+    matching artist: word sets of the track name and the title (matching
+    keys) with Jaccard similarity at least ``threshold``, then scored like
+    the blocked candidates."""
+    from trackreel.functions.similarity import pair_scores
+    from trackreel.functions.text import match_key
+    from trackreel.operators.simjoin import jaccard_pairs
+
+    p = _p(spark, data_dir)
+    tracks = p.clean_tracks().select(
+        F.col("src_line").alias("track_line"), "track_name", "artist", match_key("track_name").alias("_tk")
+    )
+    titles = p.rated_titles().select(
+        "tconst", "primaryTitle", "originalTitle", match_key("primaryTitle").alias("_pk")
+    )
+    pairs = jaccard_pairs(tracks, "track_line", "_tk", titles, "tconst", "_pk", threshold)
+    joined = pairs.join(tracks, "track_line").join(titles, "tconst")
+    scores = pair_scores(F.col("_tk"), F.col("_pk"), match_key(F.coalesce(F.col("originalTitle"), F.lit("Nan"))))
+    scored = joined.withColumn("_s", scores)
+    return scored.select(
+        "track_line", "track_name", "artist", "tconst", "primaryTitle", "jaccard",
+        F.greatest("_s.token_set_primary", "_s.token_set_original", "_s.partial_primary", "_s.partial_original")
+        .alias("fuzzy_score"),
+    )
