@@ -50,20 +50,20 @@ def heavy_hitters(values: DataFrame, column: str, support: float, k: int = 2000)
 
     Returns every value with a true share of at least ``support`` and none
     below ``support - 1/(k+1)``; ``approx_rows`` undercounts by at most
-    N / (k + 1) and ``share`` is approx_rows / N.
+    N / (k + 1) and ``share`` is approx_rows / N.  The input is read once:
+    the partition summaries (at most k + 1 rows per partition) are
+    checkpointed, and N is read back from them as a single number.
     """
-    partial = values.select(F.col(column).alias("value")).mapInPandas(
-        _summaries(k), "value string, count long"
+    partial = (
+        values.select(F.col(column).alias("value"))
+        .mapInPandas(_summaries(k), "value string, count long")
+        .checkpoint(eager=True)
     )
-    merged = partial.groupBy("value").agg(F.sum("count").alias("approx_rows"))
-    # The total is exactly one row, so broadcasting it is bounded.
-    total = merged.where(F.col("value") == _TOTAL).select(F.lit(0).alias("_g"), F.col("approx_rows").alias("_n"))
-    items = merged.where(F.col("value") != _TOTAL).withColumn("_g", F.lit(0))
-    slack = 1.0 / (k + 1)
-    return items.join(F.broadcast(total), "_g").where(
-        F.col("approx_rows") >= F.lit(support - slack) * F.col("_n")
-    ).select(
+    total = partial.where(F.col("value") == _TOTAL).agg(F.sum("count")).first()[0] or 0
+    merged = partial.where(F.col("value") != _TOTAL).groupBy("value").agg(F.sum("count").alias("approx_rows"))
+    floor = (support - 1.0 / (k + 1)) * total
+    return merged.where((F.col("approx_rows") >= floor) & F.lit(total > 0)).select(
         F.col("value").alias(column),
         "approx_rows",
-        (F.col("approx_rows") / F.col("_n")).alias("share"),
+        (F.col("approx_rows") / F.lit(max(total, 1))).alias("share"),
     )
