@@ -178,7 +178,10 @@ def score_frame(track: pd.Series, primary: pd.Series, original: pd.Series) -> pd
     return pd.DataFrame(rows, columns=[f.name for f in SCORES_TYPE.fields], dtype="float64")
 
 
-_pair_scores_udf = F.pandas_udf(score_frame, returnType=SCORES_TYPE)
+# Declared non-deterministic only so that filters on the scores are not
+# pushed below the projection that computes them, which would score every
+# pair twice.
+_pair_scores_udf = F.pandas_udf(score_frame, returnType=SCORES_TYPE).asNondeterministic()
 
 
 def pair_scores(track_key: Column, primary_key: Column, original_key: Column) -> Column:

@@ -92,6 +92,18 @@ class TrackStream:
         """The matches table of the current cleaned tracks."""
         return self._current_match_rows().select(*linkage.LINK_COLUMNS).distinct()
 
+    def _current_matches_of(self, names: DataFrame) -> DataFrame:
+        """Current matches of the given person names only: the logs are
+        narrowed to those names' rows and their listings' keys before any
+        reduction, so a batch shuffles what it touched, not whole logs."""
+        rows = _read_log(self.spark, self.matches_log, self._match_schema()).join(names, "primaryName", "left_semi")
+        keys = rows.select(*TRACK_KEY).distinct()
+        listings = _read_log(self.spark, self.tracks_log, self._track_schema()).join(keys, TRACK_KEY, "left_semi")
+        winners = best_per_key(listings.drop("batch_id"), TRACK_KEY, by="popularity").select(
+            *TRACK_KEY, F.col("src_line").alias("track_line")
+        )
+        return rows.join(winners, [*TRACK_KEY, "track_line"], "left_semi").select(*linkage.LINK_COLUMNS).distinct()
+
     def current_counts(self) -> DataFrame:
         """Latest counts per person name; names at zero are gone."""
         log = _read_log(self.spark, self.counts_log, self._count_schema())
@@ -135,7 +147,7 @@ class TrackStream:
             .unionByName(self.spark.read.parquet(self.matches_log).where(F.col("batch_id") == batch_id).select("primaryName"))
             .distinct()
         )
-        current = self.current_matches().join(touched, "primaryName", "left_semi")
+        current = self._current_matches_of(touched)
         counts = current.groupBy("primaryName").agg(
             F.count(F.lit(1)).alias("matches"),
             F.count_distinct("tconst").alias("distinct_titles"),
