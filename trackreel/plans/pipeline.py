@@ -30,6 +30,19 @@ _PIPELINES: dict[tuple[int, str, str], "Pipeline"] = {}
 WAREHOUSE_SCHEMA = "version string, table_name string, path string, committed_at double"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a small input at least one partition per core.
+
+    Text cleaning is CPU-heavy; an input read as fewer splits than the
+    cluster has cores (one small file, one row group) would run it in a
+    few tasks.  Large inputs already have enough splits and are untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Pipeline:
     """Lazily built, persisted stages of one set of raw deliveries."""
 
@@ -51,7 +64,7 @@ class Pipeline:
             self.raw = dict(raw)
         else:
             data_dir = data_dir.rstrip("/")
-            self.raw = read_all_raw(spark, data_dir)
+            self.raw = {name: spread(df) for name, df in read_all_raw(spark, data_dir).items()}
             if root is None:
                 paths = [raw_path(data_dir, n) for n in RAW_SCHEMAS]
                 root = f"{workspace_root(spark)}/{input_fingerprint(spark, paths)}"
