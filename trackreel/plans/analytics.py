@@ -2,8 +2,9 @@
 
 Each function takes the eight warehouse tables as a mapping of DataFrames
 and returns a DataFrame with stable column names.  Counts named
-``title_count`` or ``track_count`` count fact rows where the original
-reports did, so a title matched by seven tracks counts seven times.
+``title_count`` (per genre or artist) and ``track_count`` (per popularity
+bucket) count fact rows, so a title matched by seven tracks counts seven
+times.
 
 Means are computed in decimal arithmetic and rounded half away from zero,
 so thresholds such as "mean at least 7" are compared exactly.  Bridge hops
