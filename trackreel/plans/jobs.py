@@ -9,6 +9,8 @@ reused; see :class:`trackreel.plans.pipeline.Pipeline`.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -164,7 +166,7 @@ def conform_fact_for_load(spark, data_dir):
 def export_stage_csv(spark, data_dir):
     p = _p(spark, data_dir)
     frames = {"matches": p.link_tracks_titles(), **p.tables()}
-    return sinks.export_stage_csv(spark, frames, f"{p.root}/exports/{p.store.run_id}")
+    return sinks.export_stage_csv(spark, frames, f"{p.root}/exports/{uuid.uuid4().hex}")
 
 
 # -- reports over the warehouse ----------------------------------------------------
@@ -377,7 +379,7 @@ def load_warehouse_jdbc(spark, data_dir, url: str | None = None, properties: dic
     """
     p = _p(spark, data_dir)
     if url is None:
-        url = f"jdbc:derby:memory:trackreel_{p.store.run_id.replace('-', '_')};create=true"
+        url = f"jdbc:derby:memory:trackreel_{uuid.uuid4().hex};create=true"
         properties = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
     properties = properties or {}
     tables = p.tables()

@@ -262,6 +262,126 @@ FROM (
 )
 """
 
+_TITLE_PASSES = f"(lower({_strip('titleType')}) IN ('movie', 'tvseries') AND coalesce({_num('startYear')} >= 1990, false))"
+_RATING_PASSES = (
+    f"(averageRating IS NOT NULL AND numVotes IS NOT NULL AND coalesce({_num('averageRating')} BETWEEN 0 AND 10, false)"
+    f" AND coalesce({_num('numVotes')} >= 10, false))"
+)
+_PEOPLE_PASSES = (
+    "(primaryProfession IS NOT NULL AND len(list_intersect(list_transform(string_split(primaryProfession, ','),"
+    f" lambda t: lower({_strip('t')})), ['soundtrack', 'music_artist', 'producer'])) > 0"
+    f" AND NOT ({_num('birthYear')} IS NULL AND {_num('deathYear')} IS NOT NULL)"
+    f" AND ({_num('birthYear')} IS NULL OR {_num('birthYear')} > 1940))"
+)
+
+
+def _duplicate_keys(source: str, key: str, passes: str) -> str:
+    return f"""
+    SELECT '{source}' AS source, record_id, count(*) AS line_count, min(src_line) AS first_line,
+           NOT arg_min(passes, src_line) AS first_rejected,
+           (count(*) FILTER (WHERE passes) - CAST(arg_min(passes, src_line) AS BIGINT)) > 0 AS later_would_pass
+    FROM (SELECT DISTINCT {key} AS record_id, src_line, {passes} AS passes FROM {source})
+    GROUP BY record_id HAVING count(*) > 1"""
+
+
+RAW_DUPLICATE_KEYS_SQL = " UNION ALL ".join(
+    [
+        _duplicate_keys("titles", "tconst", _TITLE_PASSES),
+        _duplicate_keys("ratings", "tconst", _RATING_PASSES),
+        _duplicate_keys("people", "nconst", _PEOPLE_PASSES),
+    ]
+)
+
+
+def _keyed_rejects(source: str, key: str, reason: str) -> str:
+    return f"""
+    SELECT DISTINCT '{source}' AS source, src_line, {key} AS record_id,
+           CASE WHEN src_line <> first_line THEN 'duplicate' ELSE {reason} END AS reason
+    FROM (SELECT *, min(src_line) OVER (PARTITION BY {key}) AS first_line FROM {source})
+    WHERE src_line <> first_line OR ({reason}) IS NOT NULL"""
+
+
+_TITLE_REASON = (
+    f"CASE WHEN lower({_strip('titleType')}) NOT IN ('movie', 'tvseries') THEN 'title_type' "
+    f"WHEN NOT coalesce({_num('startYear')} >= 1990, false) THEN 'start_year' END"
+)
+_RATING_REASON = (
+    "CASE WHEN tconst IS NULL OR averageRating IS NULL OR numVotes IS NULL THEN 'missing_field' "
+    f"WHEN NOT coalesce({_num('averageRating')} BETWEEN 0 AND 10, false) THEN 'rating_range' "
+    f"WHEN NOT coalesce({_num('numVotes')} >= 10, false) THEN 'min_votes' END"
+)
+_PEOPLE_REASON = (
+    "CASE WHEN primaryProfession IS NULL OR len(list_intersect(list_transform(string_split(primaryProfession, ','),"
+    f" lambda t: lower({_strip('t')})), ['soundtrack', 'music_artist', 'producer'])) = 0 THEN 'profession' "
+    f"WHEN {_num('birthYear')} IS NULL AND {_num('deathYear')} IS NOT NULL THEN 'death_without_birth' "
+    f"WHEN {_num('birthYear')} <= 1940 THEN 'born_before_1941' END"
+)
+_TRACK_REASON = (
+    "CASE WHEN track_name IS NULL OR artist IS NULL OR release_date IS NULL OR duration_min IS NULL "
+    "THEN 'missing_field' WHEN NOT (duration_min BETWEEN 1 AND 15) THEN 'duration_range' END"
+)
+
+CLEANING_REJECTS_SQL = _q(f"""
+SELECT DISTINCT 'tracks' AS source, src_line, id AS record_id,
+       coalesce({_TRACK_REASON}, 'duplicate') AS reason
+FROM tracks
+WHERE ({_TRACK_REASON}) IS NOT NULL OR src_line NOT IN (SELECT src_line FROM clean_tracks)
+UNION ALL {_keyed_rejects("titles", "tconst", _TITLE_REASON)}
+UNION ALL {_keyed_rejects("ratings", "tconst", _RATING_REASON)}
+UNION ALL {_keyed_rejects("people", "nconst", _PEOPLE_REASON)}
+""")
+
+_PROFILE_BAD = {
+    ("titles", "startYear"): "number", ("titles", "endYear"): "number", ("titles", "runtimeMinutes"): "number",
+    ("ratings", "averageRating"): "number", ("ratings", "numVotes"): "number",
+    ("people", "birthYear"): "number", ("people", "deathYear"): "number",
+    ("titles", "isAdult"): "flag", ("tracks", "release_date"): "date",
+}
+_PROFILE_COLUMNS = {
+    "tracks": ["track_name", "artist", "album", "release_date", "popularity", "spotify_url", "id", "duration_min", "src_line"],
+    "titles": ["tconst", "titleType", "primaryTitle", "originalTitle", "isAdult", "startYear", "endYear",
+               "runtimeMinutes", "genres", "src_line"],
+    "ratings": ["tconst", "averageRating", "numVotes", "src_line"],
+    "people": ["nconst", "primaryName", "birthYear", "deathYear", "primaryProfession", "knownForTitles", "src_line"],
+}
+
+
+def _bad_count(table: str, col: str) -> str:
+    kind = _PROFILE_BAD.get((table, col))
+    if kind == "number":
+        return f"count(*) FILTER (WHERE {col} IS NOT NULL AND NOT regexp_full_match({col}, '{_NUMBER}'))"
+    if kind == "flag":
+        return f"count(*) FILTER (WHERE {col} IS NOT NULL AND {col} NOT IN ('0', '1'))"
+    if kind == "date":
+        return f"count(*) FILTER (WHERE {col} IS NOT NULL AND {_release_day(col)} IS NULL)"
+    return "0"
+
+
+RAW_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) AS row_count,
+           count(*) FILTER (WHERE {col} IS NULL) AS null_count, count(DISTINCT {col}) AS distinct_count,
+           CAST({_bad_count(table, col)} AS BIGINT) AS bad_count FROM {table}"""
+    for table, cols in _PROFILE_COLUMNS.items()
+    for col in cols
+)
+
+UNMATCHED_TRACK_ARTISTS_SQL = _q(f"""
+SELECT t.artist, t.track_rows,
+       CASE WHEN {_key('t.artist')} = '' THEN 'empty_key'
+            WHEN {_key('t.artist')} NOT IN (SELECT {_key('primaryName')} FROM clean_people WHERE primaryName IS NOT NULL)
+                THEN 'no_person'
+            ELSE 'no_rated_title' END AS reason
+FROM (SELECT artist, count(*) AS track_rows FROM clean_tracks GROUP BY artist) t
+WHERE t.artist NOT IN (SELECT artist FROM candidates)
+""")
+
+NORMALIZATION_ONLY_ARTISTS_SQL = _q("""
+SELECT c.artist, c.primaryName, count(*) AS candidate_rows,
+       c.primaryName IN (SELECT artist_name FROM dim_artist) AS in_dim_artist
+FROM candidates c WHERE c.artist <> c.primaryName GROUP BY c.artist, c.primaryName
+""")
+
+
 REFERENCE_SQL: dict[str, str] = {
     "clean_tracks": CLEAN_TRACKS_SQL,
     "clean_titles": CLEAN_TITLES_SQL,
@@ -283,4 +403,9 @@ REFERENCE_SQL: dict[str, str] = {
     "blocking_key_skew": BLOCKING_KEY_SKEW_SQL,
     "track_release_dates": TRACK_RELEASE_DATES_SQL,
     "artist_name_forms": ARTIST_NAME_FORMS_SQL,
+    "raw_duplicate_keys": RAW_DUPLICATE_KEYS_SQL,
+    "cleaning_rejects": CLEANING_REJECTS_SQL,
+    "raw_profile": RAW_PROFILE_SQL,
+    "unmatched_track_artists": UNMATCHED_TRACK_ARTISTS_SQL,
+    "normalization_only_artists": NORMALIZATION_ONLY_ARTISTS_SQL,
 }
