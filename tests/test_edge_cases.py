@@ -143,3 +143,26 @@ def test_namesakes_and_validation(spark, tmp_path):
     assert len(report) == sum(len(c) for c in quality.NOT_NULL.values()) + 8 + 9
     published = {r.table_name: r.written for r in refresh(p).collect()}
     assert set(published.values()) == {False}
+
+
+def test_linkage_options(spark, tmp_path):
+    from trackreel.plans.pipeline import LinkOptions
+
+    titles = [title(1, "tt0000001", "Zzz", year="2020", original="Qqq")]
+    ratings = [rating(1, "tt0000001")]
+    people = [person(1, "nm0000001", "Ωμέγα", "tt0000001")]
+    tracks = [track(1, "Zz Top", "Ŝŭ", date="2019")]
+    raw = {
+        "tracks": spark.createDataFrame(tracks, TRACKS_SCHEMA),
+        "titles": spark.createDataFrame(titles, TITLES_SCHEMA),
+        "ratings": spark.createDataFrame(ratings, RATINGS_SCHEMA),
+        "people": spark.createDataFrame(people, PEOPLE_SCHEMA),
+    }
+    root = str(tmp_path / "opts")
+    default = Pipeline(spark, root=root, raw=raw)
+    assert default.link_candidates().count() == 0
+    paired = Pipeline(spark, root=root, raw=raw, options=LinkOptions(match_empty_key=True, fuzzy_threshold=40.0))
+    assert paired.root != default.root
+    (cand,) = paired.link_candidates().collect()
+    assert cand.artist_key == ""
+    assert [r.fuzzy_score for r in paired.fuzzy_matches().collect()] == [80.0]

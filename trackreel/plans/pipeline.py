@@ -14,8 +14,10 @@ a mix.
 
 from __future__ import annotations
 
+import hashlib
 import time
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,25 @@ _PIPELINES: dict[tuple[int, str, str], "Pipeline"] = {}
 WAREHOUSE_SCHEMA = "version string, table_name string, path string, committed_at double"
 
 
+@dataclass(frozen=True)
+class LinkOptions:
+    """Choices of the record linkage.
+
+    ``match_empty_key`` also pairs names whose matching key is empty (no
+    ASCII letter or digit), which pairs all such names with one another;
+    ``fuzzy_threshold`` is the lowest similarity score that matches.
+    """
+
+    match_empty_key: bool = False
+    fuzzy_threshold: float = linkage.FUZZY_THRESHOLD
+
+    def tag(self) -> str:
+        """Suffix of the stage folder; empty for the defaults."""
+        if self == LinkOptions():
+            return ""
+        return "-" + hashlib.sha256(repr(self).encode()).hexdigest()[:8]
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give a small input at least one partition per core.
 
@@ -53,6 +74,7 @@ class Pipeline:
         root: str | None = None,
         reuse: bool = True,
         raw: Mapping[str, DataFrame] | None = None,
+        options: LinkOptions = LinkOptions(),
     ):
         """Stages of the raw tables in ``data_dir`` (or of ``raw`` frames,
         which need an explicit ``root``), stored under ``root`` or under a
@@ -69,7 +91,8 @@ class Pipeline:
                 paths = [raw_path(data_dir, n) for n in RAW_SCHEMAS]
                 root = f"{workspace_root(spark)}/{input_fingerprint(spark, paths)}"
         self.data_dir = data_dir
-        self.root = root.rstrip("/")
+        self.options = options
+        self.root = root.rstrip("/") + options.tag()
         self.store = StageStore(spark, f"{self.root}/stages", reuse=reuse)
 
     @classmethod
@@ -124,7 +147,10 @@ class Pipeline:
         )
 
     def link_candidates(self) -> DataFrame:
-        return self._stage("link_candidates", lambda: linkage.link_candidates(self.clean_tracks(), self.credits()))
+        return self._stage(
+            "link_candidates",
+            lambda: linkage.link_candidates(self.clean_tracks(), self.credits(), self.options.match_empty_key),
+        )
 
     def candidate_pair_scores(self) -> DataFrame:
         return self._stage("candidate_pair_scores", lambda: linkage.candidate_pair_scores(self.link_candidates()))
@@ -133,7 +159,9 @@ class Pipeline:
         return self._stage("inclusion_matches", lambda: linkage.inclusion_matches(self.link_candidates()))
 
     def fuzzy_matches(self) -> DataFrame:
-        return self._stage("fuzzy_matches", lambda: linkage.fuzzy_matches(self.link_candidates()))
+        return self._stage(
+            "fuzzy_matches", lambda: linkage.fuzzy_matches(self.link_candidates(), self.options.fuzzy_threshold)
+        )
 
     def fuzzy_only_matches(self) -> DataFrame:
         return linkage.fuzzy_only_matches(self.fuzzy_matches(), self.inclusion_matches())
