@@ -110,3 +110,16 @@ def test_approx_quantiles_within_rank_tolerance(spark, odd_dir):
             target = math.ceil(q * len(v))
             ranks = [i + 1 for i, x in enumerate(v) if x == got]
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * len(v))
+
+
+def test_components_on_a_long_chain(spark):
+    from trackreel.operators.graph import bipartite_components
+
+    # A made-up path graph a0 - t0 - a1 - t1 - ... reaches one component.
+    n = 40
+    edges = [(i, i) for i in range(n)] + [(i + 1, i) for i in range(n - 1)]
+    df = spark.createDataFrame(edges, "a long, t long")
+    got = {r.a: r.component for r in bipartite_components(df, "a", "t").collect()}
+    assert got == {i: 0 for i in range(n)}
+    two = spark.createDataFrame([(5, 1), (7, 1), (9, 2)], "a long, t long")
+    assert {r.a: r.component for r in bipartite_components(two, "a", "t").collect()} == {5: 5, 7: 5, 9: 9}

@@ -4,9 +4,12 @@ Nodes on the left carry comparable ids; each component is labelled by its
 smallest left id.  Every round sends the current left labels to the right
 nodes (minimum per right node) and back (minimum per left node); both steps
 are aggregations with map-side combine, so a hub node does not land whole
-in one task.  The loop stops when no label changes, and every round is
-checkpointed so the lineage stays short and a lost executor only repeats
-one round.  Rounds grow with the component diameter, not with the data.
+in one task.  Each round then jumps pointers: a node also takes the label
+of its label, which lies in the same component, so labels travel along
+long chains in a logarithmic number of rounds instead of one hop per
+round.  The loop runs until no label changes (there is no round cap, so a
+result is never cut short), and every round is checkpointed so the lineage
+stays short and a lost executor repeats only one round.
 """
 
 from __future__ import annotations
@@ -15,22 +18,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> DataFrame:
+def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Map every left node of ``edges`` to the smallest left id of its
     component.  Returns (``left``, ``component``)."""
     e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().checkpoint(eager=True)
     labels = e.select("l").distinct().withColumn("label", F.col("l"))
-    for _ in range(max_rounds):
+    while True:
         right_labels = e.join(labels, "l").groupBy("r").agg(F.min("label").alias("label"))
-        new = (
-            e.join(right_labels, "r")
-            .groupBy("l")
-            .agg(F.min("label").alias("label"))
-            .checkpoint(eager=True)
-        )
-        changed = new.join(labels.withColumnRenamed("label", "old"), "l").where(
-            F.col("label") != F.col("old")
-        )
+        hop = e.join(right_labels, "r").groupBy("l").agg(F.min("label").alias("label"))
+        jumped = hop.join(
+            hop.select(F.col("l").alias("label"), F.col("label").alias("_via")), "label", "left"
+        ).select("l", F.least("label", F.coalesce("_via", "label")).alias("label"))
+        new = jumped.checkpoint(eager=True)
+        changed = new.join(labels.withColumnRenamed("label", "_old"), "l").where(F.col("label") != F.col("_old"))
         labels = new
         if changed.isEmpty():
             break

@@ -14,10 +14,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackreel.functions.text import clean_text
+from trackreel.functions.similarity import pair_scores
+from trackreel.functions.text import clean_text, match_key, split_tokens
 from trackreel.operators import graph, quality, sketches
-from trackreel.plans import analytics, diagnostics
-from trackreel.plans import warehouse
+from trackreel.operators.simjoin import jaccard_pairs
+from trackreel.plans import analytics, diagnostics, warehouse
 from trackreel.plans.pipeline import Pipeline, current_warehouse
 from trackreel.sources import sinks
 
@@ -302,8 +303,6 @@ def artist_title_components(spark, data_dir):
 
 def namesake_entity_clusters(spark, data_dir):
     """Cluster people sharing a name key and a known-for title, transitively."""
-    from trackreel.functions.text import match_key, split_tokens
-
     people = _p(spark, data_dir).clean_people().where(F.col("primaryName").isNotNull())
     tokens = people.select(
         "nconst", match_key("primaryName").alias("_key"), F.explode(split_tokens("knownForTitles")).alias("_title")
@@ -402,10 +401,6 @@ def unblocked_fuzzy_linkage(spark, data_dir, threshold: float = 0.5):
     matching artist: word sets of the track name and the title (matching
     keys) with Jaccard similarity at least ``threshold``, then scored like
     the blocked candidates."""
-    from trackreel.functions.similarity import pair_scores
-    from trackreel.functions.text import match_key
-    from trackreel.operators.simjoin import jaccard_pairs
-
     p = _p(spark, data_dir)
     tracks = p.clean_tracks().select(
         F.col("src_line").alias("track_line"), "track_name", "artist", match_key("track_name").alias("_tk")
