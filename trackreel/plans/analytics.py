@@ -189,6 +189,12 @@ def popularity_rating_correlation_by_type(t: Tables) -> DataFrame:
     return joined.groupBy("type").agg(*_pearson("popularity", "average_voting"))
 
 
+def popularity_rating_correlation_by_genre(t: Tables) -> DataFrame:
+    """Pearson correlation of popularity and rating over the fact rows of
+    each genre (a fact row counts once per genre of its title)."""
+    return fact_by_genre(t).groupBy("genre").agg(*_pearson("popularity", "average_voting"))
+
+
 def popularity_rating_regression(t: Tables) -> DataFrame:
     """Least-squares line of rating on popularity, with its r squared."""
     f = _fact(t).where(F.col("popularity").isNotNull() & F.col("average_voting").isNotNull())
