@@ -106,8 +106,25 @@ def check_primary_key(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
+def _child_counts(tables: Mapping[str, DataFrame], child: str, col: str) -> DataFrame:
+    """Rows per non-null value of a child column.
+
+    A column that is part of the child's primary key is counted from the
+    key groups (rows per distinct key), which the primary-key check builds
+    anyway, so the child table is not scanned again for each foreign key.
+    """
+    keys = PRIMARY_KEYS[child]
+    if col in keys:
+        source = _key_groups(tables[child], keys).select(col, F.col("occurrences").alias("_rows"))
+        counted = F.sum("_rows")
+    else:
+        source = tables[child].select(col)
+        counted = F.count(F.lit(1))
+    return source.where(F.col(col).isNotNull()).groupBy(col).agg(counted.cast("long").alias("child_rows"))
+
+
 def _orphans(tables: Mapping[str, DataFrame], child: str, col: str, parent: str, key: str) -> DataFrame:
-    values = tables[child].where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("child_rows"))
+    values = _child_counts(tables, child, col)
     parent_keys = tables[parent].select(F.col(key).alias(col)).where(F.col(col).isNotNull()).distinct()
     return values.join(parent_keys, col, "left_anti")
 
