@@ -15,6 +15,9 @@ root:
 * ``counts``: per person name touched by a batch, its current match
   counts; the latest row per name is current and zero counts disappear.
 
+The logs are partitioned by micro-batch, so a batch reads back only its
+own rows.
+
 Every log write is an append and every reduction is idempotent, so a batch
 replayed after a restart neither loses nor doubles rows.  The final state
 after the whole table has arrived equals the batch jobs, whatever the split
@@ -135,16 +138,21 @@ class TrackStream:
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         winners = batch.select("w.*").withColumn("batch_id", F.lit(batch_id).cast("long"))
-        winners.write.mode("append").parquet(self.tracks_log)
-        tracks = self.spark.read.parquet(self.tracks_log).where(F.col("batch_id") == batch_id).drop("batch_id")
+        winners.write.mode("append").partitionBy("batch_id").parquet(self.tracks_log)
+        tracks = self.spark.read.schema(self._track_schema()).parquet(
+            f"{self.tracks_log}/batch_id={batch_id}"
+        )
         previous = _read_log(self.spark, self.matches_log, self._match_schema()).join(
             tracks.select(*TRACK_KEY), TRACK_KEY, "left_semi"
         )
         new_rows = self._link_rows(tracks).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        new_rows.write.mode("append").parquet(self.matches_log)
+        new_rows.write.mode("append").partitionBy("batch_id").parquet(self.matches_log)
         touched = (
             previous.select("primaryName")
-            .unionByName(self.spark.read.parquet(self.matches_log).where(F.col("batch_id") == batch_id).select("primaryName"))
+            .unionByName(
+                self.spark.read.schema(self._match_schema()).parquet(f"{self.matches_log}/batch_id={batch_id}")
+                .select("primaryName")
+            )
             .distinct()
         )
         current = self._current_matches_of(touched)
@@ -156,9 +164,9 @@ class TrackStream:
         zeros = touched.join(counts, "primaryName", "left_anti").select(
             "primaryName", *[F.lit(0).cast("long").alias(c) for c in _COUNT_COLUMNS[1:]]
         )
-        counts.unionByName(zeros).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
-            self.counts_log
-        )
+        counts.unionByName(zeros).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
+            "append"
+        ).partitionBy("batch_id").parquet(self.counts_log)
 
     def run(self, max_files_per_trigger: int = 1) -> None:
         """Process every file that has arrived, then stop (restartable)."""
