@@ -166,3 +166,23 @@ def test_linkage_options(spark, tmp_path):
     (cand,) = paired.link_candidates().collect()
     assert cand.artist_key == ""
     assert [r.fuzzy_score for r in paired.fuzzy_matches().collect()] == [80.0]
+
+
+def test_partial_dates_option(spark, tmp_path):
+    from trackreel.plans.pipeline import LinkOptions
+
+    titles = [title(1, "tt0000001", "Harbor", year="2020")]
+    ratings = [rating(1, "tt0000001")]
+    people = [person(1, "nm0000001", "Lena Vox", "tt0000001")]
+    tracks = [track(1, "Harbor Song", "Lena Vox", date="2019"), track(2, "Harbor Night", "Lena Vox", date="2020-02-03")]
+    raw = {
+        "tracks": spark.createDataFrame(tracks, TRACKS_SCHEMA),
+        "titles": spark.createDataFrame(titles, TITLES_SCHEMA),
+        "ratings": spark.createDataFrame(ratings, RATINGS_SCHEMA),
+        "people": spark.createDataFrame(people, PEOPLE_SCHEMA),
+    }
+    root = str(tmp_path / "dates")
+    keep = {r.track_name for r in Pipeline(spark, root=root, raw=raw).inclusion_matches().collect()}
+    drop = Pipeline(spark, root=root, raw=raw, options=LinkOptions(partial_dates="drop"))
+    assert keep == {"Harbor Song", "Harbor Night"}
+    assert {r.track_name for r in drop.inclusion_matches().collect()} == {"Harbor Night"}

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackreel.functions.similarity import pair_scores
-from trackreel.functions.text import confidence_band, match_key, release_year, split_tokens
+from trackreel.functions.text import confidence_band, match_key, release_precision, release_year, split_tokens
 
 FUZZY_THRESHOLD = 50.0
 
@@ -122,8 +122,18 @@ def _original_or_nan(col: str = "originalTitle") -> Column:
     return F.coalesce(F.col(col), F.lit("Nan"))
 
 
-def _released_in_time() -> Column:
-    return release_year("release_date") <= F.col("startYear")
+def _released_in_time(partial_dates: str = "keep") -> Column:
+    """Release year no later than the title's start year.
+
+    ``partial_dates='drop'`` lets only full ``yyyy-MM-dd`` dates pass;
+    ``'keep'`` also accepts ``yyyy`` and ``yyyy-MM``.
+    """
+    in_time = release_year("release_date") <= F.col("startYear")
+    if partial_dates == "drop":
+        return in_time & (release_precision("release_date") == "day")
+    if partial_dates != "keep":
+        raise ValueError(f"unknown partial_dates {partial_dates!r}")
+    return in_time
 
 
 def score_candidates(candidates: DataFrame) -> DataFrame:
@@ -147,7 +157,7 @@ def candidate_pair_scores(candidates: DataFrame) -> DataFrame:
     return score_candidates(candidates).select(*CANDIDATE_KEY, *SCORE_COLUMNS, "fuzzy_score")
 
 
-def inclusion_matches(candidates: DataFrame) -> DataFrame:
+def inclusion_matches(candidates: DataFrame, partial_dates: str = "keep") -> DataFrame:
     """Title text contained in the track name or album, released in time.
 
     Plain lower-cased substrings, punctuation kept, no word boundaries; a
@@ -160,17 +170,17 @@ def inclusion_matches(candidates: DataFrame) -> DataFrame:
         | F.contains(album, primary) | F.contains(album, original)
     )
     return (
-        candidates.where(F.coalesce(contained, F.lit(False)) & _released_in_time())
+        candidates.where(F.coalesce(contained, F.lit(False)) & _released_in_time(partial_dates))
         .withColumn("match_type", F.lit("inclusion"))
         .withColumn("fuzzy_score", F.lit(None).cast("double"))
         .select(*MATCH_COLUMNS)
     )
 
 
-def fuzzy_matches(candidates: DataFrame, threshold: float = FUZZY_THRESHOLD) -> DataFrame:
+def fuzzy_matches(candidates: DataFrame, threshold: float = FUZZY_THRESHOLD, partial_dates: str = "keep") -> DataFrame:
     """Candidates scoring at least ``threshold``, released in time, with a
     confidence band.  The release-year test runs before scoring."""
-    in_time = candidates.where(_released_in_time())
+    in_time = candidates.where(_released_in_time(partial_dates))
     return (
         score_candidates(in_time)
         .where(F.col("fuzzy_score") >= threshold)

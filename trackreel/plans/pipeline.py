@@ -38,11 +38,14 @@ class LinkOptions:
 
     ``match_empty_key`` also pairs names whose matching key is empty (no
     ASCII letter or digit), which pairs all such names with one another;
-    ``fuzzy_threshold`` is the lowest similarity score that matches.
+    ``fuzzy_threshold`` is the lowest similarity score that matches;
+    ``partial_dates='drop'`` lets only full release dates pass the
+    release-year test of the matchers.
     """
 
     match_empty_key: bool = False
     fuzzy_threshold: float = linkage.FUZZY_THRESHOLD
+    partial_dates: str = "keep"
 
     def tag(self) -> str:
         """Suffix of the stage folder; empty for the defaults."""
@@ -156,11 +159,17 @@ class Pipeline:
         return self._stage("candidate_pair_scores", lambda: linkage.candidate_pair_scores(self.link_candidates()))
 
     def inclusion_matches(self) -> DataFrame:
-        return self._stage("inclusion_matches", lambda: linkage.inclusion_matches(self.link_candidates()))
+        return self._stage(
+            "inclusion_matches",
+            lambda: linkage.inclusion_matches(self.link_candidates(), self.options.partial_dates),
+        )
 
     def fuzzy_matches(self) -> DataFrame:
         return self._stage(
-            "fuzzy_matches", lambda: linkage.fuzzy_matches(self.link_candidates(), self.options.fuzzy_threshold)
+            "fuzzy_matches",
+            lambda: linkage.fuzzy_matches(
+                self.link_candidates(), self.options.fuzzy_threshold, self.options.partial_dates
+            ),
         )
 
     def fuzzy_only_matches(self) -> DataFrame:
