@@ -168,9 +168,10 @@ def _pearson(x: str, y: str) -> list[Column]:
     both = F.col(x).isNotNull() & F.col(y).isNotNull()
     xv, yv = F.when(both, F.col(x)), F.when(both, F.col(y))
     n = F.count(xv)
-    r = F.when(
-        (n >= 2) & (F.var_pop(xv) > 0) & (F.var_pop(yv) > 0), F.corr(xv, yv)
-    )
+    vx, vy = F.var_pop(xv), F.var_pop(yv)
+    # Built from population moments rather than corr(), whose division by a
+    # zero deviation fails under ANSI arithmetic for one-row or flat groups.
+    r = F.when((n >= 2) & (vx > 0) & (vy > 0), F.try_divide(F.covar_pop(xv, yv), F.sqrt(vx * vy)))
     return [
         n.alias("pairs"),
         F.avg(xv).alias("mean_popularity"),
@@ -207,11 +208,11 @@ def popularity_rating_regression(t: Tables) -> DataFrame:
         F.var_pop(x).alias("vx"),
         F.var_pop(y).alias("vy"),
     )
-    slope = F.when((F.col("n") >= 2) & (F.col("vx") > 0), F.col("cxy") / F.col("vx"))
+    slope = F.when((F.col("n") >= 2) & (F.col("vx") > 0), F.try_divide(F.col("cxy"), F.col("vx")))
     intercept = F.when(F.col("n") >= 2, F.col("my") - F.coalesce(slope, F.lit(0.0)) * F.col("mx"))
     r2 = F.when(
         (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0),
-        F.col("cxy") * F.col("cxy") / (F.col("vx") * F.col("vy")),
+        F.try_divide(F.col("cxy") * F.col("cxy"), F.col("vx") * F.col("vy")),
     )
     return stats.select("n", intercept.alias("intercept"), slope.alias("slope"), r2.alias("r2"))
 
@@ -227,7 +228,7 @@ def votes_weighted_artist_rating(t: Tables) -> DataFrame:
     )
     return agg.select(
         "artist_name", "fact_rows", "total_votes",
-        F.when(F.col("total_votes") != 0, F.col("_weighted") / F.col("total_votes")).alias("weighted_rating"),
+        F.when(F.col("total_votes") != 0, F.try_divide(F.col("_weighted"), F.col("total_votes"))).alias("weighted_rating"),
     )
 
 
