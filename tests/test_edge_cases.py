@@ -10,18 +10,23 @@ from trackreel.plans.pipeline import Pipeline
 from trackreel.plans.warehouse import refresh
 from trackreel.sources.raw import PEOPLE_SCHEMA, RATINGS_SCHEMA, TITLES_SCHEMA, TRACKS_SCHEMA
 
+
 def track(line, name, artist, date="2019-05-01", pop=50, dur=3.0, album="Some Album"):
     return (name, artist, album, date, pop, f"url/{line}", f"id{line}", dur, line)
 
+
 def title(line, tconst, primary, kind="movie", year="2020", genres="Drama", original=None, adult="0"):
     return (tconst, kind, primary, original if original is not None else primary, adult, year, None, "90", genres, line)
 
+
 def rating(line, tconst, avg="8.0", votes="100"):
     return (tconst, avg, votes, line)
 
+
 def person(line, nconst, name, known, prof="music_artist", birth="1980", death=None):
     return (nconst, name, birth, death, prof, known, line)
 
+
 def build(spark, tmp_path, tracks, titles, ratings, people):
     raw = {
         "tracks": spark.createDataFrame(tracks, TRACKS_SCHEMA),
@@ -31,10 +36,12 @@ def build(spark, tmp_path, tracks, titles, ratings, people):
     }
     return Pipeline(spark, root=str(tmp_path / "wh"), raw=raw)
 
+
 @pytest.fixture
 def empty_catalogue():
     return [title(1, "tt0000001", "Placeholder")], [rating(1, "tt0000001")], [person(1, "nm0000001", "Nobody", "")]
 
+
 def test_track_rules(spark, tmp_path, empty_catalogue):
     tracks = [
         track(1, "Short", "A", dur=0.99), track(2, "One", "A", dur=1.0), track(3, "Fifteen", "A", dur=15.0),
@@ -54,6 +61,7 @@ def test_track_rules(spark, tmp_path, empty_catalogue):
     assert reasons == {1: "duration_range", 4: "duration_range", 5: "missing_field", 6: "duplicate",
                        10: "duplicate", 11: "missing_field", 12: "missing_field"}
 
+
 def test_title_rating_and_people_rules(spark, tmp_path):
     titles = [
         title(1, "tt0000001", "kept series", kind="  tvSeries\t", year="1990", genres=None),
@@ -84,6 +92,7 @@ def test_title_rating_and_people_rules(spark, tmp_path):
     assert set(people_kept) == {"nm1", "nm5", "nm6", "nm8"}
     assert people_kept["nm8"].knownForTitles == ""
 
+
 def test_linkage_rules(spark, tmp_path):
     titles = [
         title(1, "tt0000001", "It", year="2020"),
@@ -121,6 +130,7 @@ def test_linkage_rules(spark, tmp_path):
     fact = p.fact_track_title().collect()
     assert fact and all(r.key_artist == 1 for r in fact)
 
+
 def test_namesakes_and_validation(spark, tmp_path):
     titles = [title(1, "tt0000001", "Shared", genres="sci-fi, drama,Sci-Fi")]
     ratings = [rating(1, "tt0000001")]

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Bumped whenever a stage's definition changes, so stale outputs are ignored.
-STAGE_FORMAT_VERSION = "3"
+STAGE_FORMAT_VERSION = "4"
 
 _MANIFEST_SCHEMA = "stage string, path string, written_at double, run_id string"
 
