@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import time
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -227,6 +228,29 @@ class Pipeline:
             ),
         )
 
+    # Stages whose inputs are all earlier waves; a wave's stages are independent.
+    BUILD_WAVES = [
+        ["clean_tracks", "clean_titles", "clean_ratings", "clean_people"],
+        ["rated_titles"],
+        ["credits"],
+        ["tracks_credits_exact", "link_candidates"],
+        ["inclusion_matches", "fuzzy_matches", "dim_artist", "dim_genre", "dim_profession"],
+        ["link_tracks_titles", "dim_track", "dim_title", "bridge_genre", "bridge_profession"],
+        ["fact_track_title"],
+        ["constraint_report"],
+    ]
+
+    def build_all(self, parallelism: int = 4) -> None:
+        """Materialise every warehouse stage, independent stages at once.
+
+        Each wave's stages are submitted from driver threads as concurrent
+        Spark jobs, so small stages share the cluster instead of queueing.
+        """
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            for wave in self.BUILD_WAVES:
+                for future in [pool.submit(getattr(self, name)) for name in wave]:
+                    future.result()
+
     def tables(self) -> dict[str, DataFrame]:
         """The eight built warehouse tables, in load order (parents first)."""
         return {

@@ -26,6 +26,7 @@ from trackreel.plans.pipeline import Pipeline, publish_warehouse
 
 def refresh(pipeline: Pipeline, target: str | None = None) -> DataFrame:
     """Build, validate and publish the eight tables of ``pipeline``."""
+    pipeline.build_all()
     tables = pipeline.tables()
     paths = pipeline.store.completed()
     return publish_warehouse(

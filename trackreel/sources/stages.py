@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import threading
 import time
 import uuid
 from collections.abc import Callable
@@ -76,6 +77,10 @@ class StageStore:
         self.run_id = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
         self._loaded: dict[str, DataFrame] = {}
         self._done: dict[str, str] | None = None
+        # Stages may be built from several threads: a stage is built once
+        # while other requesters wait, and manifest appends never overlap.
+        self._lock = threading.Lock()
+        self._stage_locks: dict[str, threading.Lock] = {}
 
     @property
     def manifest_path(self) -> str:
@@ -87,10 +92,10 @@ class StageStore:
         The manifest is read once per store; stages written through this
         store are added as they complete.
         """
-        if self._done is not None and not refresh:
+        with self._lock:
+            if self._done is None or refresh:
+                self._done = self._read_manifest()
             return dict(self._done)
-        self._done = self._read_manifest()
-        return dict(self._done)
 
     def _read_manifest(self) -> dict[str, str]:
         try:
@@ -105,23 +110,27 @@ class StageStore:
 
     def _record(self, name: str, path: str) -> None:
         row = [(name, path, time.time(), self.run_id)]
-        self.spark.createDataFrame(row, _MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.manifest_path
-        )
-        if self._done is not None:
-            self._done[name] = path
+        with self._lock:
+            self.spark.createDataFrame(row, _MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
+                self.manifest_path
+            )
+            if self._done is not None:
+                self._done[name] = path
 
     def get(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stage's stored output, building and recording it if needed."""
-        if name in self._loaded:
-            return self._loaded[name]
-        done = self.completed() if self.reuse else {}
-        if name in done:
-            df = self.spark.read.parquet(done[name])
-        else:
-            df = self.write(name, build())
-        self._loaded[name] = df
-        return df
+        with self._lock:
+            stage_lock = self._stage_locks.setdefault(name, threading.Lock())
+        with stage_lock:
+            if name in self._loaded:
+                return self._loaded[name]
+            done = self.completed() if self.reuse else {}
+            if name in done:
+                df = self.spark.read.parquet(done[name])
+            else:
+                df = self.write(name, build())
+            self._loaded[name] = df
+            return df
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as a new attempt of stage ``name`` and record it."""
