@@ -19,16 +19,32 @@ import threading
 import time
 import uuid
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Bumped whenever a stage's definition changes, so stale outputs are ignored.
-STAGE_FORMAT_VERSION = "4"
+def _source_hash() -> str:
+    """Hash of this package's source, so outputs of other code are ignored."""
+    package = Path(__file__).resolve().parent.parent
+    digest = hashlib.sha256()
+    for path in sorted(package.rglob("*.py")):
+        digest.update(str(path.relative_to(package)).encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:16]
+
+
+# Stage outputs are keyed by the code that wrote them as well as the input.
+STAGE_FORMAT_VERSION = _source_hash()
 
 _MANIFEST_SCHEMA = "stage string, path string, written_at double, run_id string"
 
+# The private folder chosen for a local session without a checkpoint folder;
+# Spark appends a random sub-folder when it is registered, so the choice is
+# remembered to keep one workspace per session.
+_LOCAL_FOLDERS: dict[int, str] = {}
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
@@ -38,11 +54,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     runs on the same machine.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_FOLDERS.get(id(sc)) or sc.getCheckpointDir()
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="trackreel-checkpoints-")
+        _LOCAL_FOLDERS[id(sc)] = configured
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(configured)
     return configured.rstrip("/")
