@@ -4,6 +4,7 @@ windows, and Python only where pairs are scored."""
 import contextlib
 import inspect
 import io
+import re
 
 import pytest
 
@@ -57,3 +58,41 @@ def test_no_cartesian_products(spark, sample_dir, name):
     p = plan(getattr(jobs, name)(spark, sample_dir))
     assert "CartesianProduct" not in p
     assert "BroadcastNestedLoopJoin" not in p
+
+
+def _windows(text):
+    """Argument lines of the Window nodes of a formatted plan."""
+    blocks = text.split("\n\n")
+    return [b for b in blocks if re.match(r"\(\d+\) Window$", b.strip().split("\n")[0].strip())]
+
+
+def _groups(arguments):
+    """Number of top-level bracket groups: expressions, [partition,] order."""
+    depth, groups = 0, 0
+    for ch in arguments:
+        if ch == "[":
+            groups += depth == 0
+            depth += 1
+        elif ch == "]":
+            depth -= 1
+    return groups
+
+
+def _unpartitioned(text):
+    lines = [line for b in _windows(text) for line in b.split("\n") if line.startswith("Arguments:")]
+    return [line for line in lines if _groups(line) < 3]
+
+
+def test_window_check_sees_unpartitioned_windows(spark):
+    from pyspark.sql import functions as F
+
+    from trackreel.operators.keys import dense_key
+
+    found = _unpartitioned(plan(dense_key(spark.range(10), [F.col("id")], "k")))
+    assert found and all("_part" in line for line in found)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_unpartitioned_windows_only_over_partition_counts(spark, sample_dir, name):
+    for line in _unpartitioned(plan(getattr(jobs, name)(spark, sample_dir))):
+        assert "_part" in line, line
