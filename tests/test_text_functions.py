@@ -5,7 +5,6 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from trackreel.functions import text
 

@@ -40,9 +40,6 @@ PEOPLE_COLUMNS = [
     "primaryProfession", "knownForTitles", "src_line",
 ]
 
-REJECT_COLUMNS = ["source", "src_line", "record_id", "reason"]
-
-
 def _first_failure(*rules: tuple[Column, str]) -> Column:
     """Name of the first rule whose ``passes`` column is not true."""
     expr = None

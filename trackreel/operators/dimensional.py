@@ -16,12 +16,6 @@ from trackreel.functions.text import clean_text, release_day, split_tokens, to_f
 from trackreel.operators.keys import dense_key
 from trackreel.operators.linkage import exact_join_rank
 
-FACT_COLUMNS = [
-    "key_track", "key_title", "key_artist", "popularity", "average_voting",
-    "number_of_votes", "fuzzy_match",
-]
-
-
 def dim_artist(exact: DataFrame) -> DataFrame:
     """One row per exact-joined person name with its youngest bearer's years.
 

@@ -82,16 +82,6 @@ def tracks_credits_exact(tracks: DataFrame, credit_rows: DataFrame) -> DataFrame
     return t.join(credit_rows, t["artist"] == credit_rows["primaryName"]).select(*EXACT_COLUMNS)
 
 
-def exact_join_order() -> list[Column]:
-    """The order later jobs use for "first" rows of the exact join."""
-    return [
-        F.col("popularity").desc_nulls_last(),
-        F.col("track_line").asc(),
-        F.col("person_line").asc(),
-        F.col("known_pos").asc(),
-    ]
-
-
 def exact_join_rank() -> Column:
     """The exact-join order as one comparable struct (smaller comes first)."""
     return F.struct(
