@@ -5,8 +5,9 @@ views ``tracks``, ``titles``, ``ratings`` and ``people``.  They are written
 independently of the Spark code, from the same rules, and serve as a check:
 row-at-a-time windows instead of aggregations, regular expressions over
 whole values, and explicit orderings for every "first" rule.  The
-similarity scores have no SQL statement, so nothing downstream of the fuzzy
-matches has one here.
+similarity scores use a bit-parallel LCS over 128-bit integers, so they
+hold while the shorter string of every scored pair has at most 126
+characters (title keys are far shorter).
 """
 
 from __future__ import annotations
@@ -210,6 +211,103 @@ bridge_profession AS (
 """
 
 
+def _reduce(masks_slice: str, pattern_len: str, ones: str) -> str:
+    """LCS length from a slice of per-character masks (bit-parallel)."""
+    step = f"lambda v, u: ((((v + (v & u)) | (v - (v & u))) & {ones}))"
+    return f"({pattern_len} - bit_count(list_reduce({masks_slice}, {step}, {ones})))"
+
+
+def _masks(pattern: str, text: str) -> str:
+    """Bit mask of ``pattern`` positions for every character of ``text``."""
+    bit = f"lambda j: CASE WHEN {pattern}[j + 1] = c THEN (1::HUGEINT << j) ELSE 0::HUGEINT END"
+    return f"list_transform(string_split({text}, ''), lambda c: coalesce(list_sum(list_transform(range(length({pattern})), {bit})), 0::HUGEINT))"
+
+
+def _ones(pattern: str) -> str:
+    return f"((1::HUGEINT << length({pattern})) - 1)"
+
+
+def _lcs(p: str, t: str) -> str:
+    """LCS length; ``p`` is the shorter string (at most 126 characters)."""
+    body = _reduce(_masks(p, t), f"length({p})", _ones(p))
+    return f"(CASE WHEN length({p}) = 0 OR length({t}) = 0 THEN 0 ELSE {body} END)"
+
+
+def _ratio(x: str, y: str) -> str:
+    lcs = f"(CASE WHEN length({x}) <= length({y}) THEN {_lcs(x, y)} ELSE {_lcs(y, x)} END)"
+    return f"(CASE WHEN length({x}) + length({y}) = 0 THEN 100.0 ELSE 200.0 * {lcs} / (length({x}) + length({y})) END)"
+
+
+_WINDOW = _reduce("masks[i + 1:i + length(s)]", "length(s)", "ones")
+_PREFIX = _reduce("masks[1:k]", "length(s)", "ones")
+_SUFFIX = _reduce("masks[length(l) - k + 1:length(l)]", "length(s)", "ones")
+
+SCORES = f"""
+, scoring_candidates AS (
+    SELECT *, {_key('track_name')} AS tk, {_key('primaryTitle')} AS pk, {_key("coalesce(originalTitle, 'Nan')")} AS ok
+    FROM candidates
+),
+score_pairs AS (
+    SELECT tk AS x, pk AS y FROM scoring_candidates UNION SELECT tk, ok FROM scoring_candidates
+),
+partial_orient AS (
+    SELECT x, y, CASE WHEN length(x) <= length(y) THEN x ELSE y END AS s,
+           CASE WHEN length(x) <= length(y) THEN y ELSE x END AS l
+    FROM score_pairs
+    UNION ALL
+    SELECT x, y, y AS s, x AS l FROM score_pairs WHERE length(x) = length(y)
+),
+partial_masks AS (
+    SELECT x, y, s, l, {_masks('s', 'l')} AS masks, {_ones('s')} AS ones
+    FROM partial_orient WHERE length(s) > 0
+),
+partial_one AS (
+    SELECT x, y, greatest(
+        100.0 * list_max(list_transform(range(length(l) - length(s) + 1), lambda i: {_WINDOW})) / length(s),
+        coalesce(list_max(list_transform(range(1, length(s)),
+            lambda k: 200.0 * greatest({_PREFIX}, {_SUFFIX}) / (length(s) + k))), 0.0)
+    ) AS score
+    FROM partial_masks
+),
+partial_scores AS (
+    SELECT p.x, p.y,
+           CASE WHEN length(p.x) = 0 AND length(p.y) = 0 THEN 100.0
+                WHEN length(p.x) = 0 OR length(p.y) = 0 THEN 0.0 ELSE max(o.score) END AS partial
+    FROM score_pairs p LEFT JOIN partial_one o ON o.x = p.x AND o.y = p.y
+    GROUP BY p.x, p.y
+),
+token_parts AS (
+    SELECT x, y, wa, wb, list_sort(list_filter(wa, lambda w: list_contains(wb, w))) AS inter,
+           list_sort(list_filter(wa, lambda w: NOT list_contains(wb, w))) AS ra,
+           list_sort(list_filter(wb, lambda w: NOT list_contains(wa, w))) AS rb
+    FROM (SELECT x, y, list_distinct(list_filter(string_split(x, ' '), lambda w: w <> '')) AS wa,
+                 list_distinct(list_filter(string_split(y, ' '), lambda w: w <> '')) AS wb FROM score_pairs)
+),
+token_strings AS (
+    SELECT x, y, len(wa) AS na, len(wb) AS nb, len(inter) AS ni, len(ra) AS nra, len(rb) AS nrb,
+           array_to_string(inter, ' ') AS si, array_to_string(list_concat(inter, ra), ' ') AS sa,
+           array_to_string(list_concat(inter, rb), ' ') AS sb
+    FROM token_parts
+),
+token_scores AS (
+    SELECT x, y, CASE WHEN na = 0 OR nb = 0 THEN 0.0
+                      WHEN ni > 0 AND (nra = 0 OR nrb = 0) THEN 100.0
+                      ELSE greatest({_ratio('si', 'sa')}, {_ratio('si', 'sb')}, {_ratio('sa', 'sb')}) END AS token_set
+    FROM token_strings
+),
+pair_scores AS (
+    SELECT p.x, p.y, p.partial, t.token_set FROM partial_scores p JOIN token_scores t ON t.x = p.x AND t.y = p.y
+),
+scored AS (
+    SELECT c.*, sp.token_set AS token_set_primary, so.token_set AS token_set_original,
+           sp.partial AS partial_primary, so.partial AS partial_original,
+           greatest(sp.token_set, so.token_set, sp.partial, so.partial) AS fuzzy_score
+    FROM scoring_candidates c
+    JOIN pair_scores sp ON sp.x = c.tk AND sp.y = c.pk
+    JOIN pair_scores so ON so.x = c.tk AND so.y = c.ok
+)"""
+
+
 def _q(body: str) -> str:
     return PRELUDE + body
 
@@ -382,6 +480,186 @@ FROM candidates c WHERE c.artist <> c.primaryName GROUP BY c.artist, c.primaryNa
 """)
 
 
+def _round_mean(col: str) -> str:
+    """Exact mean rounded half away from zero to two decimals (non-negative values)."""
+    scaled = f"sum(CAST(CAST({col} AS DECIMAL(38,10)) * 10000000000 AS HUGEINT))"
+    n = f"count({col})"
+    return f"(((2 * {scaled} + {n} * 100000000) // (2 * {n} * 100000000)) / 100.0)"
+
+
+def _mean_at_least(col: str, bound: int) -> str:
+    return f"(sum(CAST(CAST({col} AS DECIMAL(38,10)) * 10000000000 AS HUGEINT)) >= {bound} * count({col}) * 10000000000)"
+
+
+FACTS = f"""
+, fuzzy AS (
+    SELECT track_line, nconst, known_pos, track_name, artist, primaryName, tconst, primaryTitle, release_date,
+           startYear, popularity, averageRating, numVotes, 'fuzzy' AS match_type, fuzzy_score,
+           CASE WHEN fuzzy_score >= 70 THEN 'high' WHEN fuzzy_score >= 60 THEN 'medium' ELSE 'low' END AS confidence
+    FROM scored WHERE fuzzy_score >= 50 AND year({_release_day('release_date')}) <= startYear
+),
+fuzzy_only AS (
+    SELECT f.* FROM fuzzy f
+    WHERE NOT EXISTS (SELECT 1 FROM inclusion i WHERE i.track_name = f.track_name AND i.artist = f.artist
+                                                  AND i.primaryTitle = f.primaryTitle)
+),
+links AS (
+    SELECT DISTINCT track_name, primaryName, tconst, popularity, averageRating, numVotes, fuzzy_score
+    FROM (SELECT * EXCLUDE (match_type) FROM inclusion UNION ALL SELECT * EXCLUDE (match_type, confidence) FROM fuzzy_only)
+    WHERE release_date IS NOT NULL AND startYear IS NOT NULL AND track_name IS NOT NULL AND primaryName IS NOT NULL
+      AND tconst IS NOT NULL AND averageRating IS NOT NULL AND numVotes IS NOT NULL
+),
+fact AS (
+    SELECT DISTINCT t.key_track, l.tconst AS key_title, a.key_artist, l.popularity, l.averageRating AS average_voting,
+           l.numVotes AS number_of_votes, l.fuzzy_score AS fuzzy_match
+    FROM links l
+    JOIN dim_artist a ON a.artist_name = l.primaryName
+    JOIN dim_track t ON t.track_name = l.track_name AND t.key_artist = a.key_artist
+    JOIN dim_title ti ON ti.key_title = l.tconst
+    WHERE year(t.release_date) <= ti.start_year
+),
+fact_name_lookup AS (
+    SELECT DISTINCT t.key_track, l.tconst AS key_title, a.key_artist, l.popularity, l.averageRating AS average_voting,
+           l.numVotes AS number_of_votes, l.fuzzy_score AS fuzzy_match
+    FROM links l
+    JOIN dim_artist a ON a.artist_name = l.primaryName
+    JOIN dim_track t ON t.track_name = l.track_name
+    JOIN dim_title ti ON ti.key_title = l.tconst
+    WHERE year(t.release_date) <= ti.start_year
+),
+fact_genre AS (
+    SELECT f.*, g.genre FROM fact f JOIN bridge_genre b ON b.key_title = f.key_title JOIN dim_genre g ON g.key_genre = b.key_genre
+),
+fact_profession AS (
+    SELECT f.*, p.profession FROM fact f JOIN bridge_profession b ON b.key_artist = f.key_artist
+    JOIN dim_profession p ON p.key_profession = b.key_profession
+),
+fact_wide AS (
+    SELECT f.*, t.track_name, t.album, t.release_date, t.duration_minutes, ti.title, ti.type, ti.start_year,
+           a.artist_name, a.birth_year
+    FROM fact f JOIN dim_track t ON t.key_track = f.key_track JOIN dim_title ti ON ti.key_title = f.key_title
+    JOIN dim_artist a ON a.key_artist = f.key_artist
+)"""
+
+
+def _f(body: str) -> str:
+    return PRELUDE + SCORES + FACTS + body
+
+
+_BUCKET = ("CASE WHEN popularity >= 90 THEN 'Very High' WHEN popularity >= 80 THEN 'High' "
+           "WHEN popularity >= 70 THEN 'Medium' ELSE 'Low' END")
+
+CANDIDATE_PAIR_SCORES_SQL = _f(
+    " SELECT track_line, nconst, known_pos, token_set_primary, token_set_original, partial_primary,"
+    " partial_original, fuzzy_score FROM scored"
+)
+FUZZY_MATCHES_SQL = _f(" SELECT * FROM fuzzy")
+FUZZY_ONLY_MATCHES_SQL = _f(" SELECT * FROM fuzzy_only")
+LINK_TRACKS_TITLES_SQL = _f(" SELECT * FROM links")
+MATCH_SUMMARY_SQL = _f(
+    " SELECT (SELECT count(*) FROM inclusion) AS inclusion_rows, (SELECT count(*) FROM fuzzy_only) AS fuzzy_rows,"
+    " (SELECT count(*) FROM links) AS final_rows"
+)
+FACT_TRACK_TITLE_SQL = _f(" SELECT * FROM fact")
+FACT_TRACK_TITLE_NAME_LOOKUP_SQL = _f(" SELECT * FROM fact_name_lookup")
+CONFIDENCE_BAND_COUNTS_SQL = _f("""
+ SELECT confidence, count(*) AS match_rows, count(DISTINCT track_line) AS distinct_tracks,
+        count(DISTINCT tconst) AS distinct_titles, min(fuzzy_score) AS min_score, max(fuzzy_score) AS max_score
+ FROM fuzzy_only GROUP BY confidence""")
+FUZZY_SCORE_HISTOGRAM_SQL = _f("""
+ SELECT CAST(50 + 5 * floor((fuzzy_score - 50) / 5) AS INTEGER) AS band_low, count(*) AS matches
+ FROM links GROUP BY 1""")
+ARTISTS_HIGH_RATED_SQL = _f("""
+ SELECT a.artist_name, count(DISTINCT f.key_title) AS high_rated_title_count
+ FROM fact f JOIN dim_artist a ON a.key_artist = f.key_artist WHERE f.average_voting >= 8.0
+ GROUP BY a.artist_name ORDER BY high_rated_title_count DESC, a.artist_name LIMIT 15""")
+GENRE_VOTES_SQL = _f("""
+ SELECT genre, count(*) AS title_count, sum(number_of_votes) AS total_votes FROM fact_genre
+ GROUP BY genre ORDER BY total_votes DESC NULLS LAST, genre""")
+ARTIST_AVG_RATING_SQL = _f(f"""
+ SELECT a.artist_name, {_round_mean('f.average_voting')} AS avg_rating, count(*) AS title_count
+ FROM fact f JOIN dim_artist a ON a.key_artist = f.key_artist GROUP BY a.artist_name
+ HAVING count(*) >= 2 AND {_mean_at_least('f.average_voting', 7)}
+ ORDER BY avg_rating DESC, a.artist_name""")
+POPULAR_TRACK_TITLES_SQL = _f("""
+ SELECT t.track_name, a.artist_name, t.release_date AS track_release_date, ti.title AS title_name,
+        ti.start_year AS title_start_year, f.popularity, f.average_voting
+ FROM fact f JOIN dim_track t ON t.key_track = f.key_track JOIN dim_title ti ON ti.key_title = f.key_title
+ JOIN dim_artist a ON a.key_artist = f.key_artist WHERE f.popularity >= 85
+ ORDER BY f.average_voting DESC, f.key_track, f.key_title, f.key_artist, f.popularity DESC LIMIT 50""")
+POPULARITY_BUCKET_RATING_SQL = _f(f"""
+ SELECT {_BUCKET} AS popularity_bucket, {_round_mean('average_voting')} AS avg_rating, count(*) AS track_count
+ FROM fact GROUP BY 1 ORDER BY avg_rating DESC, popularity_bucket""")
+PROFESSIONS_HIGH_RATED_SQL = _f("""
+ SELECT profession, count(*) AS high_rated_count FROM fact_profession WHERE average_voting >= 8.0
+ GROUP BY profession ORDER BY high_rated_count DESC, profession""")
+TITLE_TYPE_RATING_SQL = _f(f"""
+ SELECT ti.type AS title_type, count(DISTINCT f.key_track) AS track_count, {_round_mean('f.average_voting')} AS avg_rating
+ FROM fact f JOIN dim_title ti ON ti.key_title = f.key_title GROUP BY ti.type ORDER BY track_count DESC, title_type""")
+FACT_WIDE_VIEW_SQL = _f(" SELECT * FROM fact_wide")
+FACT_BY_GENRE_SQL = _f(" SELECT * FROM fact_genre")
+FACT_BY_PROFESSION_SQL = _f(" SELECT * FROM fact_profession")
+GENRE_AVG_RATING_SQL = _f(f"""
+ SELECT genre, count(*) AS fact_rows, count(DISTINCT key_title) AS distinct_titles,
+        count(DISTINCT key_track) AS distinct_tracks, {_round_mean('average_voting')} AS avg_rating
+ FROM fact_genre GROUP BY genre""")
+PROFESSION_AVG_RATING_SQL = _f(f"""
+ SELECT profession, count(*) AS fact_rows, count(DISTINCT key_artist) AS distinct_artists,
+        {_round_mean('average_voting')} AS avg_rating
+ FROM fact_profession GROUP BY profession""")
+PROFESSION_GENRE_MATRIX_SQL = _f(f"""
+ SELECT p.profession, g.genre, count(*) AS fact_rows, {_round_mean('p.average_voting')} AS avg_rating
+ FROM fact_profession p JOIN fact_genre g
+   ON g.key_track = p.key_track AND g.key_title = p.key_title AND g.key_artist = p.key_artist
+  AND g.popularity IS NOT DISTINCT FROM p.popularity AND g.average_voting = p.average_voting
+  AND g.number_of_votes IS NOT DISTINCT FROM p.number_of_votes AND g.fuzzy_match IS NOT DISTINCT FROM p.fuzzy_match
+ GROUP BY p.profession, g.genre""")
+RATING_HISTOGRAM_SQL = _f("""
+ SELECT CAST(floor(average_voting) AS INTEGER) AS bin, count(*) AS fact_rows, count(DISTINCT key_title) AS distinct_titles
+ FROM fact GROUP BY 1""")
+RELEASE_GAP_DISTRIBUTION_SQL = _f("""
+ SELECT CAST(start_year - year(release_date) AS INTEGER) AS gap_years, count(*) AS fact_rows,
+        count(DISTINCT key_track) AS distinct_tracks FROM fact_wide GROUP BY 1""")
+TITLE_TRACK_COUNTS_SQL = _f("""
+ SELECT key_title, count(*) AS fact_rows, count(DISTINCT key_track) AS distinct_tracks,
+        count(DISTINCT key_artist) AS distinct_artists, max(popularity) AS max_popularity FROM fact GROUP BY key_title""")
+TYPE_BUCKET_ROLLUP_SQL = _f(f"""
+ SELECT CASE WHEN GROUPING(type) = 1 THEN 'total' WHEN GROUPING(popularity_bucket) = 1 THEN 'type' ELSE 'detail' END AS level,
+        type, popularity_bucket, count(*) AS fact_rows, {_round_mean('average_voting')} AS avg_rating
+ FROM (SELECT f.*, ti.type, {_BUCKET} AS popularity_bucket FROM fact f JOIN dim_title ti ON ti.key_title = f.key_title)
+ GROUP BY ROLLUP (type, popularity_bucket)""")
+TOP_TRACKS_PER_TITLE_SQL = _f("""
+ SELECT key_title, CAST(rank AS INTEGER) AS rank, key_track, track_name, popularity FROM (
+   SELECT b.*, t.track_name, row_number() OVER (PARTITION BY b.key_title ORDER BY b.popularity DESC NULLS LAST, b.key_track) AS rank
+   FROM (SELECT key_title, key_track, max(popularity) AS popularity FROM fact GROUP BY key_title, key_track) b
+   JOIN dim_track t ON t.key_track = b.key_track)
+ WHERE rank <= 3""")
+TOP_TITLES_PER_ARTIST_SQL = _f("""
+ SELECT artist_name, CAST(rank AS INTEGER) AS rank, key_title, title, average_voting FROM (
+   SELECT b.*, ti.title, row_number() OVER (PARTITION BY b.artist_name ORDER BY b.average_voting DESC, b.key_title) AS rank
+   FROM (SELECT a.artist_name, f.key_title, max(f.average_voting) AS average_voting
+         FROM fact f JOIN dim_artist a ON a.key_artist = f.key_artist GROUP BY a.artist_name, f.key_title) b
+   JOIN dim_title ti ON ti.key_title = b.key_title)
+ WHERE rank <= 3""")
+ARTIST_COLLABORATIONS_SQL = _f("""
+ SELECT p.key_artist_a, p.key_artist_b, a.artist_name AS artist_a, b.artist_name AS artist_b, p.shared_titles
+ FROM (SELECT x.key_artist AS key_artist_a, y.key_artist AS key_artist_b, count(*) AS shared_titles
+       FROM (SELECT DISTINCT key_title, key_artist FROM fact) x
+       JOIN (SELECT DISTINCT key_title, key_artist FROM fact) y ON x.key_title = y.key_title AND x.key_artist < y.key_artist
+       GROUP BY 1, 2) p
+ JOIN dim_artist a ON a.key_artist = p.key_artist_a JOIN dim_artist b ON b.key_artist = p.key_artist_b""")
+GENRE_COOCCURRENCE_SQL = PRELUDE + """
+ SELECT x.genre AS genre_a, y.genre AS genre_b, count(*) AS titles
+ FROM (SELECT DISTINCT b.key_title, g.genre FROM bridge_genre b JOIN dim_genre g ON g.key_genre = b.key_genre) x
+ JOIN (SELECT DISTINCT b.key_title, g.genre FROM bridge_genre b JOIN dim_genre g ON g.key_genre = b.key_genre) y
+   ON x.key_title = y.key_title AND x.genre < y.genre
+ GROUP BY 1, 2"""
+CONFORM_FACT_FOR_LOAD_SQL = _f("""
+ SELECT CAST(key_track AS VARCHAR) AS key_track, key_title, CAST(key_artist AS VARCHAR) AS key_artist,
+        CAST(popularity AS INTEGER) AS popularity, CAST(average_voting AS DOUBLE) AS average_voting,
+        CAST(number_of_votes AS DOUBLE) AS number_of_votes, CAST(fuzzy_match AS DOUBLE) AS fuzzy_match FROM fact""")
+
+
 REFERENCE_SQL: dict[str, str] = {
     "clean_tracks": CLEAN_TRACKS_SQL,
     "clean_titles": CLEAN_TITLES_SQL,
@@ -408,4 +686,35 @@ REFERENCE_SQL: dict[str, str] = {
     "raw_profile": RAW_PROFILE_SQL,
     "unmatched_track_artists": UNMATCHED_TRACK_ARTISTS_SQL,
     "normalization_only_artists": NORMALIZATION_ONLY_ARTISTS_SQL,
+    "candidate_pair_scores": CANDIDATE_PAIR_SCORES_SQL,
+    "fuzzy_matches": FUZZY_MATCHES_SQL,
+    "fuzzy_only_matches": FUZZY_ONLY_MATCHES_SQL,
+    "link_tracks_titles": LINK_TRACKS_TITLES_SQL,
+    "match_summary": MATCH_SUMMARY_SQL,
+    "fact_track_title": FACT_TRACK_TITLE_SQL,
+    "fact_track_title_name_lookup": FACT_TRACK_TITLE_NAME_LOOKUP_SQL,
+    "confidence_band_counts": CONFIDENCE_BAND_COUNTS_SQL,
+    "fuzzy_score_histogram": FUZZY_SCORE_HISTOGRAM_SQL,
+    "artists_high_rated": ARTISTS_HIGH_RATED_SQL,
+    "genre_votes": GENRE_VOTES_SQL,
+    "artist_avg_rating": ARTIST_AVG_RATING_SQL,
+    "popular_track_titles": POPULAR_TRACK_TITLES_SQL,
+    "popularity_bucket_rating": POPULARITY_BUCKET_RATING_SQL,
+    "professions_high_rated": PROFESSIONS_HIGH_RATED_SQL,
+    "title_type_rating": TITLE_TYPE_RATING_SQL,
+    "fact_wide_view": FACT_WIDE_VIEW_SQL,
+    "fact_by_genre": FACT_BY_GENRE_SQL,
+    "fact_by_profession": FACT_BY_PROFESSION_SQL,
+    "genre_avg_rating": GENRE_AVG_RATING_SQL,
+    "profession_avg_rating": PROFESSION_AVG_RATING_SQL,
+    "profession_genre_matrix": PROFESSION_GENRE_MATRIX_SQL,
+    "rating_histogram": RATING_HISTOGRAM_SQL,
+    "release_gap_distribution": RELEASE_GAP_DISTRIBUTION_SQL,
+    "title_track_counts": TITLE_TRACK_COUNTS_SQL,
+    "type_bucket_rollup": TYPE_BUCKET_ROLLUP_SQL,
+    "top_tracks_per_title": TOP_TRACKS_PER_TITLE_SQL,
+    "top_titles_per_artist": TOP_TITLES_PER_ARTIST_SQL,
+    "artist_collaborations": ARTIST_COLLABORATIONS_SQL,
+    "genre_cooccurrence": GENRE_COOCCURRENCE_SQL,
+    "conform_fact_for_load": CONFORM_FACT_FOR_LOAD_SQL,
 }
