@@ -660,6 +660,84 @@ CONFORM_FACT_FOR_LOAD_SQL = _f("""
         CAST(number_of_votes AS DOUBLE) AS number_of_votes, CAST(fuzzy_match AS DOUBLE) AS fuzzy_match FROM fact""")
 
 
+# The warehouse constraints: not-null columns, primary keys and foreign keys
+# (child table, column, parent table, parent key), as the load target declares them.
+_WAREHOUSE_CTE = {
+    "dim_artist": "dim_artist", "dim_track": "dim_track", "dim_title": "dim_title", "dim_genre": "dim_genre",
+    "dim_profession": "dim_profession", "bridge_genre": "bridge_genre", "bridge_profession": "bridge_profession",
+    "fact_track_title": "fact",
+}
+_NOT_NULL = {
+    "dim_artist": ["key_artist", "artist_name"],
+    "dim_track": ["key_track", "track_name", "duration_minutes", "spotify_url", "album", "release_date", "key_artist"],
+    "dim_title": ["key_title", "title", "original_title", "is_adult", "type", "start_year", "key_artist"],
+    "dim_genre": ["key_genre", "genre"],
+    "dim_profession": ["key_profession", "profession"],
+    "bridge_genre": ["key_title", "key_genre"],
+    "bridge_profession": ["key_artist", "key_profession"],
+    "fact_track_title": ["key_track", "key_title", "key_artist", "popularity", "average_voting"],
+}
+_KEYS = {
+    "dim_artist": ["key_artist"], "dim_track": ["key_track"], "dim_title": ["key_title"], "dim_genre": ["key_genre"],
+    "dim_profession": ["key_profession"], "bridge_genre": ["key_title", "key_genre"],
+    "bridge_profession": ["key_artist", "key_profession"], "fact_track_title": ["key_track", "key_title", "key_artist"],
+}
+_FOREIGN = [
+    ("dim_track", "key_artist", "dim_artist", "key_artist"), ("dim_title", "key_artist", "dim_artist", "key_artist"),
+    ("bridge_genre", "key_title", "dim_title", "key_title"), ("bridge_genre", "key_genre", "dim_genre", "key_genre"),
+    ("bridge_profession", "key_artist", "dim_artist", "key_artist"),
+    ("bridge_profession", "key_profession", "dim_profession", "key_profession"),
+    ("fact_track_title", "key_track", "dim_track", "key_track"), ("fact_track_title", "key_title", "dim_title", "key_title"),
+    ("fact_track_title", "key_artist", "dim_artist", "key_artist"),
+]
+
+
+def _key_text(cols: list[str]) -> str:
+    return "concat_ws('|', " + ", ".join(f"coalesce(CAST({c} AS VARCHAR), '')" for c in cols) + ")"
+
+
+def _key_groups(table: str) -> str:
+    keys = _KEYS[table]
+    null = " OR ".join(f"{k} IS NULL" for k in keys)
+    return (f"SELECT {', '.join(keys)}, count(*) AS occurrences, ({null}) AS has_null "
+            f"FROM {_WAREHOUSE_CTE[table]} GROUP BY {', '.join(keys)}")
+
+
+def _orphans(child: str, col: str, parent: str, key: str) -> str:
+    return (f"SELECT {col} AS value, count(*) AS child_rows FROM {_WAREHOUSE_CTE[child]} "
+            f"WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {key} FROM {_WAREHOUSE_CTE[parent]} WHERE {key} IS NOT NULL) "
+            f"GROUP BY {col}")
+
+
+_REPORT = " UNION ALL ".join(
+    [f"SELECT '{t}' AS table_name, 'not_null' AS \"check\", '{c}' AS columns, "
+     f"count(*) FILTER (WHERE {c} IS NULL) AS violations FROM {_WAREHOUSE_CTE[t]}"
+     for t, cols in _NOT_NULL.items() for c in cols]
+    + [f"SELECT '{t}', 'primary_key', '{','.join(k)}', coalesce(sum(occurrences) FILTER (WHERE occurrences > 1 OR has_null), 0) "
+       f"FROM ({_key_groups(t)})" for t, k in _KEYS.items()]
+    + [f"SELECT '{c}', 'foreign_key', '{col}', coalesce(sum(child_rows), 0) FROM ({_orphans(c, col, p, k)})"
+       for c, col, p, k in _FOREIGN]
+)
+
+WAREHOUSE_CONSTRAINT_REPORT_SQL = _f(f" SELECT * FROM ({_REPORT})")
+CHECK_NOT_NULL_SQL = _f(" SELECT DISTINCT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, {_key_text(_KEYS[t])} AS row_key, '{c}' AS column_name "
+    f"FROM {_WAREHOUSE_CTE[t]} WHERE {c} IS NULL" for t, cols in _NOT_NULL.items() for c in cols) + ")")
+CHECK_PRIMARY_KEY_SQL = _f(" SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, {_key_text(k)} AS row_key, occurrences, has_null FROM ({_key_groups(t)}) "
+    f"WHERE occurrences > 1 OR has_null" for t, k in _KEYS.items()) + ")")
+CHECK_FOREIGN_KEY_SQL = _f(" SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS child_table, '{col}' AS column_name, CAST(value AS VARCHAR) AS value, child_rows "
+    f"FROM ({_orphans(c, col, p, k)})" for c, col, p, k in _FOREIGN) + ")")
+WAREHOUSE_REFRESH_SQL = _f(f"""
+ SELECT r.table_name, n.row_count, CAST(r.violations AS BIGINT) AS violations,
+        (SELECT sum(violations) FROM ({_REPORT})) = 0 AS written
+ FROM (SELECT table_name, sum(violations) AS violations FROM ({_REPORT}) GROUP BY table_name) r
+ JOIN (""" + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {cte}" for t, cte in _WAREHOUSE_CTE.items()) + """) n
+   ON n.table_name = r.table_name""")
+
+
 REFERENCE_SQL: dict[str, str] = {
     "clean_tracks": CLEAN_TRACKS_SQL,
     "clean_titles": CLEAN_TITLES_SQL,
@@ -717,4 +795,9 @@ REFERENCE_SQL: dict[str, str] = {
     "artist_collaborations": ARTIST_COLLABORATIONS_SQL,
     "genre_cooccurrence": GENRE_COOCCURRENCE_SQL,
     "conform_fact_for_load": CONFORM_FACT_FOR_LOAD_SQL,
+    "warehouse_constraint_report": WAREHOUSE_CONSTRAINT_REPORT_SQL,
+    "check_not_null": CHECK_NOT_NULL_SQL,
+    "check_primary_key": CHECK_PRIMARY_KEY_SQL,
+    "check_foreign_key": CHECK_FOREIGN_KEY_SQL,
+    "warehouse_refresh": WAREHOUSE_REFRESH_SQL,
 }
