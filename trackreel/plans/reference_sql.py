@@ -542,106 +542,107 @@ fact_wide AS (
 )"""
 
 
-def _f(body: str) -> str:
+def fact_query(body: str) -> str:
+    """A query over the cleaned tables, matches, dimensions and the fact."""
     return PRELUDE + SCORES + FACTS + body
 
 
 _BUCKET = ("CASE WHEN popularity >= 90 THEN 'Very High' WHEN popularity >= 80 THEN 'High' "
            "WHEN popularity >= 70 THEN 'Medium' ELSE 'Low' END")
 
-CANDIDATE_PAIR_SCORES_SQL = _f(
+CANDIDATE_PAIR_SCORES_SQL = fact_query(
     " SELECT track_line, nconst, known_pos, token_set_primary, token_set_original, partial_primary,"
     " partial_original, fuzzy_score FROM scored"
 )
-FUZZY_MATCHES_SQL = _f(" SELECT * FROM fuzzy")
-FUZZY_ONLY_MATCHES_SQL = _f(" SELECT * FROM fuzzy_only")
-LINK_TRACKS_TITLES_SQL = _f(" SELECT * FROM links")
-MATCH_SUMMARY_SQL = _f(
+FUZZY_MATCHES_SQL = fact_query(" SELECT * FROM fuzzy")
+FUZZY_ONLY_MATCHES_SQL = fact_query(" SELECT * FROM fuzzy_only")
+LINK_TRACKS_TITLES_SQL = fact_query(" SELECT * FROM links")
+MATCH_SUMMARY_SQL = fact_query(
     " SELECT (SELECT count(*) FROM inclusion) AS inclusion_rows, (SELECT count(*) FROM fuzzy_only) AS fuzzy_rows,"
     " (SELECT count(*) FROM links) AS final_rows"
 )
-FACT_TRACK_TITLE_SQL = _f(" SELECT * FROM fact")
-FACT_TRACK_TITLE_NAME_LOOKUP_SQL = _f(" SELECT * FROM fact_name_lookup")
-CONFIDENCE_BAND_COUNTS_SQL = _f("""
+FACT_TRACK_TITLE_SQL = fact_query(" SELECT * FROM fact")
+FACT_TRACK_TITLE_NAME_LOOKUP_SQL = fact_query(" SELECT * FROM fact_name_lookup")
+CONFIDENCE_BAND_COUNTS_SQL = fact_query("""
  SELECT confidence, count(*) AS match_rows, count(DISTINCT track_line) AS distinct_tracks,
         count(DISTINCT tconst) AS distinct_titles, min(fuzzy_score) AS min_score, max(fuzzy_score) AS max_score
  FROM fuzzy_only GROUP BY confidence""")
-FUZZY_SCORE_HISTOGRAM_SQL = _f("""
+FUZZY_SCORE_HISTOGRAM_SQL = fact_query("""
  SELECT CAST(50 + 5 * floor((fuzzy_score - 50) / 5) AS INTEGER) AS band_low, count(*) AS matches
  FROM links GROUP BY 1""")
-ARTISTS_HIGH_RATED_SQL = _f("""
+ARTISTS_HIGH_RATED_SQL = fact_query("""
  SELECT a.artist_name, count(DISTINCT f.key_title) AS high_rated_title_count
  FROM fact f JOIN dim_artist a ON a.key_artist = f.key_artist WHERE f.average_voting >= 8.0
  GROUP BY a.artist_name ORDER BY high_rated_title_count DESC, a.artist_name LIMIT 15""")
-GENRE_VOTES_SQL = _f("""
+GENRE_VOTES_SQL = fact_query("""
  SELECT genre, count(*) AS title_count, sum(number_of_votes) AS total_votes FROM fact_genre
  GROUP BY genre ORDER BY total_votes DESC NULLS LAST, genre""")
-ARTIST_AVG_RATING_SQL = _f(f"""
+ARTIST_AVG_RATING_SQL = fact_query(f"""
  SELECT a.artist_name, {_round_mean('f.average_voting')} AS avg_rating, count(*) AS title_count
  FROM fact f JOIN dim_artist a ON a.key_artist = f.key_artist GROUP BY a.artist_name
  HAVING count(*) >= 2 AND {_mean_at_least('f.average_voting', 7)}
  ORDER BY avg_rating DESC, a.artist_name""")
-POPULAR_TRACK_TITLES_SQL = _f("""
+POPULAR_TRACK_TITLES_SQL = fact_query("""
  SELECT t.track_name, a.artist_name, t.release_date AS track_release_date, ti.title AS title_name,
         ti.start_year AS title_start_year, f.popularity, f.average_voting
  FROM fact f JOIN dim_track t ON t.key_track = f.key_track JOIN dim_title ti ON ti.key_title = f.key_title
  JOIN dim_artist a ON a.key_artist = f.key_artist WHERE f.popularity >= 85
  ORDER BY f.average_voting DESC, f.key_track, f.key_title, f.key_artist, f.popularity DESC LIMIT 50""")
-POPULARITY_BUCKET_RATING_SQL = _f(f"""
+POPULARITY_BUCKET_RATING_SQL = fact_query(f"""
  SELECT {_BUCKET} AS popularity_bucket, {_round_mean('average_voting')} AS avg_rating, count(*) AS track_count
  FROM fact GROUP BY 1 ORDER BY avg_rating DESC, popularity_bucket""")
-PROFESSIONS_HIGH_RATED_SQL = _f("""
+PROFESSIONS_HIGH_RATED_SQL = fact_query("""
  SELECT profession, count(*) AS high_rated_count FROM fact_profession WHERE average_voting >= 8.0
  GROUP BY profession ORDER BY high_rated_count DESC, profession""")
-TITLE_TYPE_RATING_SQL = _f(f"""
+TITLE_TYPE_RATING_SQL = fact_query(f"""
  SELECT ti.type AS title_type, count(DISTINCT f.key_track) AS track_count, {_round_mean('f.average_voting')} AS avg_rating
  FROM fact f JOIN dim_title ti ON ti.key_title = f.key_title GROUP BY ti.type ORDER BY track_count DESC, title_type""")
-FACT_WIDE_VIEW_SQL = _f(" SELECT * FROM fact_wide")
-FACT_BY_GENRE_SQL = _f(" SELECT * FROM fact_genre")
-FACT_BY_PROFESSION_SQL = _f(" SELECT * FROM fact_profession")
-GENRE_AVG_RATING_SQL = _f(f"""
+FACT_WIDE_VIEW_SQL = fact_query(" SELECT * FROM fact_wide")
+FACT_BY_GENRE_SQL = fact_query(" SELECT * FROM fact_genre")
+FACT_BY_PROFESSION_SQL = fact_query(" SELECT * FROM fact_profession")
+GENRE_AVG_RATING_SQL = fact_query(f"""
  SELECT genre, count(*) AS fact_rows, count(DISTINCT key_title) AS distinct_titles,
         count(DISTINCT key_track) AS distinct_tracks, {_round_mean('average_voting')} AS avg_rating
  FROM fact_genre GROUP BY genre""")
-PROFESSION_AVG_RATING_SQL = _f(f"""
+PROFESSION_AVG_RATING_SQL = fact_query(f"""
  SELECT profession, count(*) AS fact_rows, count(DISTINCT key_artist) AS distinct_artists,
         {_round_mean('average_voting')} AS avg_rating
  FROM fact_profession GROUP BY profession""")
-PROFESSION_GENRE_MATRIX_SQL = _f(f"""
+PROFESSION_GENRE_MATRIX_SQL = fact_query(f"""
  SELECT p.profession, g.genre, count(*) AS fact_rows, {_round_mean('p.average_voting')} AS avg_rating
  FROM fact_profession p JOIN fact_genre g
    ON g.key_track = p.key_track AND g.key_title = p.key_title AND g.key_artist = p.key_artist
   AND g.popularity IS NOT DISTINCT FROM p.popularity AND g.average_voting = p.average_voting
   AND g.number_of_votes IS NOT DISTINCT FROM p.number_of_votes AND g.fuzzy_match IS NOT DISTINCT FROM p.fuzzy_match
  GROUP BY p.profession, g.genre""")
-RATING_HISTOGRAM_SQL = _f("""
+RATING_HISTOGRAM_SQL = fact_query("""
  SELECT CAST(floor(average_voting) AS INTEGER) AS bin, count(*) AS fact_rows, count(DISTINCT key_title) AS distinct_titles
  FROM fact GROUP BY 1""")
-RELEASE_GAP_DISTRIBUTION_SQL = _f("""
+RELEASE_GAP_DISTRIBUTION_SQL = fact_query("""
  SELECT CAST(start_year - year(release_date) AS INTEGER) AS gap_years, count(*) AS fact_rows,
         count(DISTINCT key_track) AS distinct_tracks FROM fact_wide GROUP BY 1""")
-TITLE_TRACK_COUNTS_SQL = _f("""
+TITLE_TRACK_COUNTS_SQL = fact_query("""
  SELECT key_title, count(*) AS fact_rows, count(DISTINCT key_track) AS distinct_tracks,
         count(DISTINCT key_artist) AS distinct_artists, max(popularity) AS max_popularity FROM fact GROUP BY key_title""")
-TYPE_BUCKET_ROLLUP_SQL = _f(f"""
+TYPE_BUCKET_ROLLUP_SQL = fact_query(f"""
  SELECT CASE WHEN GROUPING(type) = 1 THEN 'total' WHEN GROUPING(popularity_bucket) = 1 THEN 'type' ELSE 'detail' END AS level,
         type, popularity_bucket, count(*) AS fact_rows, {_round_mean('average_voting')} AS avg_rating
  FROM (SELECT f.*, ti.type, {_BUCKET} AS popularity_bucket FROM fact f JOIN dim_title ti ON ti.key_title = f.key_title)
  GROUP BY ROLLUP (type, popularity_bucket)""")
-TOP_TRACKS_PER_TITLE_SQL = _f("""
+TOP_TRACKS_PER_TITLE_SQL = fact_query("""
  SELECT key_title, CAST(rank AS INTEGER) AS rank, key_track, track_name, popularity FROM (
    SELECT b.*, t.track_name, row_number() OVER (PARTITION BY b.key_title ORDER BY b.popularity DESC NULLS LAST, b.key_track) AS rank
    FROM (SELECT key_title, key_track, max(popularity) AS popularity FROM fact GROUP BY key_title, key_track) b
    JOIN dim_track t ON t.key_track = b.key_track)
  WHERE rank <= 3""")
-TOP_TITLES_PER_ARTIST_SQL = _f("""
+TOP_TITLES_PER_ARTIST_SQL = fact_query("""
  SELECT artist_name, CAST(rank AS INTEGER) AS rank, key_title, title, average_voting FROM (
    SELECT b.*, ti.title, row_number() OVER (PARTITION BY b.artist_name ORDER BY b.average_voting DESC, b.key_title) AS rank
    FROM (SELECT a.artist_name, f.key_title, max(f.average_voting) AS average_voting
          FROM fact f JOIN dim_artist a ON a.key_artist = f.key_artist GROUP BY a.artist_name, f.key_title) b
    JOIN dim_title ti ON ti.key_title = b.key_title)
  WHERE rank <= 3""")
-ARTIST_COLLABORATIONS_SQL = _f("""
+ARTIST_COLLABORATIONS_SQL = fact_query("""
  SELECT p.key_artist_a, p.key_artist_b, a.artist_name AS artist_a, b.artist_name AS artist_b, p.shared_titles
  FROM (SELECT x.key_artist AS key_artist_a, y.key_artist AS key_artist_b, count(*) AS shared_titles
        FROM (SELECT DISTINCT key_title, key_artist FROM fact) x
@@ -654,7 +655,7 @@ GENRE_COOCCURRENCE_SQL = PRELUDE + """
  JOIN (SELECT DISTINCT b.key_title, g.genre FROM bridge_genre b JOIN dim_genre g ON g.key_genre = b.key_genre) y
    ON x.key_title = y.key_title AND x.genre < y.genre
  GROUP BY 1, 2"""
-CONFORM_FACT_FOR_LOAD_SQL = _f("""
+CONFORM_FACT_FOR_LOAD_SQL = fact_query("""
  SELECT CAST(key_track AS VARCHAR) AS key_track, key_title, CAST(key_artist AS VARCHAR) AS key_artist,
         CAST(popularity AS INTEGER) AS popularity, CAST(average_voting AS DOUBLE) AS average_voting,
         CAST(number_of_votes AS DOUBLE) AS number_of_votes, CAST(fuzzy_match AS DOUBLE) AS fuzzy_match FROM fact""")
@@ -719,17 +720,17 @@ _REPORT = " UNION ALL ".join(
        for c, col, p, k in _FOREIGN]
 )
 
-WAREHOUSE_CONSTRAINT_REPORT_SQL = _f(f" SELECT * FROM ({_REPORT})")
-CHECK_NOT_NULL_SQL = _f(" SELECT DISTINCT * FROM (" + " UNION ALL ".join(
+WAREHOUSE_CONSTRAINT_REPORT_SQL = fact_query(f" SELECT * FROM ({_REPORT})")
+CHECK_NOT_NULL_SQL = fact_query(" SELECT DISTINCT * FROM (" + " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, {_key_text(_KEYS[t])} AS row_key, '{c}' AS column_name "
     f"FROM {_WAREHOUSE_CTE[t]} WHERE {c} IS NULL" for t, cols in _NOT_NULL.items() for c in cols) + ")")
-CHECK_PRIMARY_KEY_SQL = _f(" SELECT * FROM (" + " UNION ALL ".join(
+CHECK_PRIMARY_KEY_SQL = fact_query(" SELECT * FROM (" + " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, {_key_text(k)} AS row_key, occurrences, has_null FROM ({_key_groups(t)}) "
     f"WHERE occurrences > 1 OR has_null" for t, k in _KEYS.items()) + ")")
-CHECK_FOREIGN_KEY_SQL = _f(" SELECT * FROM (" + " UNION ALL ".join(
+CHECK_FOREIGN_KEY_SQL = fact_query(" SELECT * FROM (" + " UNION ALL ".join(
     f"SELECT '{c}' AS child_table, '{col}' AS column_name, CAST(value AS VARCHAR) AS value, child_rows "
     f"FROM ({_orphans(c, col, p, k)})" for c, col, p, k in _FOREIGN) + ")")
-WAREHOUSE_REFRESH_SQL = _f(f"""
+WAREHOUSE_REFRESH_SQL = fact_query(f"""
  SELECT r.table_name, n.row_count, CAST(r.violations AS BIGINT) AS violations,
         (SELECT sum(violations) FROM ({_REPORT})) = 0 AS written
  FROM (SELECT table_name, sum(violations) AS violations FROM ({_REPORT}) GROUP BY table_name) r
