@@ -739,6 +739,26 @@ WAREHOUSE_REFRESH_SQL = fact_query(f"""
    ON n.table_name = r.table_name""")
 
 
+_ROW_COUNTS = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {cte}" for t, cte in _WAREHOUSE_CTE.items()
+)
+EXPORT_STAGE_CSV_SQL = fact_query(f"""
+ SELECT 'matches' AS file_set, count(*) AS data_rows FROM links
+ UNION ALL SELECT table_name, row_count FROM ({_ROW_COUNTS})""")
+LOAD_WAREHOUSE_JDBC_SQL = fact_query(f"""
+ SELECT table_name, CASE WHEN clean THEN row_count ELSE 0 END AS rows_loaded, violations, clean AS loaded
+ FROM (SELECT r.table_name, n.row_count, CAST(r.violations AS BIGINT) AS violations,
+              (SELECT sum(violations) FROM ({_REPORT})) = 0 AS clean
+       FROM (SELECT table_name, sum(violations) AS violations FROM ({_REPORT}) GROUP BY table_name) r
+       JOIN ({_ROW_COUNTS}) n ON n.table_name = r.table_name)""")
+ARTIST_RATING_RANK_SQL = fact_query(f"""
+ SELECT artist_name, fact_rows, avg_rating, CAST(dense_rank() OVER (ORDER BY exact_mean DESC) AS INTEGER) AS dense_rank
+ FROM (SELECT a.artist_name, count(*) AS fact_rows, {_round_mean('f.average_voting')} AS avg_rating,
+              CAST(sum(CAST(CAST(f.average_voting AS DECIMAL(38,10)) * 10000000000 AS HUGEINT)) AS DOUBLE)
+                / count(*) AS exact_mean
+       FROM fact f JOIN dim_artist a ON a.key_artist = f.key_artist GROUP BY a.artist_name)""")
+
+
 REFERENCE_SQL: dict[str, str] = {
     "clean_tracks": CLEAN_TRACKS_SQL,
     "clean_titles": CLEAN_TITLES_SQL,
@@ -801,4 +821,7 @@ REFERENCE_SQL: dict[str, str] = {
     "check_primary_key": CHECK_PRIMARY_KEY_SQL,
     "check_foreign_key": CHECK_FOREIGN_KEY_SQL,
     "warehouse_refresh": WAREHOUSE_REFRESH_SQL,
+    "export_stage_csv": EXPORT_STAGE_CSV_SQL,
+    "load_warehouse_jdbc": LOAD_WAREHOUSE_JDBC_SQL,
+    "artist_rating_rank": ARTIST_RATING_RANK_SQL,
 }
