@@ -759,6 +759,37 @@ ARTIST_RATING_RANK_SQL = fact_query(f"""
        FROM fact f JOIN dim_artist a ON a.key_artist = f.key_artist GROUP BY a.artist_name)""")
 
 
+_UNBLOCKED_PAIRS = f"""
+, track_words AS (
+    SELECT src_line AS track_line, track_name, artist,
+           list_distinct(list_filter(string_split({_key('track_name')}, ' '), lambda w: w <> '')) AS wa
+    FROM clean_tracks
+),
+title_words AS (
+    SELECT tconst, primaryTitle, originalTitle,
+           list_distinct(list_filter(string_split({_key('primaryTitle')}, ' '), lambda w: w <> '')) AS wb
+    FROM rated_titles
+),
+word_pairs AS (
+    SELECT DISTINCT a.track_line, b.tconst
+    FROM (SELECT track_line, unnest(wa) AS w FROM track_words) a
+    JOIN (SELECT tconst, unnest(wb) AS w FROM title_words) b ON a.w = b.w
+),
+unblocked_pairs AS (
+    SELECT track_line, track_name, artist, tconst, primaryTitle, originalTitle, n_inter / n_union AS jaccard
+    FROM (SELECT t.track_line, t.track_name, t.artist, ti.tconst, ti.primaryTitle, ti.originalTitle,
+                 len(list_filter(t.wa, lambda w: list_contains(ti.wb, w))) AS n_inter,
+                 len(list_distinct(list_concat(t.wa, ti.wb))) AS n_union
+          FROM word_pairs p JOIN track_words t ON t.track_line = p.track_line
+          JOIN title_words ti ON ti.tconst = p.tconst)
+    WHERE 2 * n_inter >= n_union
+)"""
+UNBLOCKED_FUZZY_LINKAGE_SQL = (
+    PRELUDE + _UNBLOCKED_PAIRS + SCORES.replace("    FROM candidates\n", "    FROM unblocked_pairs\n")
+    + " SELECT track_line, track_name, artist, tconst, primaryTitle, jaccard, fuzzy_score FROM scored"
+)
+
+
 REFERENCE_SQL: dict[str, str] = {
     "clean_tracks": CLEAN_TRACKS_SQL,
     "clean_titles": CLEAN_TITLES_SQL,
@@ -824,4 +855,5 @@ REFERENCE_SQL: dict[str, str] = {
     "export_stage_csv": EXPORT_STAGE_CSV_SQL,
     "load_warehouse_jdbc": LOAD_WAREHOUSE_JDBC_SQL,
     "artist_rating_rank": ARTIST_RATING_RANK_SQL,
+    "unblocked_fuzzy_linkage": UNBLOCKED_FUZZY_LINKAGE_SQL,
 }
