@@ -790,6 +790,43 @@ UNBLOCKED_FUZZY_LINKAGE_SQL = (
 )
 
 
+ARTIST_TITLE_COMPONENTS_SQL = fact_query("""
+, artist_links AS (
+    SELECT DISTINCT x.key_artist AS a, y.key_artist AS b FROM fact x JOIN fact y ON x.key_title = y.key_title
+),
+reach AS (
+    SELECT * FROM (WITH RECURSIVE r(a, b) AS (
+        SELECT a, b FROM artist_links
+        UNION
+        SELECT r.a, l.b FROM r JOIN artist_links l ON l.a = r.b
+    ) SELECT * FROM r)
+)
+SELECT r.a AS key_artist, min(r.b) AS component, count(DISTINCT r.b) AS component_artists,
+       (SELECT count(DISTINCT f.key_title) FROM fact f WHERE f.key_artist IN (SELECT b FROM reach r2 WHERE r2.a = r.a))
+           AS component_titles
+FROM reach r GROUP BY r.a""")
+
+NAMESAKE_ENTITY_CLUSTERS_SQL = PRELUDE + f"""
+, named AS (SELECT nconst, {_key('primaryName')} AS name_key, knownForTitles FROM clean_people WHERE primaryName IS NOT NULL),
+person_tokens AS (
+    SELECT nconst, name_key, token FROM (SELECT nconst, name_key, unnest(string_split(knownForTitles, ',')) AS token FROM named)
+    WHERE name_key <> '' AND token <> ''
+),
+person_links AS (
+    SELECT DISTINCT x.nconst AS a, y.nconst AS b FROM person_tokens x
+    JOIN person_tokens y ON x.name_key = y.name_key AND x.token = y.token
+),
+reach AS (
+    SELECT * FROM (WITH RECURSIVE r(a, b) AS (
+        SELECT a, b FROM person_links
+        UNION
+        SELECT r.a, l.b FROM r JOIN person_links l ON l.a = r.b
+    ) SELECT * FROM r)
+)
+SELECT n.nconst, coalesce(min(r.b), n.nconst) AS cluster, greatest(count(DISTINCT r.b), 1) AS cluster_size
+FROM named n LEFT JOIN reach r ON r.a = n.nconst GROUP BY n.nconst"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     "clean_tracks": CLEAN_TRACKS_SQL,
     "clean_titles": CLEAN_TITLES_SQL,
@@ -856,4 +893,6 @@ REFERENCE_SQL: dict[str, str] = {
     "load_warehouse_jdbc": LOAD_WAREHOUSE_JDBC_SQL,
     "artist_rating_rank": ARTIST_RATING_RANK_SQL,
     "unblocked_fuzzy_linkage": UNBLOCKED_FUZZY_LINKAGE_SQL,
+    "artist_title_components": ARTIST_TITLE_COMPONENTS_SQL,
+    "namesake_entity_clusters": NAMESAKE_ENTITY_CLUSTERS_SQL,
 }
