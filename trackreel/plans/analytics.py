@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackreel.functions.text import exact_mean, popularity_bucket, rounded_mean
-from trackreel.operators.keys import dense_key
+from trackreel.operators.keys import dense_key, running_total_before
 
 Tables = Mapping[str, DataFrame]
 
@@ -217,6 +217,55 @@ def popularity_rating_regression(t: Tables) -> DataFrame:
     return stats.select("n", intercept.alias("intercept"), slope.alias("slope"), r2.alias("r2"))
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Equi-join on ``keys`` where null keys match each other."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
+    return left.join(renamed, cond).drop(*[f"_r_{k}" for k in keys])
+
+
+def _average_ranks(pairs: DataFrame, groups: list[str], value: str, rank: str) -> DataFrame:
+    """Rank of each distinct ``value`` within its group, ties sharing the
+    mean of the positions they occupy (1-based).
+
+    Rows are counted per (group, value) with a map-side combine, so the
+    ranking runs over distinct values only, and a running total over the
+    sorted values gives the number of rows below each one.
+    """
+    counts = pairs.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
+    order = [F.col(g).asc_nulls_first() for g in groups] + [F.col(value)]
+    below = running_total_before(counts, order, "_n", "_below")
+    if groups:
+        start = below.groupBy(*groups).agg(F.min("_below").alias("_start"))
+        below = _join_null_safe(below, start, groups).withColumn("_below", F.col("_below") - F.col("_start"))
+    avg_rank = F.col("_below").cast("double") + (F.col("_n").cast("double") + 1.0) / 2.0
+    return below.select(*groups, value, avg_rank.alias(rank))
+
+
+def _spearman(f: DataFrame, groups: list[str]) -> DataFrame:
+    x, y = "popularity", "average_voting"
+    pairs = f.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(*groups, x, y)
+    ranked = _join_null_safe(pairs, _average_ranks(pairs, groups, x, "_rx"), [*groups, x])
+    ranked = _join_null_safe(ranked, _average_ranks(pairs, groups, y, "_ry"), [*groups, y])
+    n = F.count(F.lit(1))
+    vx, vy = F.var_pop("_rx"), F.var_pop("_ry")
+    rho = F.when((n >= 2) & (vx > 0) & (vy > 0), F.try_divide(F.covar_pop("_rx", "_ry"), F.sqrt(vx * vy)))
+    return ranked.groupBy(*groups).agg(n.alias("pairs"), rho.alias("spearman_rho"))
+
+
+def popularity_rating_rank_correlation(t: Tables) -> DataFrame:
+    """Spearman rank correlation of track popularity and title rating over
+    the fact rows with both values (ties take their average rank); unlike
+    Pearson's r it does not hinge on the long tails of either measure."""
+    return _spearman(_fact(t), [])
+
+
+def popularity_rating_rank_correlation_by_type(t: Tables) -> DataFrame:
+    """Spearman rank correlation per title type, ranks taken within the type."""
+    joined = _fact(t).join(t["dim_title"].select("key_title", "type"), "key_title")
+    return _spearman(joined, ["type"])
+
+
 def votes_weighted_artist_rating(t: Tables) -> DataFrame:
     """Vote-weighted mean rating per artist name."""
     f = _fact(t).join(t["dim_artist"].select("key_artist", "artist_name"), "key_artist")

@@ -213,3 +213,23 @@ def unmatched_track_artists(tracks: DataFrame, people: DataFrame, candidates: Da
         .otherwise("no_rated_title")
     )
     return joined.select("artist", "track_rows", reason.alias("reason"))
+
+
+def title_match_coverage(rated: DataFrame, links: DataFrame) -> DataFrame:
+    """Per title type and start-year decade, how many rated titles exist and
+    how many of them any track links to, with the linked share.
+
+    Shows where the linkage misses catalogue titles.  Linked ids are made
+    distinct with a map-side combine before the join, so a title matched by
+    many tracks weighs once.
+    """
+    linked = links.select("tconst").distinct().withColumn("_linked", F.lit(True))
+    decade = (F.floor(F.col("startYear") / 10) * 10).cast("int")
+    titles = rated.select("tconst", F.col("titleType").alias("title_type"), decade.alias("decade"))
+    joined = titles.join(linked, "tconst", "left")
+    agg = joined.groupBy("title_type", "decade").agg(
+        F.count_distinct("tconst").alias("rated_titles"),
+        F.count_distinct(F.when(F.col("_linked"), F.col("tconst"))).alias("linked_titles"),
+    )
+    share = F.try_divide(F.col("linked_titles").cast("double"), F.col("rated_titles").cast("double"))
+    return agg.withColumn("linked_share", F.round(share, 4))

@@ -232,6 +232,14 @@ def popularity_rating_correlation_by_genre(spark, data_dir):
     return analytics.popularity_rating_correlation_by_genre(_t(spark, data_dir))
 
 
+def popularity_rating_rank_correlation(spark, data_dir):
+    return analytics.popularity_rating_rank_correlation(_t(spark, data_dir))
+
+
+def popularity_rating_rank_correlation_by_type(spark, data_dir):
+    return analytics.popularity_rating_rank_correlation_by_type(_t(spark, data_dir))
+
+
 def popularity_rating_regression(spark, data_dir):
     return analytics.popularity_rating_regression(_t(spark, data_dir))
 
@@ -361,6 +369,11 @@ def normalization_only_artists(spark, data_dir):
     return diagnostics.normalization_only_artists(p.link_candidates(), p.dim_artist())
 
 
+def title_match_coverage(spark, data_dir):
+    p = _p(spark, data_dir)
+    return diagnostics.title_match_coverage(p.rated_titles(), p.link_tracks_titles())
+
+
 def unmatched_track_artists(spark, data_dir):
     p = _p(spark, data_dir)
     return diagnostics.unmatched_track_artists(p.clean_tracks(), p.clean_people(), p.link_candidates())

@@ -570,6 +570,14 @@ CONFIDENCE_BAND_COUNTS_SQL = fact_query("""
 FUZZY_SCORE_HISTOGRAM_SQL = fact_query("""
  SELECT CAST(50 + 5 * floor((fuzzy_score - 50) / 5) AS INTEGER) AS band_low, count(*) AS matches
  FROM links GROUP BY 1""")
+TITLE_MATCH_COVERAGE_SQL = fact_query("""
+ SELECT r.titleType AS title_type, CAST(floor(r.startYear / 10) * 10 AS INTEGER) AS decade,
+        count(DISTINCT r.tconst) AS rated_titles,
+        count(DISTINCT CASE WHEN l.tconst IS NOT NULL THEN r.tconst END) AS linked_titles,
+        round(count(DISTINCT CASE WHEN l.tconst IS NOT NULL THEN r.tconst END)::DOUBLE
+              / count(DISTINCT r.tconst), 4) AS linked_share
+ FROM rated_titles r LEFT JOIN (SELECT DISTINCT tconst FROM links) l ON l.tconst = r.tconst
+ GROUP BY 1, 2""")
 ARTISTS_HIGH_RATED_SQL = fact_query("""
  SELECT a.artist_name, count(DISTINCT f.key_title) AS high_rated_title_count
  FROM fact f JOIN dim_artist a ON a.key_artist = f.key_artist WHERE f.average_voting >= 8.0
@@ -862,6 +870,7 @@ REFERENCE_SQL: dict[str, str] = {
     "fact_track_title_name_lookup": FACT_TRACK_TITLE_NAME_LOOKUP_SQL,
     "confidence_band_counts": CONFIDENCE_BAND_COUNTS_SQL,
     "fuzzy_score_histogram": FUZZY_SCORE_HISTOGRAM_SQL,
+    "title_match_coverage": TITLE_MATCH_COVERAGE_SQL,
     "artists_high_rated": ARTISTS_HIGH_RATED_SQL,
     "genre_votes": GENRE_VOTES_SQL,
     "artist_avg_rating": ARTIST_AVG_RATING_SQL,
