@@ -116,6 +116,25 @@ def test_rank_correlation_ties_nulls_and_flat_groups(spark):
     assert_close(overall.spearman_rho, spearman(valid))
 
 
+def test_correlation_by_decade(tables):
+    decades = {}
+    for r in tables["dim_track"].collect():
+        decades[r.key_track] = None if r.release_date is None else r.release_date.year // 10 * 10
+    groups, seen = defaultdict(list), set()
+    for f in tables["fact_track_title"].collect():
+        d = decades[f.key_track]
+        seen.add(d)
+        if f.popularity is not None and f.average_voting is not None:
+            groups[d].append((f.popularity, f.average_voting))
+    got = {r.decade: r for r in analytics.popularity_rating_correlation_by_decade(tables).collect()}
+    assert set(got) == seen
+    for d in seen:
+        pairs = groups[d]
+        assert got[d].pairs == len(pairs)
+        assert_close(got[d].pearson_r, pearson([p for p, _ in pairs], [r for _, r in pairs]))
+        assert_close(got[d].spearman_rho, spearman(pairs) if pairs else None)
+
+
 def test_rank_correlation_of_no_rows(spark):
     fact = spark.createDataFrame([], FACT_SCHEMA)
     got = analytics.popularity_rating_rank_correlation({"fact_track_title": fact}).collect()

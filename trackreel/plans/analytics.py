@@ -217,11 +217,11 @@ def popularity_rating_regression(t: Tables) -> DataFrame:
     return stats.select("n", intercept.alias("intercept"), slope.alias("slope"), r2.alias("r2"))
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where null keys match each other."""
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
     cond = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
-    return left.join(renamed, cond).drop(*[f"_r_{k}" for k in keys])
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
 def _average_ranks(pairs: DataFrame, groups: list[str], value: str, rank: str) -> DataFrame:
@@ -266,6 +266,18 @@ def popularity_rating_rank_correlation_by_type(t: Tables) -> DataFrame:
     return _spearman(joined, ["type"])
 
 
+def popularity_rating_correlation_by_decade(t: Tables) -> DataFrame:
+    """Pearson and Spearman correlation of popularity and rating per track
+    release decade (null for tracks without a release date), to see whether
+    the relation changes over time."""
+    decade = (F.floor(F.year("release_date") / 10) * 10).cast("int")
+    tracks = t["dim_track"].select("key_track", decade.alias("decade"))
+    f = _fact(t).join(tracks, "key_track")
+    pearson = f.groupBy("decade").agg(*_pearson("popularity", "average_voting"))
+    ranks = _spearman(f, ["decade"]).drop("pairs")
+    return _join_null_safe(pearson, ranks, ["decade"], "left")
+
+
 def votes_weighted_artist_rating(t: Tables) -> DataFrame:
     """Vote-weighted mean rating per artist name."""
     f = _fact(t).join(t["dim_artist"].select("key_artist", "artist_name"), "key_artist")

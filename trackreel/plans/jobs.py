@@ -240,6 +240,10 @@ def popularity_rating_rank_correlation_by_type(spark, data_dir):
     return analytics.popularity_rating_rank_correlation_by_type(_t(spark, data_dir))
 
 
+def popularity_rating_correlation_by_decade(spark, data_dir):
+    return analytics.popularity_rating_correlation_by_decade(_t(spark, data_dir))
+
+
 def popularity_rating_regression(spark, data_dir):
     return analytics.popularity_rating_regression(_t(spark, data_dir))
 
