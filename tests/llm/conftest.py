@@ -1,0 +1,11 @@
+import pytest
+
+
+@pytest.fixture
+def documents(spark):
+    """Makes a documents table from (doc_id, text) pairs."""
+
+    def make(rows, schema="doc_id long, text string"):
+        return spark.createDataFrame(rows, schema)
+
+    return make
