@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackreel.llm import bpe
+from trackreel.llm import bpe, html
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,3 +21,8 @@ def vocabulary(folder: str | None = None) -> bpe.Vocabulary:
 def tokenise_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of all documents, with digests of the ids and of the text they decode to."""
     return bpe.token_digests(_table(spark, data_dir, "documents"), vocabulary())
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html.page_texts(_table(spark, data_dir, "pages"))

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-#: Characters handed to a text function at once; a longer text makes a slice of its own.
-SLICE_CHARS = 4_000_000
+#: Bytes handed to a text function at once; a longer text makes a slice of its own.
+SLICE_CHARS = 1_000_000
 
 TextFunction = Callable[[list[str]], Sequence]
 
@@ -43,12 +45,14 @@ def with_text_results(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = start()
         for batch in batches:
-            texts = [x or "" for x in batch.column(width).to_pylist()]
-            for a, b in slices([len(x) for x in texts]):
-                made = [pa.array(values) for values in function(texts[a:b])]
+            texts = batch.column(width)
+            for a, b in slices(pc.fill_null(pc.binary_length(texts), 0).to_pylist()):
+                made = function([x or "" for x in texts[a:b].to_pylist()])
+                made = [pa.array(values, t) for values, t in zip(made, types, strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [*batch.slice(a, b - a).columns[:width], *made], [f.name for f in schema]
                 )
 
     schema = StructType([*kept, *results.fields])
+    types = [to_arrow_type(f.dataType) for f in results.fields]
     return docs.select(*[docs[f.name] for f in kept], docs[text].alias("__text")).mapInArrow(run, schema)
