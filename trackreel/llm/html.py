@@ -22,11 +22,14 @@ from trackreel.llm.texts import with_text_results
 #: Elements whose content is never text of the page.
 SILENT = "script|style|template|noscript|svg|math|head|iframe|object|canvas|select|textarea|button|datalist"
 
-#: Comments, silent elements with their content, other declarations, then single tags. An
-#: element that the page leaves open ends with the page; a cut-off tag does too.
+#: The inside of a tag after its name; a quoted value may hold ">".
+ATTRIBUTES = r"""(?:[^>=]++|=\s*"[^"]*(?:"|\Z)|=\s*'[^']*(?:'|\Z)|=)*+"""
+
+#: Comments, silent elements with their content, other declarations, then single tags. What
+#: the page leaves open ends with the page.
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<silent>{SILENT})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?:(?<!/)>.*?(?:</(?P=silent)\s*>|\Z)|/>|\Z)"
-    r"|<[!?][^>]*(?:>|\Z)|<(?P<close>/?)(?P<name>[a-zA-Z][\w:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)",
+    rf"<!--.*?(?:-->|\Z)|<(?P<silent>{SILENT})\b{ATTRIBUTES}(?:(?<=/)>|>.*?(?:</(?P=silent)\s*>|\Z)|\Z)"
+    rf"|<[!?][^>]*(?:>|\Z)|<(?P<close>/?)(?P<name>[a-zA-Z][\w:-]*)(?P<rest>{ATTRIBUTES})(?:>|\Z)",
     re.S | re.I,
 )
 
