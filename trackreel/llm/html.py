@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackreel.llm.texts import with_text_results
+from trackreel.llm.texts import bounded_sample, with_text_results
 
 #: Elements whose content is never text of the page.
 SILENT = "script|style|template|noscript|svg|math|head|iframe|object|canvas|select|textarea|button|datalist"
@@ -197,11 +197,11 @@ def main_text(page: str, weights: Weights) -> str:
 def extract_main_text(pages: DataFrame, markup: str = "html", sample_rows: int = 2000) -> DataFrame:
     """``pages`` with ``text``, the main text of the whole markup.
 
-    Tag weights are learned from at most ``sample_rows`` pages, those of least hash. A null
+    Tag weights are learned from about ``sample_rows`` pages, chosen by hash. A null
     or empty page has an empty text; repeated pages get the same text; an input column named
     ``text`` is replaced.
     """
-    sample = pages.where(F.col(markup).isNotNull()).select(markup).orderBy(F.xxhash64(markup)).limit(sample_rows)
+    sample = bounded_sample(pages.select(markup), markup, sample_rows).where(F.col(markup).isNotNull())
     shared = learn_weights(blocks(row[0]) for row in sample.toLocalIterator())
     return with_text_results(pages, "text string", lambda: lambda texts: [[main_text(x, shared) for x in texts]], markup)
 

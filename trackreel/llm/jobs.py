@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackreel.llm import bpe, html
+from trackreel.llm import bpe, html, secrets
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,3 +26,8 @@ def tokenise_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return html.page_texts(_table(spark, data_dir, "pages"))
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets found in every document."""
+    return secrets.secret_report(_table(spark, data_dir, "documents"))

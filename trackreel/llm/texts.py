@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -56,3 +57,10 @@ def with_text_results(
     schema = StructType([*kept, *results.fields])
     types = [to_arrow_type(f.dataType) for f in results.fields]
     return docs.select(*[docs[f.name] for f in kept], docs[text].alias("__text")).mapInArrow(run, schema)
+
+
+def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """About ``size`` rows, twice as many at most, chosen by the hash of ``key`` and spread over all rows."""
+    share = size / max(size, rows.count())
+    chosen = F.xxhash64(key) % 1_000_000 < int(2_000_000 * share - 1_000_000)
+    return rows.where(chosen).limit(2 * size)
