@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackreel.llm import bpe, html, secrets
+from trackreel.llm import bpe, html, quality, secrets, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,3 +31,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets found in every document."""
     return secrets.secret_report(_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones."""
+    return toxicity.toxicity_scores(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures of every document, and whether it is kept."""
+    return quality.quality_report(_table(spark, data_dir, "documents"))

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -64,3 +64,8 @@ def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     share = size / max(size, rows.count())
     chosen = F.xxhash64(key) % 1_000_000 < int(2_000_000 * share - 1_000_000)
     return rows.where(chosen).limit(2 * size)
+
+
+def fold(key: str, parts: int) -> Column:
+    """The part, from 0, that a row's key falls in: crc32 of its text modulo ``parts``. Null falls in part 0."""
+    return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % parts, F.lit(0))
