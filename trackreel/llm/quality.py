@@ -9,6 +9,7 @@ functions inside the JVM.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 
 #: Each rule is a pair of SQL conditions over the measures: when it votes bad, and when good.
-#: Otherwise, and for texts it can't judge, it abstains.
+#: Otherwise it abstains.
 RULES = {
     "length": ("n_words < 50", "n_words >= 100"),
     "repeated_words": ("100 * n_repeat_words > 30 * n_words", "n_words >= 50 and 100 * n_repeat_words <= 10 * n_words"),
@@ -28,12 +29,14 @@ RULES = {
     ),
     "symbols": ("10 * n_symbols > n_words", "50 * n_symbols <= n_words"),
     "repeated_lines": ("n_lines > 0 and 10 * n_dup_lines > 3 * n_lines", "n_lines >= 3 and 20 * n_dup_lines <= n_lines"),
-    "capitals": ("10 * n_capitals > 4 * word_chars", "10 * n_capitals <= word_chars and n_words >= 20"),
-    "sentences": ("n_words >= 50 and n_stops * 100 < n_words", "n_stops * 60 >= n_words"),
 }
 
-#: Rounds of expectation-maximisation, and how many votes the first guess of each accuracy is worth.
-ROUNDS, PRIOR_VOTES, PRIOR_ACCURACY = 12, 20.0, 0.8
+#: Rounds of expectation-maximisation.
+ROUNDS = 12
+
+#: First guess of the share of good texts, and of how often a rule votes bad, abstains and votes
+#: good for bad and for good texts. The guess goes on to count as much as PRIOR_VOTES texts.
+FIRST_SHARE, FIRST_BAD, FIRST_GOOD, PRIOR_VOTES = 0.8, (0.5, 0.2, 0.3), (0.05, 0.2, 0.75), 20.0
 
 
 def _without(text: Column, characters: str) -> Column:
@@ -62,8 +65,6 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
         (F.char_length("_text") - F.char_length(_without(F.col("_text"), SYMBOLS))).cast("long").alias("n_symbols"),
         F.size("_lines").cast("long").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.regexp_count("_text", F.lit("[A-Z]")).cast("long").alias("n_capitals"),
-        F.regexp_count("_text", F.lit("[.!?]")).cast("long").alias("n_stops"),
         windows.cast("array<bigint>").alias("_windows"),
     )
     # Only a text that repeats a window needs the positions of its windows.
@@ -88,46 +89,68 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
     return repeated.withColumn("n_repeat_words", covered).drop("_windows", "_sorted", "_starts")
 
 
+#: A rule's possible votes.
+VOTES = (-1, 0, 1)
+
+
+@dataclass
+class Accuracies:
+    """The share of good texts; how often each rule gives each of its votes to bad and to good texts."""
+
+    share: float
+    bad: list[tuple[float, ...]]
+    good: list[tuple[float, ...]]
+
+    def posterior(self, votes: Column) -> Column:
+        """Probability that a text is good, given its votes."""
+        ratios = [[math.log(g / b) for g, b in zip(*pair, strict=True)] for pair in zip(self.good, self.bad, strict=True)]
+        table = F.lit([x for rule in ratios for x in rule])
+        weight = F.aggregate(
+            F.transform(votes, lambda vote, i: F.get(table, (3 * i + vote + 1).cast("int"))), F.lit(0.0), lambda a, x: a + x
+        )
+        return 1 / (1 + F.exp(-(weight + math.log(self.share / (1 - self.share)))))
+
+
 def add_votes(measured: DataFrame, rules: dict[str, tuple[str, str]] = RULES) -> DataFrame:
     """``measured`` with ``votes``, an array of 1 (good), -1 (bad) and 0 (abstains) in the order of the rules."""
     votes = [F.when(F.expr(bad), -1).when(F.expr(good), 1).otherwise(0) for bad, good in rules.values()]
     return measured.withColumn("votes", F.array(*votes).cast("array<int>"))
 
 
-def learn_accuracies(votes: DataFrame, n_rules: int, rounds: int = ROUNDS) -> tuple[float, list[float]]:
-    """The share of good texts and the accuracy of each rule, from ``votes`` and their ``count``.
+def learn_accuracies(votes: DataFrame, n_rules: int, rounds: int = ROUNDS) -> Accuracies:
+    """How rules vote for good and for bad texts, from ``votes`` and their ``count``.
 
     There are at most three to the power of ``n_rules`` rows, so each round is one small
     aggregation: every combination of votes gets its posterior under the last estimates, and
-    a rule's new accuracy is how often its votes agree with the posteriors.
+    the posteriors count how often each rule votes in which way for either class.
     """
-    share, accuracy = 0.5, [PRIOR_ACCURACY] * n_rules
+    learned = Accuracies(FIRST_SHARE, [FIRST_BAD] * n_rules, [FIRST_GOOD] * n_rules)
     for _ in range(rounds):
-        good = posterior(F.col("votes"), share, accuracy)
-        weighed = votes.select("votes", "count", good.alias("p"))
-        sums = [F.sum(F.col("count") * F.col("p")).alias("good"), F.sum("count").alias("all")]
-        for i in range(n_rules):
-            vote = F.col("votes")[i]
-            agreed = F.when(vote == 1, F.col("p")).when(vote == -1, 1 - F.col("p")).otherwise(0.0)
-            sums += [F.sum(F.col("count") * agreed).alias(f"right{i}"), F.sum(F.col("count") * F.abs(vote)).alias(f"cast{i}")]
-        found = weighed.agg(*sums).first()
-        if not found["all"]:
+        weighed = votes.select(
+            F.posexplode("votes").alias("rule", "vote"),
+            (F.col("count") * learned.posterior(F.col("votes"))).alias("good"),
+            "count",
+        )
+        rows = weighed.groupBy("rule", "vote").agg(F.sum("good").alias("good"), F.sum("count").alias("all")).collect()
+        if not rows:
             break
-        share = min(0.99, max(0.01, found["good"] / found["all"]))
-        # Rules are better than chance, which tells the two classes apart.
-        accuracy = [
-            min(0.99, max(0.55, (found[f"right{i}"] + PRIOR_VOTES * PRIOR_ACCURACY) / (found[f"cast{i}"] + PRIOR_VOTES)))
-            for i in range(n_rules)
-        ]
-    return share, accuracy
-
-
-def posterior(votes: Column, share: float, accuracy: list[float]) -> Column:
-    """Probability that a text is good, given its votes."""
-    odds = F.lit(math.log(share / (1 - share)))
-    for i, a in enumerate(accuracy):
-        odds = odds + votes[i] * math.log(a / (1 - a))
-    return 1 / (1 + F.exp(-odds))
+        good = {(r.rule, r.vote): r.good for r in rows}
+        bad = {(r.rule, r.vote): r["all"] - r.good for r in rows}
+        total_good, total_bad = (sum(x.get((0, v), 0.0) for v in VOTES) for x in (good, bad))
+        learned = Accuracies(
+            (total_good + FIRST_SHARE * PRIOR_VOTES) / (total_good + total_bad + PRIOR_VOTES),
+            *(
+                [
+                    tuple(
+                        (x.get((i, v), 0.0) + PRIOR_VOTES * guess) / (total + PRIOR_VOTES)
+                        for v, guess in zip(VOTES, first, strict=True)
+                    )
+                    for i in range(n_rules)
+                ]
+                for x, total, first in ((bad, total_bad, FIRST_BAD), (good, total_good, FIRST_GOOD))
+            ),
+        )
+    return learned
 
 
 def judge(docs: DataFrame, text: str = "text", rules: dict[str, tuple[str, str]] = RULES) -> DataFrame:
@@ -136,12 +159,11 @@ def judge(docs: DataFrame, text: str = "text", rules: dict[str, tuple[str, str]]
     Null and empty texts have only zero counts and get the votes of a short text. Repeated
     rows are judged alike and all count. Input columns named like a measure are replaced.
     """
-    made = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_capitals", "n_stops", "n_repeat_words")
-    voted = add_votes(measures(docs.drop(*made, "votes", "p_good"), text), rules)
-    # The counts of vote combinations are few; reading them back once a round needs no new scan.
-    patterns = voted.groupBy("votes").count().checkpoint()
-    share, accuracy = learn_accuracies(patterns, len(rules))
-    return voted.withColumn("p_good", posterior(F.col("votes"), share, accuracy))
+    made = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "votes", "p_good")
+    # The measures are written once, so that texts are read and split only once.
+    voted = add_votes(measures(docs.drop(*made), text), rules).checkpoint()
+    learned = learn_accuracies(voted.groupBy("votes").count().checkpoint(), len(rules))
+    return voted.withColumn("p_good", learned.posterior(F.col("votes")))
 
 
 def quality_report(docs: DataFrame) -> DataFrame:
