@@ -47,17 +47,18 @@ def test_accuracies_are_learned_without_labels(spark):
         rows[votes] += 1
         truth.append((votes, good))
     votes = spark.createDataFrame([(list(v), n) for v, n in rows.items()], "votes array<int>, count long")
-    learned = quality.learn_accuracies(votes.coalesce(1).checkpoint(), len(right), rounds=30)
+    learned = quality.learn_accuracies(votes.coalesce(1).checkpoint(), len(right), rounds=30, guess_weight=0.001)
     assert abs(learned.share - 0.7) < 0.05
-    assert all(abs(good[2] - 0.8 * a) < 0.05 for good, a in zip(learned.good, right, strict=True))
-    assert all(abs(bad[0] - 0.8 * a) < 0.05 for bad, a in zip(learned.bad, right, strict=True))
+    assert all(abs(1 - good - a) < 0.05 for good, a in zip(learned.good, right, strict=True))
+    assert all(abs(bad - a) < 0.05 for bad, a in zip(learned.bad, right, strict=True))
 
 
 def test_labelled_documents(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     judged = jobs.quality_report(spark, data_dir).join(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id")
     counts = {(r.quality, r.kept): r["count"] for r in judged.where("not base_failed").groupBy("quality", "kept").count().collect()}
-    assert counts[1, True] >= 0.97 * (counts[1, True] + counts.get((1, False), 0)), counts
+    assert counts[1, True] >= 0.99 * (counts[1, True] + counts.get((1, False), 0)), counts
+    assert counts[0, False] >= 0.9 * (counts[0, False] + counts.get((0, True), 0)), counts
 
 
 def test_odd_rows(documents):

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackreel.llm import bpe, html, quality, secrets, toxicity
+from trackreel.llm import bpe, html, mixing, quality, secrets, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,3 +41,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures of every document, and whether it is kept."""
     return quality.quality_report(_table(spark, data_dir, "documents"))
+
+
+def mixing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sampling probability of every document under the target mixture."""
+    return mixing.mixing_report(_table(spark, data_dir, "documents"))

@@ -28,15 +28,21 @@ RULES = {
         "word_chars between 3 * n_words and 9 * n_words",
     ),
     "symbols": ("10 * n_symbols > n_words", "50 * n_symbols <= n_words"),
-    "repeated_lines": ("n_lines > 0 and 10 * n_dup_lines > 3 * n_lines", "n_lines >= 3 and 20 * n_dup_lines <= n_lines"),
+    "symbol_words": ("4 * n_symbols > n_words", "n_symbols = 0"),
+    "repeated_lines": ("n_lines > 0 and 2 * n_dup_lines > n_lines", "n_lines >= 3 and 20 * n_dup_lines <= n_lines"),
 }
 
 #: Rounds of expectation-maximisation.
 ROUNDS = 12
 
-#: First guess of the share of good texts, and of how often a rule votes bad, abstains and votes
-#: good for bad and for good texts. The guess goes on to count as much as PRIOR_VOTES texts.
-FIRST_SHARE, FIRST_BAD, FIRST_GOOD, PRIOR_VOTES = 0.8, (0.5, 0.2, 0.3), (0.05, 0.2, 0.75), 20.0
+#: First guess of the share of good texts, and of how often a rule that doesn't abstain votes bad
+#: for bad and for good texts. Junk of one kind passes the rules against other kinds, so a
+#: good vote says little and a bad one much.
+FIRST_SHARE, FIRST_BAD, FIRST_GOOD = 0.8, 0.4, 0.005
+
+#: Texts that the guess counts for, as a share of all texts. Without it the bad class would
+#: settle on the most frequent kind of junk alone.
+GUESS_WEIGHT = 1.0
 
 
 def _without(text: Column, characters: str) -> Column:
@@ -89,26 +95,21 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
     return repeated.withColumn("n_repeat_words", covered).drop("_windows", "_sorted", "_starts")
 
 
-#: A rule's possible votes.
-VOTES = (-1, 0, 1)
-
-
 @dataclass
 class Accuracies:
-    """The share of good texts; how often each rule gives each of its votes to bad and to good texts."""
+    """The share of good texts; how often each rule votes bad for bad and for good texts when it votes."""
 
     share: float
-    bad: list[tuple[float, ...]]
-    good: list[tuple[float, ...]]
+    bad: list[float]
+    good: list[float]
 
     def posterior(self, votes: Column) -> Column:
-        """Probability that a text is good, given its votes."""
-        ratios = [[math.log(g / b) for g, b in zip(*pair, strict=True)] for pair in zip(self.good, self.bad, strict=True)]
-        table = F.lit([x for rule in ratios for x in rule])
-        weight = F.aggregate(
-            F.transform(votes, lambda vote, i: F.get(table, (3 * i + vote + 1).cast("int"))), F.lit(0.0), lambda a, x: a + x
-        )
-        return 1 / (1 + F.exp(-(weight + math.log(self.share / (1 - self.share)))))
+        """Probability that a text is good, given its votes. Abstaining says nothing."""
+        odds = F.lit(math.log(self.share / (1 - self.share)))
+        for i, (b, g) in enumerate(zip(self.bad, self.good, strict=True)):
+            says = F.when(votes[i] < 0, math.log(g / b)).when(votes[i] > 0, math.log((1 - g) / (1 - b))).otherwise(0.0)
+            odds = odds + says
+        return 1 / (1 + F.exp(-odds))
 
 
 def add_votes(measured: DataFrame, rules: dict[str, tuple[str, str]] = RULES) -> DataFrame:
@@ -117,7 +118,9 @@ def add_votes(measured: DataFrame, rules: dict[str, tuple[str, str]] = RULES) ->
     return measured.withColumn("votes", F.array(*votes).cast("array<int>"))
 
 
-def learn_accuracies(votes: DataFrame, n_rules: int, rounds: int = ROUNDS) -> Accuracies:
+def learn_accuracies(
+    votes: DataFrame, n_rules: int, rounds: int = ROUNDS, guess_weight: float = GUESS_WEIGHT
+) -> Accuracies:
     """How rules vote for good and for bad texts, from ``votes`` and their ``count``.
 
     There are at most three to the power of ``n_rules`` rows, so each round is one small
@@ -126,29 +129,27 @@ def learn_accuracies(votes: DataFrame, n_rules: int, rounds: int = ROUNDS) -> Ac
     """
     learned = Accuracies(FIRST_SHARE, [FIRST_BAD] * n_rules, [FIRST_GOOD] * n_rules)
     for _ in range(rounds):
-        weighed = votes.select(
-            F.posexplode("votes").alias("rule", "vote"),
-            (F.col("count") * learned.posterior(F.col("votes"))).alias("good"),
-            "count",
-        )
-        rows = weighed.groupBy("rule", "vote").agg(F.sum("good").alias("good"), F.sum("count").alias("all")).collect()
+        good = learned.posterior(F.col("votes"))
+        rows = (
+            votes.select(F.posexplode("votes").alias("rule", "vote"), "count", (F.col("count") * good).alias("good"))
+            .groupBy("rule", "vote")
+            .agg(F.sum("good").alias("good"), F.sum(F.col("count") - F.col("good")).alias("bad"))
+        ).collect()
         if not rows:
             break
-        good = {(r.rule, r.vote): r.good for r in rows}
-        bad = {(r.rule, r.vote): r["all"] - r.good for r in rows}
-        total_good, total_bad = (sum(x.get((0, v), 0.0) for v in VOTES) for x in (good, bad))
+        found = {(r.rule, r.vote): r for r in rows}
+        in_class = {c: sum(r[c] for r in rows if r.rule == 0) for c in ("good", "bad")}
+        texts = sum(in_class.values())
+
+        def votes_bad(c: str, first: float, share: float) -> list[float]:
+            guess = guess_weight * texts * share
+            cast = [[found[i, v][c] if (i, v) in found else 0.0 for v in (-1, 1)] for i in range(n_rules)]
+            return [(bad + guess * first) / (bad + good + guess) for bad, good in cast]
+
         learned = Accuracies(
-            (total_good + FIRST_SHARE * PRIOR_VOTES) / (total_good + total_bad + PRIOR_VOTES),
-            *(
-                [
-                    tuple(
-                        (x.get((i, v), 0.0) + PRIOR_VOTES * guess) / (total + PRIOR_VOTES)
-                        for v, guess in zip(VOTES, first, strict=True)
-                    )
-                    for i in range(n_rules)
-                ]
-                for x, total, first in ((bad, total_bad, FIRST_BAD), (good, total_good, FIRST_GOOD))
-            ),
+            (in_class["good"] + guess_weight * texts * FIRST_SHARE) / (texts * (1 + guess_weight)),
+            votes_bad("bad", FIRST_BAD, 1 - FIRST_SHARE),
+            votes_bad("good", FIRST_GOOD, FIRST_SHARE),
         )
     return learned
 

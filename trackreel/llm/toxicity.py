@@ -1,6 +1,6 @@
 """Toxicity of texts by class-conditional Kneser-Ney character models.
 
-Two models, of toxic and of ordinary text, predict each character of a word from the six
+Two models, of toxic and of ordinary text, predict each character of a word from the five
 before it. Both back off to the same continuation counts, so an expression that is rare in
 either class is judged by what the classes share. A text's evidence is the difference of the
 two log-likelihoods per word, less what chance makes of ordinary words; a logistic curve turns
@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,13 +21,13 @@ from pyspark.sql import functions as F
 from trackreel.llm.texts import bounded_sample, fold, with_text_results
 
 #: Length of the character sequences, and what Kneser-Ney takes off each count.
-ORDER, DISCOUNT = 7, 0.75
+ORDER, DISCOUNT = 6, 0.75
 
 #: Log-likelihood ratio up to which a word says nothing: ordinary words differ as much by chance.
 CHANCE = 3.0
 
-#: Labelled rows that the models learn from; twice as many at most.
-SAMPLE_ROWS = 5_000
+#: Labelled rows of each class that the models learn from; twice as many at most.
+SAMPLE_ROWS = 1_500
 
 #: Words whose evidence a task remembers before it starts anew.
 REMEMBERED = 1_000_000
@@ -150,13 +151,16 @@ def add_evidence(docs: DataFrame, models: ClassModels, text: str = "text") -> Da
 def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ClassModels:
     """Models from labelled documents whose id is not held out.
 
-    About ``sample_rows`` labelled rows, chosen by hash, are enough; the bound makes the
-    labels small enough to send to every task. A quarter of them fits the curve, the others
-    the models. Rows without a label or id are left out.
+    About ``sample_rows`` rows of each class, chosen by hash, are enough; the bound makes the
+    labels small enough to send to every task, and the models small enough for the driver. A
+    quarter of them fits the curve, the others the models. Rows without a label or id are
+    left out.
     """
     own = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     own = own.withColumn("part", fold("doc_id", 5)).where("toxic is not null and part != 0")
-    labelled = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(own, "doc_id", sample_rows)), "doc_id")
+    classes = [own.where(F.col("toxic") == side) for side in (1, 0)]
+    chosen = reduce(DataFrame.unionAll, (bounded_sample(c, "doc_id", sample_rows) for c in classes))
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     counted = (
         labelled.where("part != 1")
         .select("toxic", F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
@@ -179,6 +183,9 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     fitted = add_evidence(labelled.where("part = 1"), models).select("evidence", "toxic").toPandas()
     if fitted.toxic.nunique() == 2:
         models.slope, models.offset = fit_curve(fitted.evidence.to_numpy(), fitted.toxic.to_numpy())
+        # The sample holds more toxic texts than the labels do; the odds go back to the labels'.
+        share, drawn = own.agg(F.avg("toxic")).first()[0], fitted.toxic.mean()
+        models.offset += math.log(share / (1 - share)) - math.log(drawn / (1 - drawn))
     return models
 
 
