@@ -17,13 +17,13 @@ def plain_raking(tokens, targets, keep, rounds=200):
 def test_raking_against_numpy(spark):
     tokens = np.random.default_rng(4).integers(50, 200, (3, 2, 2)).astype(float)
     targets = [np.array([0.3, 0.3, 0.4]), np.array([0.45, 0.55]), np.array([0.5, 0.5])]
-    rows = [(str(i), str(j), str(k), int(tokens[i, j, k])) for i, j, k in np.ndindex(tokens.shape)]
-    cells = spark.createDataFrame(rows, "source string, lang string, topic string, tokens long")
-    given = {
-        m: spark.createDataFrame([(str(i), float(x)) for i, x in enumerate(t)], f"{m} string, target double")
-        for m, t in zip(mixing.MARGINS, targets, strict=True)
-    }
-    got = {(r.source, r.lang, r.topic): r.probability for r in mixing.rake(cells, given, 0.5, close=1e-6).collect()}
+    rows = [
+        (str(i), str(j), str(k), int(tokens[i, j, k]), float(targets[0][i]), float(targets[1][j]), float(targets[2][k]))
+        for i, j, k in np.ndindex(tokens.shape)
+    ]
+    schema = "source string, lang string, topic string, tokens long, target_source double, target_lang double, target_topic double"
+    raked = mixing.rake(spark.createDataFrame(rows, schema), keep=0.5, close=1e-5).collect()
+    got = {(r.source, r.lang, r.topic): r.probability for r in raked}
     want = plain_raking(tokens, targets, 0.5)
     assert all(abs(got[str(i), str(j), str(k)] - want[i, j, k]) < 1e-3 for i, j, k in np.ndindex(want.shape))
 

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackreel.llm import bpe, html, mixing, quality, secrets, toxicity
+from trackreel.llm import bpe, html, mixing, near_duplicates, neighbours, quality, secrets, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,3 +46,13 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampling probability of every document under the target mixture."""
     return mixing.mixing_report(_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth one."""
+    return neighbours.nearest(_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def document_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the class of its near copies and its number of links."""
+    return near_duplicates.find_links(_table(spark, data_dir, "documents"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Topics by the first pattern that a text holds; all other texts are prose.
@@ -27,7 +27,7 @@ MARGINS = ("source", "lang", "topic")
 TEMPER = 0.7
 
 #: Share of all tokens that a sample should hold, rounds of raking, and the deviation that ends them.
-KEEP, ROUNDS, CLOSE = 0.7, 25, 0.001
+KEEP, ROUNDS, CLOSE = 0.7, 10, 0.005
 
 
 def with_topic(docs: DataFrame, text: str = "text", topics: dict[str, str] = TOPICS) -> DataFrame:
@@ -43,59 +43,49 @@ def with_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
-def tempered_targets(cells: DataFrame, margin: str, temper: float = TEMPER) -> DataFrame:
-    """Target share of each value of ``margin``: its natural share of tokens to the power ``temper``."""
-    shares = cells.groupBy(margin).agg(F.pow(F.sum("tokens").cast("double"), F.lit(temper)).alias("share"))
-    total = shares.agg(F.sum("share").alias("all"))
-    return shares.join(F.broadcast(total)).select(margin, (F.col("share") / F.col("all")).alias("target"))
+def add_tempered_targets(cells: DataFrame, margin: str, temper: float = TEMPER) -> DataFrame:
+    """``cells`` with the target share of their value of ``margin``: its natural share to the power ``temper``."""
+    by_value = cells.groupBy(margin).agg(F.pow(F.sum("tokens").cast("double"), F.lit(temper)).alias("share"))
+    total = by_value.agg(F.sum("share")).first()[0] or 1.0
+    own = F.sum("tokens").over(Window.partitionBy(margin)).cast("double")
+    return cells.withColumn(f"target_{margin}", F.pow(own, F.lit(temper)) / total)
 
 
 def rake(
-    cells: DataFrame, targets: dict[str, DataFrame], keep: float = KEEP, rounds: int = ROUNDS, close: float = CLOSE
+    cells: DataFrame, margins: tuple[str, ...] = MARGINS, keep: float = KEEP, rounds: int = ROUNDS, close: float = CLOSE
 ) -> DataFrame:
     """``cells`` with ``probability``, calibrated so that expected tokens meet every target share.
 
-    ``cells`` has the margins and ``tokens``; each target has a margin's values and their
-    ``target`` share. A weight can't pass one, so a value whose target is larger than all its
-    tokens keeps all of them, and the sample is that much smaller. Cells without tokens keep
-    the weight of the others of their kind; a value without a target is not sampled.
+    ``cells`` has ``tokens`` and for each margin its value and the value's ``target_`` share. A
+    weight can't pass one, so a value whose target is larger than all its tokens keeps all of
+    them, and the sample is that much smaller. Null is a value of its own. Cells are sums over
+    all documents, so one value holds few rows however many documents it has.
     """
     budget = keep * (cells.agg(F.sum("tokens")).first()[0] or 0)
     raked = cells.withColumn("probability", F.lit(float(keep)))
-    for margin, target in targets.items():
-        raked = raked.join(target.withColumnRenamed("target", f"_{margin}"), raked[margin].eqNullSafe(target[margin]), "left").drop(
-            target[margin]
-        )
     for _ in range(rounds):
-        change = F.lit(0.0)
-        for margin in targets:
-            expected = raked.groupBy(margin).agg(F.sum(F.col("tokens") * F.col("probability")).alias("_expected"))
-            joined = raked.join(expected, raked[margin].eqNullSafe(expected[margin]), "left").drop(expected[margin])
-            factor = F.when(F.col("_expected") > 0, F.col(f"_{margin}") * budget / F.col("_expected")).otherwise(1.0)
-            raked = joined.withColumn(
-                "_next", F.least(F.lit(1.0), F.col("probability") * F.coalesce(factor, F.lit(0.0)))
-            )
-            change = F.greatest(change, F.max(F.abs(F.col("_next") - F.col("probability"))))
-            raked = raked.drop("probability", "_expected").withColumnRenamed("_next", "probability")
-        before, raked = raked, raked.checkpoint()
-        del before, change
-        moved = deviation(raked, targets, budget)
+        for margin in margins:
+            expected = F.sum(F.col("tokens") * F.col("probability")).over(Window.partitionBy(margin))
+            factor = F.when(expected > 0, F.col(f"target_{margin}") * budget / expected).otherwise(1.0)
+            raked = raked.withColumn("probability", F.least(F.lit(1.0), F.col("probability") * factor))
+        raked = raked.checkpoint()
+        moved = deviation(raked, margins[0], budget)
         if moved is None or moved < close:
             break
-    return raked.drop(*(f"_{m}" for m in targets))
+    return raked
 
 
-def deviation(raked: DataFrame, targets: dict[str, DataFrame], budget: float) -> float | None:
-    """Largest gap between an expected and a target share, where weights can still grow to close it."""
-    gaps = []
-    for margin in targets:
-        by_value = raked.groupBy(margin, f"_{margin}").agg(
-            F.sum(F.col("tokens") * F.col("probability")).alias("expected"), F.min("probability").alias("least")
-        )
-        short = F.col(f"_{margin}") * budget - F.col("expected")
-        gap = F.when((short > 0) & (F.col("least") >= 1), 0.0).otherwise(F.abs(short))
-        gaps.append(by_value.select((gap / max(budget, 1.0)).alias("gap")))
-    return reduce(DataFrame.unionAll, gaps).agg(F.max("gap")).first()[0]
+def deviation(raked: DataFrame, margin: str, budget: float) -> float | None:
+    """Largest gap between an expected and a target share of ``margin``, which was raked first, so is furthest off.
+
+    A value whose cells all have weight one can't grow and doesn't count.
+    """
+    by_value = raked.groupBy(margin).agg(
+        (F.first(f"target_{margin}") * budget - F.sum(F.col("tokens") * F.col("probability"))).alias("short"),
+        F.min("probability").alias("least"),
+    )
+    gap = F.when(F.expr("short > 0 and least >= 1"), 0.0).otherwise(F.abs("short") / max(budget, 1.0))
+    return by_value.agg(F.max(gap)).first()[0]
 
 
 def drawn(probability: Column, *key: str, seed: int = 17) -> Column:
@@ -112,7 +102,7 @@ def mix(docs: DataFrame, text: str = "text", keep: float = KEEP, temper: float =
     """
     marked = with_tokens(with_topic(docs.drop("probability", "sampled"), text), text)
     cells = marked.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")).checkpoint()
-    raked = rake(cells, {m: tempered_targets(cells, m, temper) for m in MARGINS}, keep)
+    raked = rake(reduce(lambda c, m: add_tempered_targets(c, m, temper), MARGINS, cells), keep=keep)
     weights = raked.select(*(F.col(m).alias(f"_{m}") for m in MARGINS), "probability")
     same = reduce(Column.__and__, (marked[m].eqNullSafe(weights[f"_{m}"]) for m in MARGINS))
     joined = marked.join(weights, same, "left").drop(*(f"_{m}" for m in MARGINS))
