@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackreel.llm import bpe, html, mixing, near_duplicates, neighbours, quality, secrets, toxicity
+from trackreel.llm import bpe, html, mixing, near_duplicates, neighbours, quality, repeats, secrets, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,3 +56,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the class of its near copies and its number of links."""
     return near_duplicates.find_links(_table(spark, data_dir, "documents"))
+
+
+def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without its long repeated passages."""
+    return repeats.repeat_report(_table(spark, data_dir, "documents"))

@@ -49,7 +49,7 @@ def with_text_results(
             texts = batch.column(width)
             for a, b in slices(pc.fill_null(pc.binary_length(texts), 0).to_pylist()):
                 made = function([x or "" for x in texts[a:b].to_pylist()])
-                made = [pa.array(values, t) for values, t in zip(made, types, strict=True)]
+                made = [v if isinstance(v, pa.Array) else pa.array(v, t) for v, t in zip(made, types, strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [*batch.slice(a, b - a).columns[:width], *made], [f.name for f in schema]
                 )
