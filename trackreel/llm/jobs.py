@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackreel.llm import bpe, html, mixing, near_duplicates, neighbours, quality, repeats, secrets, toxicity
+from trackreel.llm import bpe, html, language_model, mixing, near_duplicates, neighbours, quality, repeats, secrets, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +61,8 @@ def document_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without its long repeated passages."""
     return repeats.repeat_report(_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a model of the documents that aren't held out."""
+    return language_model.score_texts(_table(spark, data_dir, "documents"))

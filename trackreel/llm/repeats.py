@@ -9,20 +9,18 @@ anchors have different contexts, at the edges of repeats, are single positions c
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackreel.llm.texts import with_text_results
+from trackreel.llm.texts import stored, with_text_results
 
 #: Bytes of a passage that must repeat to be removed.
 LENGTH = 400
 
 #: Bytes that decide on a trigger, mean distance of triggers, and bytes after a trigger that make its anchor.
-TRIGGER, DISTANCE, ANCHOR = 8, 48, 128
+TRIGGER, DISTANCE, ANCHOR = 8, 64, 100
 
 #: A start further than this before the next trigger is compared by itself.
 REACH = LENGTH - ANCHOR
@@ -127,14 +125,15 @@ def with_passages(texts: DataFrame) -> DataFrame:
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """(text_id, spans): packed first and last starts of passages that begin anywhere else too."""
-    phrases = with_phrases(texts).select("text_id", F.inline("phrases"))
+    phrases = stored(with_phrases(texts).select("text_id", F.inline("phrases")))
     contexts = phrases.groupBy("anchor", "context").agg(F.count("*").alias("n"))
     anchors = contexts.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("n").alias("times")).where("times > 1")
     # Contexts of anchors that occur once are gone; few are left to go back to their texts.
     known = contexts.join(anchors, "anchor").select("anchor", "context", (F.col("n") > 1).alias("whole"), "kinds")
-    found = phrases.join(known, ["anchor", "context"]).select("text_id", "span", "whole", "kinds").distinct().checkpoint()
+    found = phrases.join(known, ["anchor", "context"]).select("text_id", "span", "whole", "kinds").distinct()
+    found = stored(found)
     unclear = found.where("kinds > 1").groupBy("text_id").agg(F.collect_list("span").alias("unclear"))
-    passages = with_passages(texts.join(unclear, "text_id", "left")).checkpoint()
+    passages = stored(with_passages(texts.join(unclear, "text_id", "left")))
     twice = passages.groupBy("passage").count().where("count > 1").select("passage")
     single = passages.join(twice, "passage").select(
         "text_id", (F.shiftleft("start", 32) + F.col("start")).alias("span")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -69,3 +70,18 @@ def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
 def fold(key: str, parts: int) -> Column:
     """The part, from 0, that a row's key falls in: crc32 of its text modulo ``parts``. Null falls in part 0."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % parts, F.lit(0))
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows``, written as Parquet to a new folder under ``spark.checkpoint.dir`` and read back.
+
+    Like ``checkpoint()`` this cuts the lineage and survives lost executors, but wide or
+    repetitive rows take a fraction of the room. A session without that folder checkpoints.
+    """
+    spark = rows.sparkSession
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    if not shared:
+        return rows.checkpoint()
+    path = f"{shared.rstrip('/')}/rows-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
