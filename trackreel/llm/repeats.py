@@ -19,11 +19,13 @@ from trackreel.llm.texts import stored, with_text_results
 #: Bytes of a passage that must repeat to be removed.
 LENGTH = 400
 
-#: Bytes that decide on a trigger, mean distance of triggers, and bytes after a trigger that make its anchor.
-TRIGGER, DISTANCE, ANCHOR = 8, 64, 100
+#: Bytes that decide on a trigger, and the mean distance of triggers.
+TRIGGER, DISTANCE = 8, 64
 
-#: A start further than this before the next trigger is compared by itself.
-REACH = LENGTH - ANCHOR
+#: Distances from a start to its trigger that share an anchor: the bytes after the trigger that
+#: every passage of that band holds. The nearer the start, the longer the anchor and the fewer
+#: anchors repeat by chance. A start beyond the last band is compared by itself.
+BANDS = ((0, 64), (65, 150), (151, 300))
 
 
 class Rolling:
@@ -48,22 +50,27 @@ class Rolling:
 
 
 def parse(data: np.ndarray, rolling: Rolling) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First and last start of each phrase, its trigger, and the starts that lie in no phrase.
+    """First and last start of each phrase, the hash of its anchor, and the starts that lie in no phrase.
 
     A start is a position at which a passage of LENGTH bytes begins. It belongs to the first
-    trigger at or after it, if that is near enough for the whole anchor to lie in the passage.
+    trigger at or after it, and there to the band of its distance.
     """
     last = len(data) - LENGTH
-    at = np.arange(max(0, len(data) - ANCHOR + 1))
+    at = np.arange(len(data) - TRIGGER + 1)
     triggers = np.flatnonzero((rolling.of(at, at + TRIGGER).view(np.uint64) >> np.uint64(20)) % np.uint64(DISTANCE) == 0)
-    first = np.maximum(np.append(-1, triggers[:-1]) + 1, triggers - REACH) if len(triggers) else triggers
-    end = np.minimum(triggers, last)
-    own = first <= end
-    first, end, triggers = first[own], end[own], triggers[own]
+    begin = np.append(-1, triggers)[:-1] + 1
+    firsts, ends, anchors = [], [], []
+    for near, far in BANDS:
+        first, end = np.maximum(begin, triggers - far), np.minimum(triggers - near, last)
+        own = first <= end
+        firsts.append(first[own])
+        ends.append(end[own])
+        anchors.append(rolling.of(triggers[own], triggers[own] + LENGTH - far))
+    first, end, anchor = map(np.concatenate, (firsts, ends, anchors))
     marks = np.zeros(last + 2, np.int64)
     np.add.at(marks, first, 1)
     np.add.at(marks, end + 1, -1)
-    return first, end, triggers, np.flatnonzero(np.cumsum(marks[:-1]) == 0)
+    return first, end, anchor, np.flatnonzero(np.cumsum(marks[:-1]) == 0)
 
 
 def lists(counts: list[int], **columns: list[np.ndarray]) -> pa.Array:
@@ -85,10 +92,10 @@ def with_phrases(texts: DataFrame) -> DataFrame:
                 counts.append(0)
                 continue
             rolling = Rolling(data)
-            first, last, trigger, _ = parse(data, rolling)
+            first, last, anchor, _ = parse(data, rolling)
             counts.append(len(first))
             spans.append((first << 32) | last)
-            anchors.append(rolling.of(trigger, trigger + ANCHOR))
+            anchors.append(anchor)
             contexts.append(rolling.of(first, last + LENGTH))
         return [lists(counts, span=spans, anchor=anchors, context=contexts)]
 
