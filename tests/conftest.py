@@ -35,3 +35,13 @@ def odd_dir():
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture
+def documents(spark):
+    """Makes a documents table from (doc_id, text) pairs, or from rows of another schema."""
+
+    def make(rows, schema="doc_id long, text string"):
+        return spark.createDataFrame(rows, schema)
+
+    return make

@@ -25,7 +25,7 @@ _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 _CASE_RUNS = rf"[{_CASED}]+|[^{_CASED}]+"
 
 # A plain decimal numeral: optional sign, digits and an optional fraction.
-PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 
 # Only ASCII letters, digits and spaces survive in a matching key.
 _NOT_KEY_CHAR = r"[^a-zA-Z0-9 ]"
@@ -92,10 +92,10 @@ def release_precision(c: Column | str) -> Column:
     year_ok = F.substring(c, 1, 4) != F.lit("0000")
     day = F.try_to_date(c, "yyyy-MM-dd")
     return (
-        F.when(c.rlike(r"^[0-9]{4}$") & year_ok, F.lit("year"))
-        .when(c.rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])$") & year_ok, F.lit("month"))
+        F.when(c.rlike(r"^[0-9]{4}\z") & year_ok, F.lit("year"))
+        .when(c.rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])\z") & year_ok, F.lit("month"))
         .when(
-            c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+            c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
             & year_ok
             & (F.date_format(day, "yyyy-MM-dd") == c),
             F.lit("day"),

@@ -55,19 +55,6 @@ class LinkOptions:
         return "-" + hashlib.sha256(repr(self).encode()).hexdigest()[:8]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a small input at least one partition per core.
-
-    Text cleaning is CPU-heavy; an input read as fewer splits than the
-    cluster has cores (one small file, one row group) would run it in a
-    few tasks.  Large inputs already have enough splits and are untouched.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 class Pipeline:
     """Lazily built, persisted stages of one set of raw deliveries."""
 
@@ -90,7 +77,7 @@ class Pipeline:
             self.raw = dict(raw)
         else:
             data_dir = data_dir.rstrip("/")
-            self.raw = {name: spread(df) for name, df in read_all_raw(spark, data_dir).items()}
+            self.raw = read_all_raw(spark, data_dir)
             if root is None:
                 paths = [raw_path(data_dir, n) for n in RAW_SCHEMAS]
                 root = f"{workspace_root(spark)}/{input_fingerprint(spark, paths)}"
@@ -101,8 +88,9 @@ class Pipeline:
 
     @classmethod
     def for_data(cls, spark: SparkSession, data_dir: str) -> "Pipeline":
-        """One shared pipeline per session and input folder."""
-        key = (id(spark), data_dir.rstrip("/"), workspace_root(spark))
+        """One shared pipeline per session and state of the input folder; changed files give a new one."""
+        fingerprint = input_fingerprint(spark, [raw_path(data_dir.rstrip("/"), n) for n in RAW_SCHEMAS])
+        key = (id(spark), fingerprint, workspace_root(spark))
         if key not in _PIPELINES:
             _PIPELINES[key] = cls(spark, data_dir)
         return _PIPELINES[key]

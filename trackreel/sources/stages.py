@@ -19,24 +19,14 @@ import threading
 import time
 import uuid
 from collections.abc import Callable
-from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-def _source_hash() -> str:
-    """Hash of this package's source, so outputs of other code are ignored."""
-    package = Path(__file__).resolve().parent.parent
-    digest = hashlib.sha256()
-    for path in sorted(package.rglob("*.py")):
-        digest.update(str(path.relative_to(package)).encode())
-        digest.update(path.read_bytes())
-    return digest.hexdigest()[:16]
 
-
-# Stage outputs are keyed by the code that wrote them as well as the input.
-STAGE_FORMAT_VERSION = _source_hash()
+# Stage outputs are keyed by this version as well as the input. Raise it when a stage's result changes.
+STAGE_FORMAT_VERSION = "2"
 
 _MANIFEST_SCHEMA = "stage string, path string, written_at double, run_id string"
 
