@@ -13,12 +13,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Topics by the first pattern that a text holds; all other texts are prose.
+from trackreel.llm.texts import stored
+
+#: Topics by the first pattern that a text holds; all other texts are prose. Patterns start at
+#: their rare characters and look back from there, which reads a text several times faster.
 TOPICS = {
     "legal": r"(?i)\b(licen[sc]ed? (under|by|to)|all rights reserved|copyright|terms of (use|service))",
     "tabular": r"\|[^|\n]*\|[^|\n]*\|",
-    "technical": r"(?i)(https?://|\b\w+\(\)|\b[a-z_]+\s?=\s?[\"'0-9]|\{[^}\n]*\})",
-    "contact": r"[\w.+-]+@[\w-]+\.\w|\+?\d[\d ().-]{8,}\d",
+    "technical": r"https?://|\(\)(?<=\w\(\))|=(?<=[A-Za-z_]\s?=)\s?[\"'0-9]|\{[^}\n]*\}",
+    "contact": r"@(?<=[\w.+-]@)[\w-]+\.\w|\d[\d ().-]{8,}\d",
 }
 
 MARGINS = ("source", "lang", "topic")
@@ -38,9 +41,8 @@ def with_topic(docs: DataFrame, text: str = "text", topics: dict[str, str] = TOP
 
 def with_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``n_tokens``, the words of the whole text; null and empty texts have none."""
-    return docs.withColumn(
-        "n_tokens", F.coalesce(F.regexp_count(text, F.lit(r"[^ \t\n\x0B\f\r]+")), F.lit(0)).cast("long")
-    )
+    words = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[ \t\n\x0B\f\r]+"), "")
+    return docs.withColumn("n_tokens", F.size(words).cast("long"))
 
 
 def add_tempered_targets(cells: DataFrame, margin: str, temper: float = TEMPER) -> DataFrame:
@@ -88,27 +90,36 @@ def deviation(raked: DataFrame, margin: str, budget: float) -> float | None:
     return by_value.agg(F.max(gap)).first()[0]
 
 
-def drawn(probability: Column, *key: str, seed: int = 17) -> Column:
-    """Whether a row is drawn: the same rows for the same seed, however the table is dealt out."""
-    uniform = (F.xxhash64(*key, F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))) / float(1 << 53)
-    return uniform < probability
+def marked(docs: DataFrame, text: str = "text", seed: int = 17) -> DataFrame:
+    """``docs`` with ``topic``, ``n_tokens`` and ``lot``, a number from 0 to 1 by which a document is drawn.
 
+    The lot is a hash of the text, so exact copies are drawn together or not at all, and the
+    same seed draws the same documents however the table is dealt out.
+    """
+    lot = F.xxhash64(text, F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1)) / float(1 << 53)
+    return with_tokens(with_topic(docs, text), text).withColumn("lot", lot)
 
-def mix(docs: DataFrame, text: str = "text", keep: float = KEEP, temper: float = TEMPER, seed: int = 17) -> DataFrame:
-    """``docs`` with ``topic``, ``n_tokens``, ``probability`` and ``sampled``.
 
-    Null sources, languages and topics count as values of their own. Exact copies are drawn
-    together or not at all. Documents without tokens are drawn like the others of their cell.
-    """
-    marked = with_tokens(with_topic(docs.drop("probability", "sampled"), text), text)
-    cells = marked.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")).checkpoint()
+def sampled(docs: DataFrame, keep: float = KEEP, temper: float = TEMPER) -> DataFrame:
+    """Marked ``docs`` with the calibrated ``probability`` of each and whether it is ``sampled``."""
+    cells = docs.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")).checkpoint()
     raked = rake(reduce(lambda c, m: add_tempered_targets(c, m, temper), MARGINS, cells), keep=keep)
     weights = raked.select(*(F.col(m).alias(f"_{m}") for m in MARGINS), "probability")
-    same = reduce(Column.__and__, (marked[m].eqNullSafe(weights[f"_{m}"]) for m in MARGINS))
-    joined = marked.join(weights, same, "left").drop(*(f"_{m}" for m in MARGINS))
-    return joined.withColumn("sampled", drawn(F.col("probability"), text, seed=seed))
+    same = reduce(Column.__and__, (docs[m].eqNullSafe(weights[f"_{m}"]) for m in MARGINS))
+    joined = docs.drop("probability", "sampled").join(weights, same, "left").drop(*(f"_{m}" for m in MARGINS))
+    return joined.withColumn("sampled", F.col("lot") < F.col("probability")).drop("lot")
+
+
+def mix(docs: DataFrame, text: str = "text", keep: float = KEEP, temper: float = TEMPER, seed: int = 17) -> DataFrame:
+    """``docs`` with ``topic``, ``n_tokens``, ``probability`` and ``sampled``; old columns of these names are replaced.
+
+    Null sources, languages and topics count as values of their own. Documents without tokens
+    are drawn like the others of their cell. The marked documents are written once, as their
+    topics take longer to find than to read.
+    """
+    return sampled(stored(marked(docs.drop("probability", "sampled"), text, seed)), keep, temper)
 
 
 def mixing_report(docs: DataFrame) -> DataFrame:
     """Per document: its cell, tokens, calibrated probability, and whether the mixture holds it."""
-    return mix(docs.select("doc_id", "text", "source", "lang")).drop("text")
+    return sampled(stored(marked(docs.select("doc_id", "text", "source", "lang")).drop("text")))
