@@ -4,7 +4,8 @@ Rolling-hash triggers cut every text into phrases at places that depend only on
 so equal passages are cut alike wherever they stand. A phrase with its right context decides
 for all positions in it at once: in the dictionary of such contexts one that occurs twice is
 repeated as a whole, and one whose anchor occurs once is not repeated at all. Only where equal
-anchors have different contexts, at the edges of repeats, are single positions compared.
+anchors have different contexts, at the edges of repeats, are single positions compared, and
+of each context there only one occurrence.
 """
 
 from __future__ import annotations
@@ -19,13 +20,8 @@ from trackreel.llm.texts import stored, with_text_results
 #: Bytes of a passage that must repeat to be removed.
 LENGTH = 400
 
-#: Bytes that decide on a trigger, and the mean distance of triggers.
-TRIGGER, DISTANCE = 8, 64
-
-#: Distances from a start to its trigger that share an anchor: the bytes after the trigger that
-#: every passage of that band holds. The nearer the start, the longer the anchor and the fewer
-#: anchors repeat by chance. A start beyond the last band is compared by itself.
-BANDS = ((0, 64), (65, 150), (151, 300))
+#: Bytes that decide on a trigger, and the places from which the one of the least hash is chosen.
+TRIGGER, WINDOW = 8, 200
 
 
 class Rolling:
@@ -49,28 +45,26 @@ class Rolling:
         return (x ^ (x >> np.uint64(32))).view(np.int64)
 
 
-def parse(data: np.ndarray, rolling: Rolling) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First and last start of each phrase, the hash of its anchor, and the starts that lie in no phrase.
+def parse(size: int, rolling: Rolling) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last start of each phrase in a text of ``size`` bytes, and the hash of its anchor.
 
-    A start is a position at which a passage of LENGTH bytes begins. It belongs to the first
-    trigger at or after it, and there to the band of its distance.
+    A start is a position at which a passage of LENGTH bytes begins. Its trigger is the place of
+    the least hash among the WINDOW ones from it on, the first of equals, so equal passages have
+    theirs at the same distance. Starts of one trigger form a phrase. The anchor is what all
+    passages of a phrase hold after the trigger.
     """
-    last = len(data) - LENGTH
-    at = np.arange(len(data) - TRIGGER + 1)
-    triggers = np.flatnonzero((rolling.of(at, at + TRIGGER).view(np.uint64) >> np.uint64(20)) % np.uint64(DISTANCE) == 0)
-    begin = np.append(-1, triggers)[:-1] + 1
-    firsts, ends, anchors = [], [], []
-    for near, far in BANDS:
-        first, end = np.maximum(begin, triggers - far), np.minimum(triggers - near, last)
-        own = first <= end
-        firsts.append(first[own])
-        ends.append(end[own])
-        anchors.append(rolling.of(triggers[own], triggers[own] + LENGTH - far))
-    first, end, anchor = map(np.concatenate, (firsts, ends, anchors))
-    marks = np.zeros(last + 2, np.int64)
-    np.add.at(marks, first, 1)
-    np.add.at(marks, end + 1, -1)
-    return first, end, anchor, np.flatnonzero(np.cumsum(marks[:-1]) == 0)
+    last = size - LENGTH
+    at = np.arange(last + WINDOW)
+    least = rolling.of(at, at + TRIGGER).view(np.uint64) >> np.uint64(32) << np.uint64(32) | at.astype(np.uint64)
+    reach = 1
+    while reach < WINDOW:
+        step = min(reach, WINDOW - reach)
+        least = np.minimum(least[:-step], least[step:])
+        reach += step
+    triggers = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    first = np.flatnonzero(np.diff(triggers, prepend=-1))
+    anchors = rolling.of(triggers[first], triggers[first] + LENGTH - WINDOW + 1)
+    return first, np.append(first[1:] - 1, last), anchors
 
 
 def lists(counts: list[int], **columns: list[np.ndarray]) -> pa.Array:
@@ -92,7 +86,7 @@ def with_phrases(texts: DataFrame) -> DataFrame:
                 counts.append(0)
                 continue
             rolling = Rolling(data)
-            first, last, anchor, _ = parse(data, rolling)
+            first, last, anchor = parse(len(data), rolling)
             counts.append(len(first))
             spans.append((first << 32) | last)
             anchors.append(anchor)
@@ -112,20 +106,15 @@ def unpack(spans: list[int]) -> np.ndarray:
 
 
 def with_passages(texts: DataFrame) -> DataFrame:
-    """(text_id, start, passage) of the starts in ``unclear`` spans and of those in no phrase."""
+    """(text_id, start, passage) of all starts in the ``unclear`` spans."""
 
     def run(batches):
         for batch in batches:
-            ids, all_texts, unclear = batch.columns
-            for i in range(len(batch)):
-                data = np.frombuffer((all_texts[i].as_py() or "").encode(), np.uint8)
-                if len(data) < LENGTH:
-                    continue
-                rolling = Rolling(data)
-                starts = np.concatenate([unpack(unclear[i].as_py() or []), parse(data, rolling)[3]]).astype(np.int64)
-                if len(starts):
-                    columns = [np.full(len(starts), ids[i].as_py()), starts, rolling.of(starts, starts + LENGTH)]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["text_id", "start", "passage"])
+            for text_id, text, unclear in zip(*batch.columns, strict=True):
+                rolling = Rolling(np.frombuffer(text.as_py().encode(), np.uint8))
+                starts = unpack(unclear.as_py())
+                columns = [np.full(len(starts), text_id.as_py()), starts, rolling.of(starts, starts + LENGTH)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["text_id", "start", "passage"])
 
     return texts.select("text_id", "text", "unclear").mapInArrow(run, "text_id long, start long, passage long")
 
@@ -133,21 +122,25 @@ def with_passages(texts: DataFrame) -> DataFrame:
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """(text_id, spans): packed first and last starts of passages that begin anywhere else too."""
     phrases = stored(with_phrases(texts).select("text_id", F.inline("phrases")))
-    contexts = phrases.groupBy("anchor", "context").agg(F.count("*").alias("n"))
-    anchors = contexts.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("n").alias("times")).where("times > 1")
-    # Contexts of anchors that occur once are gone; few are left to go back to their texts.
-    known = contexts.join(anchors, "anchor").select("anchor", "context", (F.col("n") > 1).alias("whole"), "kinds")
-    found = phrases.join(known, ["anchor", "context"]).select("text_id", "span", "whole", "kinds").distinct()
-    found = stored(found)
-    unclear = found.where("kinds > 1").groupBy("text_id").agg(F.collect_list("span").alias("unclear"))
-    passages = stored(with_passages(texts.join(unclear, "text_id", "left")))
+    anchors = phrases.groupBy("anchor").agg(
+        F.count("*").alias("times"), (F.min("context") < F.max("context")).alias("differ")
+    )
+    shared = stored(phrases.join(anchors.where("times > 1").drop("times"), "anchor"))
+    # Both values of ``first`` come from the same row.
+    contexts = stored(
+        shared.where("differ")
+        .groupBy("anchor", "context")
+        .agg(F.count("*").alias("times"), F.first("text_id").alias("text_id"), F.first("span").alias("span"))
+    )
+    whole = shared.where("differ").join(contexts.where("times > 1"), ["anchor", "context"], "left_semi")
+    unclear = contexts.groupBy("text_id").agg(F.collect_list("span").alias("unclear"))
+    passages = stored(with_passages(texts.dropDuplicates(["text_id"]).join(unclear, "text_id")))
     twice = passages.groupBy("passage").count().where("count > 1").select("passage")
     single = passages.join(twice, "passage").select(
         "text_id", (F.shiftleft("start", 32) + F.col("start")).alias("span")
     )
-    return found.where("whole").select("text_id", "span").union(single).distinct().groupBy("text_id").agg(
-        F.collect_list("span").alias("spans")
-    )
+    known = shared.where("not differ").union(whole.select(*shared.columns)).select("text_id", "span")
+    return known.union(single).groupBy("text_id").agg(F.collect_set("span").alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
