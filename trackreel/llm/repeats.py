@@ -21,7 +21,7 @@ from trackreel.llm.texts import stored, with_text_results
 LENGTH = 400
 
 #: Bytes that decide on a trigger, and the places from which the one of the least hash is chosen.
-TRIGGER, WINDOW = 8, 200
+TRIGGER, WINDOW = 8, 120
 
 
 class Rolling:
@@ -125,7 +125,9 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     anchors = phrases.groupBy("anchor").agg(
         F.count("*").alias("times"), (F.min("context") < F.max("context")).alias("differ")
     )
-    shared = stored(phrases.join(anchors.where("times > 1").drop("times"), "anchor"))
+    # Written first, so that the join can split an anchor that holds a large part of all phrases.
+    anchors = stored(anchors.where("times > 1").drop("times"))
+    shared = stored(phrases.join(anchors, "anchor"))
     # Both values of ``first`` come from the same row.
     contexts = stored(
         shared.where("differ")
