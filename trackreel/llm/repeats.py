@@ -23,6 +23,9 @@ LENGTH = 400
 #: Bytes that decide on a trigger, and the places from which the one of the least hash is chosen.
 TRIGGER, WINDOW = 8, 120
 
+#: Starts of a long text that are parsed at once, to bound the memory for it.
+BLOCK = 500_000
+
 
 class Rolling:
     """Hashes of any substring of a text, from running sums of its bytes' values times powers of a base."""
@@ -34,7 +37,7 @@ class Rolling:
 
     def __init__(self, data: np.ndarray):
         if len(self.powers) <= len(data):
-            size = 2 * len(data) + 1
+            size = len(data)
             Rolling.powers = np.cumprod(np.append(np.uint64(1), np.full(size, self.base)))
             Rolling.inverses = np.cumprod(np.append(np.uint64(1), np.full(size, self.inverse)))
         self.sums = np.append(np.uint64(0), np.cumsum(self.values[data] * self.powers[: len(data)], dtype=np.uint64))
@@ -53,17 +56,22 @@ def parse(size: int, rolling: Rolling) -> tuple[np.ndarray, np.ndarray, np.ndarr
     theirs at the same distance. Starts of one trigger form a phrase. The anchor is what all
     passages of a phrase hold after the trigger.
     """
-    last = size - LENGTH
-    at = np.arange(last + WINDOW)
-    least = rolling.of(at, at + TRIGGER).view(np.uint64) >> np.uint64(32) << np.uint64(32) | at.astype(np.uint64)
-    reach = 1
-    while reach < WINDOW:
-        step = min(reach, WINDOW - reach)
-        least = np.minimum(least[:-step], least[step:])
-        reach += step
-    triggers = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    first = np.flatnonzero(np.diff(triggers, prepend=-1))
-    anchors = rolling.of(triggers[first], triggers[first] + LENGTH - WINDOW + 1)
+    last, before, firsts, places = size - LENGTH, -1, [], []
+    for start in range(0, last + 1, BLOCK):
+        at = np.arange(start, min(start + BLOCK, last + 1) + WINDOW - 1)
+        least = rolling.of(at, at + TRIGGER).view(np.uint64) >> np.uint64(32) << np.uint64(32) | at.astype(np.uint64)
+        reach = 1
+        while reach < WINDOW:
+            step = min(reach, WINDOW - reach)
+            least = np.minimum(least[:-step], least[step:])
+            reach += step
+        chosen = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        new = np.flatnonzero(np.diff(chosen, prepend=before))
+        before = chosen[-1]
+        firsts.append(start + new)
+        places.append(chosen[new])
+    first, triggers = np.concatenate(firsts), np.concatenate(places)
+    anchors = rolling.of(triggers, triggers + LENGTH - WINDOW + 1)
     return first, np.append(first[1:] - 1, last), anchors
 
 
