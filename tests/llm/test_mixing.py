@@ -38,6 +38,15 @@ def test_documents_are_drawn_by_their_probability(spark):
     assert mixing.mixing_report(docs.limit(0)).count() == 0
 
 
+def test_copies_are_drawn_independently(spark):
+    copies = [(i, "the same text", "a", "en") for i in range(1000)]
+    repeated = [(7, "one row again and again", "b", "en")] * 1000
+    empty = [(i, None, "c", "en") for i in range(2000, 3000)]
+    docs = spark.createDataFrame([*copies, *repeated, *empty], "doc_id long, text string, source string, lang string")
+    for _, rows in mixing.mix(docs).toPandas().groupby("source"):
+        assert 0 < rows.probability.iloc[0] < 1 and abs(rows.sampled.mean() - rows.probability.mean()) < 0.06
+
+
 def test_topics(documents):
     texts = {1: "Licensed under the Apache licence", 2: "a | b | c | d", 3: "x = 5", 4: "write to me@example.org", 5: "prose", 6: None}
     got = {r.doc_id: r.topic for r in mixing.with_topic(documents(list(texts.items()))).collect()}

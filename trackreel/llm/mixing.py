@@ -90,14 +90,21 @@ def deviation(raked: DataFrame, margin: str, budget: float) -> float | None:
     return by_value.agg(F.max(gap)).first()[0]
 
 
-def marked(docs: DataFrame, text: str = "text", seed: int = 17) -> DataFrame:
-    """``docs`` with ``topic``, ``n_tokens`` and ``lot``, a number from 0 to 1 by which a document is drawn.
+def marked(docs: DataFrame, text: str = "text", seed: int = 17, key: str = "doc_id") -> DataFrame:
+    """``docs`` with ``topic``, ``n_tokens`` and ``drawn``, a hash of key and text from which ``with_lots`` draws."""
+    return with_tokens(with_topic(docs, text), text).withColumn("drawn", F.xxhash64(key, text, F.lit(seed)))
 
-    The lot is a hash of the text, so exact copies are drawn together or not at all, and the
-    same seed draws the same documents however the table is dealt out.
+
+def with_lots(docs: DataFrame) -> DataFrame:
+    """Marked ``docs`` with ``lot`` for ``drawn``, a number from 0 to 1 by which a document is drawn.
+
+    Copies of a text under other keys have lots of their own, and rows that repeat key and text
+    are numbered, so each is drawn independently. The same seed draws the same documents
+    however the table is dealt out.
     """
-    lot = F.xxhash64(text, F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1)) / float(1 << 53)
-    return with_tokens(with_topic(docs, text), text).withColumn("lot", lot)
+    number = F.row_number().over(Window.partitionBy("drawn").orderBy("source", "lang"))
+    lot = F.xxhash64("drawn", number).bitwiseAND(F.lit((1 << 53) - 1)) / float(1 << 53)
+    return docs.withColumn("lot", lot).drop("drawn")
 
 
 def sampled(docs: DataFrame, keep: float = KEEP, temper: float = TEMPER) -> DataFrame:
@@ -117,9 +124,9 @@ def mix(docs: DataFrame, text: str = "text", keep: float = KEEP, temper: float =
     are drawn like the others of their cell. The marked documents are written once, as their
     topics take longer to find than to read.
     """
-    return sampled(stored(marked(docs.drop("probability", "sampled"), text, seed)), keep, temper)
+    return sampled(with_lots(stored(marked(docs.drop("probability", "sampled"), text, seed))), keep, temper)
 
 
 def mixing_report(docs: DataFrame) -> DataFrame:
     """Per document: its cell, tokens, calibrated probability, and whether the mixture holds it."""
-    return sampled(stored(marked(docs.select("doc_id", "text", "source", "lang")).drop("text")))
+    return sampled(with_lots(stored(marked(docs.select("doc_id", "text", "source", "lang")).drop("text"))))
