@@ -2,14 +2,17 @@
 
 Beside the patterns, every long mixed string that stands near a word such as *key* or
 *secret* is a candidate. Its novelty is the number of bytes it adds to the zstandard frame
-of its surroundings, primed with a dictionary of common identifiers and corpus words. Names
-and repeated strings compress away; random keys don't, and are reported.
+of its surroundings, primed with a dictionary of common identifiers and corpus words, as a
+share of what random strings of its length and alphabet add there. Names and repeated strings
+compress away; random keys don't, and are reported.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from random import Random
+from string import ascii_lowercase, ascii_uppercase
 
 import zstandard
 from pyspark.sql import DataFrame
@@ -43,8 +46,11 @@ SENSITIVE = re.compile(
 #: Characters before and after a candidate that count as its surroundings.
 BEFORE, AFTER = 120, 40
 
-#: Bytes of the compressed frame that each character of a candidate must add to be new.
-NOVELTY = 0.95
+#: The share of a random string's bytes that a candidate must add to be new, and the random strings it is compared with.
+NOVELTY, DRAWS = 0.85, 4
+
+#: Words of the corpus in the dictionary.
+CORPUS_WORDS = 4000
 
 #: Common words of configuration and code; the dictionary begins with them.
 IDENTIFIERS = (
@@ -68,17 +74,41 @@ def dictionary(words: list[str]) -> bytes:
     return " ".join([*sorted({*IDENTIFIERS.split(), *(w.title() for w in IDENTIFIERS.split())}), *words[::-1]]).encode()
 
 
+def common_words(docs: DataFrame, text: str = "text") -> list[str]:
+    """The words of letters that most often stand in all texts, most frequent first. Keys hold digits, so none is a word."""
+    words = docs.select(F.explode(F.split(F.lower(text), "[^a-z0-9]+")).alias("word")).where("word rlike '^[a-z]{4,20}$'")
+    counts = words.groupBy("word").agg(F.count("*").alias("n"))
+    return [r.word for r in counts.orderBy(F.desc("n"), "word").limit(CORPUS_WORDS).collect()]
+
+
+def random_like(string: str) -> Iterator[str]:
+    """Random strings with the length and alphabet of ``string``, the same ones each time; its punctuation stays."""
+    used = set(string)
+    alphabet = next(
+        (x for x in ("0123456789abcdef", "0123456789ABCDEF") if used <= {*x, *"+/_=-"}),
+        "0123456789" + ascii_lowercase * (not used.isdisjoint(ascii_lowercase)) + ascii_uppercase * (not used.isdisjoint(ascii_uppercase)),
+    )
+    draw = Random(string)
+    for _ in range(DRAWS):
+        yield "".join(new if old.isalnum() else old for old, new in zip(string, draw.choices(alphabet, k=len(string)), strict=True))
+
+
 class Novelty:
     """Marginal compressed size against the surroundings and a dictionary."""
 
     def __init__(self, priming: bytes):
         raw = zstandard.ZstdCompressionDict(priming, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        raw.precompute_compress(level=3)
         self._size = lambda x, c=zstandard.ZstdCompressor(level=3, dict_data=raw): len(c.compress(x))
 
-    def per_character(self, text: str, start: int, end: int) -> float:
+    def share(self, text: str, start: int, end: int) -> float:
+        """Bytes that a string adds to the frame of its surroundings, as a share of those that random ones like it add."""
         before, after = text[max(0, start - BEFORE) : start], text[end : end + AFTER]
         around = self._size((before + after).encode())
-        return (self._size((before + text[start:end] + after).encode()) - around) / (end - start)
+        own, *others = (
+            self._size((before + x + after).encode()) - around for x in (text[start:end], *random_like(text[start:end]))
+        )
+        return own * len(others) / max(1, sum(others))
 
 
 def pattern_spans(text: str) -> Iterator[tuple[int, int, int]]:
@@ -96,7 +126,7 @@ def novel_spans(text: str, novelty: Novelty, taken: list[tuple[int, int, int]])
         if any(a < end and start < b for a, _, b in taken):
             continue
         around = text[max(0, start - BEFORE) : start] + " " + text[end : end + AFTER]
-        if SENSITIVE.search(around) and novelty.per_character(text, start, end) >= NOVELTY:
+        if SENSITIVE.search(around) and novelty.share(text, start, end) >= NOVELTY:
             yield start, len(PATTERNS), end
 
 
@@ -106,14 +136,14 @@ def all_spans(text: str, novelty: Novelty) -> list[tuple[int, int, int]]:
     return sorted([*found, *novel_spans(text, novelty, found)])
 
 
-def find_secrets(docs: DataFrame, text: str = "text", words: list[str] = ()) -> DataFrame:
+def find_secrets(docs: DataFrame, text: str = "text", words: list[str] | None = None) -> DataFrame:
     """``docs`` with ``secrets``: an array of (kind, start, end) in each whole text, by start, then kind.
 
     Offsets count code points, the end is exclusive. ``words`` are common words of the corpus
-    that join the dictionary, most frequent first. Null and empty texts have no secrets; spans
+    that join the dictionary, most frequent first; by default they are counted over all texts. Null and empty texts have no secrets; spans
     of different patterns may overlap; an input column named ``secrets`` is replaced.
     """
-    priming = dictionary(list(words))
+    priming = dictionary(common_words(docs, text) if words is None else words)
 
     def start():
         novelty = Novelty(priming)
@@ -138,7 +168,7 @@ def redact_secrets(docs: DataFrame, text: str = "text", mark: str = "[secret]")
 
     All rows and columns stay. A text without secrets is unchanged; a null text becomes empty.
     """
-    priming = dictionary([])
+    priming = dictionary(common_words(docs, text))
 
     def start():
         novelty = Novelty(priming)
