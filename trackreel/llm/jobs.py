@@ -6,7 +6,21 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackreel.llm import bpe, html, language_model, mixing, near_duplicates, neighbours, quality, repeats, secrets, toxicity
+from trackreel.llm import (
+    bpe,
+    html,
+    language_model,
+    mixing,
+    near_duplicates,
+    neighbours,
+    packing,
+    quality,
+    repeats,
+    resampling,
+    secrets,
+    toxicity,
+    whitening,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,3 +80,18 @@ def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of every document under a model of the documents that aren't held out."""
     return language_model.score_texts(_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uncorrelated components of unit variance of every vector."""
+    return whitening.whitening_report(_table(spark, data_dir, "embeddings"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document is like the benchmark texts, and a sample drawn by that."""
+    return resampling.resampling_report(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document's tokens in training sequences of fixed length."""
+    return packing.packing_report(_table(spark, data_dir, "documents"), vocabulary())
