@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackreel.operators import cleaning, dimensional, linkage, quality
+from trackreel.sources.deliveries import numbered_deliveries
 from trackreel.sources.raw import RAW_SCHEMAS, raw_path, read_all_raw
 from trackreel.sources.stages import StageStore, input_fingerprint, workspace_root
 
@@ -95,6 +96,14 @@ class Pipeline:
             _PIPELINES[key] = cls(spark, data_dir)
         return _PIPELINES[key]
 
+    @classmethod
+    def for_deliveries(cls, spark: SparkSession, paths: dict[str, str], options: LinkOptions = LinkOptions()) -> "Pipeline":
+        """Stages of the four source files as delivered: ``paths`` names the file or folder of each raw table."""
+        root = f"{workspace_root(spark)}/{input_fingerprint(spark, list(paths.values()))}"
+        pipeline = cls(spark, root=root, raw={}, options=options)
+        pipeline.raw = numbered_deliveries(spark, paths, pipeline._stage)
+        return pipeline
+
     def _stage(self, name, build) -> DataFrame:
         return self.store.get(name, build)
 

@@ -44,6 +44,13 @@ def resume_refresh(spark: SparkSession, data_dir: str, root: str, target: str |
     return refresh(Pipeline(spark, data_dir, root=root), target)
 
 
+def build_from_deliveries(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
+    """Write the eight tables from the four source files as delivered, and return them."""
+    pipeline = Pipeline.for_deliveries(spark, paths)
+    pipeline.build_all()
+    return pipeline.tables()
+
+
 class MergedPipeline(Pipeline):
     """A pipeline over an earlier build's lines plus later-delivered lines.
 

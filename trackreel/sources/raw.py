@@ -64,14 +64,15 @@ def read_all_raw(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_raw(spark, data_dir, name) for name in RAW_SCHEMAS}
 
 
-def read_tracks_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headered track export in CSV under the declared schema.
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, **more: str) -> DataFrame:
+    """Read headered comma-separated text under a declared schema.
 
     Fields holding commas, quotes or line breaks are quoted with inner quotes
-    doubled; an empty field is null.  Types are never inferred.
+    doubled; an empty field is null, quoted or not.  ``more`` names further
+    columns by what Spark calls them, such as ``_metadata.file_path``.
     """
-    return (
-        spark.read.schema(TRACKS_SCHEMA)
+    rows = (
+        spark.read.schema(schema)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -81,6 +82,16 @@ def read_tracks_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    texts = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    return rows.select(
+        *[F.nullif(F.col(n), F.lit("")).alias(n) if n in texts else F.col(n) for n in schema.names],
+        *[F.col(source).alias(n) for n, source in more.items()],
+    )
+
+
+def read_tracks_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a headered track export that carries its line numbers."""
+    return read_csv(spark, path, TRACKS_SCHEMA)
 
 
 def write_tracks_csv(df: DataFrame, path: str) -> None:
@@ -98,12 +109,15 @@ def write_tracks_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def read_tsv(spark: SparkSession, path: str, schema: T.StructType, null_token: str = "\\N") -> DataFrame:
+def read_tsv(
+    spark: SparkSession, path: str, schema: T.StructType, null_token: str = "\\N", **more: str
+) -> DataFrame:
     """Read headered tab-separated text under a declared schema.
 
     Lines are split on tabs with no quoting or escaping, so quote characters
     are ordinary text; only ``null_token`` is null and an empty field stays
-    empty text.  Non-text columns are cast from their text.
+    empty text.  Non-text columns are cast from their text.  ``more`` names
+    further columns by what Spark calls them, such as ``_metadata.file_path``.
     """
     header = "\t".join(f.name for f in schema.fields)
     lines = spark.read.text(path).where(F.col("value") != header)
@@ -113,7 +127,7 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType, null_token: s
         raw = fields.getItem(i)
         value = F.when(raw != F.lit(null_token), raw)
         cols.append((value if isinstance(f.dataType, T.StringType) else value.cast(f.dataType)).alias(f.name))
-    return lines.select(*cols)
+    return lines.select(*cols, *[F.col(source).alias(n) for n, source in more.items()])
 
 
 def read_titles_tsv(spark: SparkSession, path: str) -> DataFrame:
