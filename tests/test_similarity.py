@@ -1,9 +1,11 @@
 """Similarity scorers against plain dynamic programming and their definitions."""
 
+import time
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from trackreel.functions.similarity import lcs_length, partial_ratio, ratio, token_set_ratio
+from trackreel.functions.similarity import _window_lcs, lcs_length, partial_ratio, ratio, token_set_ratio
 
 ALPHABET = st.text(alphabet="abcde ", max_size=18)
 
@@ -77,3 +79,24 @@ def test_published_scores():
              ("liar", "cinderella", 66.66666666666667), ("dd", "fifty shades of grey", 50.0)]
     for a, b, want in cases:
         assert abs(max(token_set_ratio(a, b), partial_ratio(a, b)) - want) < 1e-9, (a, b)
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.text(alphabet="abc", min_size=60, max_size=200), st.text(alphabet="abc", min_size=120, max_size=260))
+def test_patterns_of_several_machine_words(a, b):
+    short, long = sorted([a, b], key=len)
+    expected = [dp_lcs(short, long[i : i + len(short)]) for i in range(0, len(long) - len(short) + 1, 7)]
+    assert _window_lcs(short, long)[::7].tolist() == expected
+
+
+def test_one_more_machine_word_costs_little():
+    """65 characters need two words where 60 need one."""
+    text = "the quick brown fox jumps over the lazy dog " * 12
+
+    def seconds(length):
+        started = time.perf_counter()
+        for start in range(40):
+            partial_ratio(text[start : start + length - 1] + "#", text)
+        return time.perf_counter() - started
+
+    assert min(seconds(65) for _ in range(5)) < 4 * min(seconds(60) for _ in range(5))

@@ -1,5 +1,6 @@
 """CSV hand-off folders read back to their source rows; load types."""
 
+from trackreel.plans import jobs
 from trackreel.plans.pipeline import Pipeline
 from trackreel.sources import sinks
 
@@ -16,6 +17,25 @@ def test_export_round_trip(spark, odd_dir, tmp_path):
         assert back.columns == [h for h, _ in sinks.CSV_HEADERS[name]]
 
 
+def test_awkward_texts_survive_an_export(spark, tmp_path):
+    """Empty, padded and quoted texts, line breaks and control characters, made up for the test."""
+    texts = ["", None, " padded\t", "\x01edge\x1f", '"quoted", twice', "two\r\nlines\n", ",", "\\", "\\N", "#", "null", '""']
+    rows = spark.createDataFrame([(t, i) for i, t in enumerate(texts)], "genre string, key_genre long")
+    counts = sinks.export_stage_csv(spark, {"dim_genre": rows.repartition(3)}, str(tmp_path / "out")).collect()
+    assert [tuple(r) for r in counts] == [("dim_genre", len(texts))]
+    back = sinks.read_csv_folder(spark, str(tmp_path / "out" / "dim_genre"), "Genre string, KeyGenre long")
+    assert {r.KeyGenre: r.Genre for r in back.collect()} == dict(enumerate(texts))
+
+
+def test_an_export_replaces_the_last_one(spark, odd_dir):
+    jobs.export_stage_csv(spark, odd_dir)
+    first = jobs.current_export(spark, odd_dir)
+    jobs.export_stage_csv(spark, odd_dir)
+    second = jobs.current_export(spark, odd_dir)
+    assert first.keys() == second.keys() == sinks.CSV_HEADERS.keys()
+    assert not set(first.values()) & set(second.values())
+
+
 def test_conformed_fact_keys_are_integer_text(spark, odd_dir):
     fact = sinks.conform_table("fact_track_title", Pipeline.for_data(spark, odd_dir).fact_track_title())
     assert dict(fact.dtypes) == {

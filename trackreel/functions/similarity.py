@@ -84,27 +84,32 @@ def _prefix_lcs(pattern: str, text: str, count: int) -> list[int]:
 
 
 def _window_lcs(short: str, long: str) -> np.ndarray:
-    """LCS(short, long[i:i+m]) for every window start i, m = len(short)."""
+    """LCS(short, long[i:i+m]) for every window start i, m = len(short).
+
+    All windows advance together. The bits of ``short`` take as many machine words as they
+    need; a sum passes its carry on to the next word.
+    """
     m, n = len(short), len(long)
-    count = n - m + 1
-    masks = _bit_masks(short)
-    if m <= _WORD:
-        full = np.uint64((1 << m) - 1)
-        char_masks = np.fromiter((masks.get(ch, 0) for ch in long), dtype=np.uint64, count=n)
-        v = np.full(count, full, dtype=np.uint64)
-        for j in range(m):
-            u = v & char_masks[j : j + count]
-            v = ((v + u) | (v - u)) & full
-        return m - np.bitwise_count(v).astype(np.int64)
-    full_int = (1 << m) - 1
-    out = np.empty(count, dtype=np.int64)
-    for i in range(count):
-        v = full_int
-        for ch in long[i : i + m]:
-            u = v & masks.get(ch, 0)
-            v = ((v + u) | (v - u)) & full_int
-        out[i] = m - v.bit_count()
-    return out
+    count, words = n - m + 1, -(-m // _WORD)
+    masks = {ch: _words(mask, words) for ch, mask in _bit_masks(short).items()}
+    absent = _words(0, words)
+    char_masks = np.array([masks.get(ch, absent) for ch in long], dtype=np.uint64).T
+    full = np.array(_words((1 << m) - 1, words), dtype=np.uint64)
+    v = np.repeat(full[:, None], count, axis=1)
+    for j in range(m):
+        carry = np.uint64(0)
+        for w in range(words):
+            old = v[w]
+            u = old & char_masks[w, j : j + count]
+            total = old + u
+            passed = total + carry
+            carry = ((total < old) | (passed < total)).astype(np.uint64)
+            v[w] = passed | (old ^ u)
+    return m - np.bitwise_count(v & full[:, None]).sum(axis=0, dtype=np.int64)
+
+
+def _words(bits: int, count: int) -> list[int]:
+    return [(bits >> (_WORD * w)) & (2**_WORD - 1) for w in range(count)]
 
 
 def _partial_one_way(short: str, long: str) -> float:

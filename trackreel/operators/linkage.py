@@ -126,25 +126,45 @@ def _released_in_time(partial_dates: str = "keep") -> Column:
     return in_time
 
 
-def score_candidates(candidates: DataFrame) -> DataFrame:
+def _scored_texts() -> dict[str, Column]:
+    """What is compared: matching keys of the track name and of both title forms; the album is not."""
+    texts = {"_track": "track_name", "_primary": "primaryTitle", "_original": _original_or_nan()}
+    return {name: F.coalesce(match_key(text), F.lit("")) for name, text in texts.items()}
+
+
+def title_scores(candidates: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The four similarity scores of every distinct track name and title that ``candidates`` pair.
+
+    Many pairs share their texts, and these are scored once. Texts that ``known``, an earlier
+    result, already has keep their scores; only the others are scored.
+    """
+    texts = _scored_texts()
+    new = candidates.select(*[c.alias(n) for n, c in texts.items()]).distinct()
+    if known is not None:
+        new = new.join(known, list(texts), "left_anti")
+    scored = new.withColumn("_scores", pair_scores(*[F.col(n) for n in texts]))
+    scored = scored.select(*texts, *[F.col(f"_scores.{c}").alias(c) for c in SCORE_COLUMNS])
+    return scored if known is None else known.unionByName(scored)
+
+
+def score_candidates(candidates: DataFrame, scores: DataFrame | None = None) -> DataFrame:
     """Add the four similarity scores and their maximum, ``fuzzy_score``.
 
-    The track name is scored against both title forms, all reduced to
-    matching keys; the album is not scored.
+    ``scores`` is a result of ``title_scores`` that covers all of ``candidates``.
     """
-    scored = candidates.withColumn(
-        "_scores",
-        pair_scores(
-            match_key("track_name"), match_key("primaryTitle"), match_key(_original_or_nan())
-        ),
-    )
-    return scored.select(
-        "*", *[F.col(f"_scores.{c}").alias(c) for c in SCORE_COLUMNS]
-    ).drop("_scores").withColumn("fuzzy_score", F.greatest(*[F.col(c) for c in SCORE_COLUMNS]))
+    texts = _scored_texts()
+    scores = title_scores(candidates) if scores is None else scores
+    scored = candidates.withColumns(texts).join(scores, list(texts)).drop(*texts)
+    return scored.withColumn("fuzzy_score", F.greatest(*[F.col(c) for c in SCORE_COLUMNS]))
+
+
+def candidate_pair_scores(candidates: DataFrame, scores: DataFrame | None = None) -> DataFrame:
+    return score_candidates(candidates, scores).select(*CANDIDATE_KEY, *SCORE_COLUMNS, "fuzzy_score")
 
 
-def candidate_pair_scores(candidates: DataFrame) -> DataFrame:
-    return score_candidates(candidates).select(*CANDIDATE_KEY, *SCORE_COLUMNS, "fuzzy_score")
+def released_in_time(candidates: DataFrame, partial_dates: str = "keep") -> DataFrame:
+    """Candidates whose track was released no later than the title started."""
+    return candidates.where(_released_in_time(partial_dates))
 
 
 def inclusion_matches(candidates: DataFrame, partial_dates: str = "keep") -> DataFrame:
@@ -167,12 +187,16 @@ def inclusion_matches(candidates: DataFrame, partial_dates: str = "keep") -> Dat
     )
 
 
-def fuzzy_matches(candidates: DataFrame, threshold: float = FUZZY_THRESHOLD, partial_dates: str = "keep") -> DataFrame:
+def fuzzy_matches(
+    candidates: DataFrame,
+    threshold: float = FUZZY_THRESHOLD,
+    partial_dates: str = "keep",
+    scores: DataFrame | None = None,
+) -> DataFrame:
     """Candidates scoring at least ``threshold``, released in time, with a
     confidence band.  The release-year test runs before scoring."""
-    in_time = candidates.where(_released_in_time(partial_dates))
     return (
-        score_candidates(in_time)
+        score_candidates(released_in_time(candidates, partial_dates), scores)
         .where(F.col("fuzzy_score") >= threshold)
         .withColumn("match_type", F.lit("fuzzy"))
         .select(*MATCH_COLUMNS, confidence_band("fuzzy_score").alias("confidence"))

@@ -57,7 +57,7 @@ FOREIGN_KEYS: list[tuple[str, str, str, str]] = [
 REPORT_COLUMNS = ["table_name", "check", "columns", "violations"]
 
 
-def _row_key(cols: list[str]) -> Column:
+def row_key(cols: list[str]) -> Column:
     return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
 
 
@@ -74,7 +74,7 @@ def check_not_null(tables: Mapping[str, DataFrame]) -> DataFrame:
     for name, cols in NOT_NULL.items():
         df = tables[name]
         flagged = df.select(
-            _row_key(PRIMARY_KEYS[name]).alias("row_key"),
+            row_key(PRIMARY_KEYS[name]).alias("row_key"),
             F.explode(
                 F.filter(
                     F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols]),
@@ -100,7 +100,7 @@ def check_primary_key(tables: Mapping[str, DataFrame]) -> DataFrame:
         bad = _key_groups(tables[name], keys).where((F.col("occurrences") > 1) | F.col("has_null"))
         frames.append(
             bad.select(
-                F.lit(name).alias("table_name"), _row_key(keys).alias("row_key"), "occurrences", "has_null"
+                F.lit(name).alias("table_name"), row_key(keys).alias("row_key"), "occurrences", "has_null"
             )
         )
     return _union(frames)

@@ -7,6 +7,8 @@ keys are hot and which artists never pair with a credit.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -233,3 +235,27 @@ def title_match_coverage(rated: DataFrame, links: DataFrame) -> DataFrame:
     )
     share = F.try_divide(F.col("linked_titles").cast("double"), F.col("rated_titles").cast("double"))
     return agg.withColumn("linked_share", F.round(share, 4))
+
+
+def _distinct_values(table: DataFrame, column: str) -> DataFrame:
+    """Rows, non-null rows and distinct non-null values of a column, read by itself."""
+    by_value = table.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    there = F.col(column).isNotNull()
+    return by_value.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("row_count"),
+        F.coalesce(F.sum(F.when(there, F.col("_n"))), F.lit(0)).alias("non_null"),
+        F.count_if(there).alias("distinct_values"),
+    )
+
+
+def column_catalogue(views: dict[str, DataFrame]) -> DataFrame:
+    """Place, type and fill of every column of every view."""
+    frames = [
+        _distinct_values(table, column).select(
+            F.lit(view).alias("view_name"), F.lit(column).alias("column_name"), F.lit(at).alias("position"),
+            F.lit(kind).alias("data_type"), "row_count", "non_null", "distinct_values",
+        )
+        for view, table in views.items()
+        for at, (column, kind) in enumerate(table.dtypes, 1)
+    ]
+    return reduce(DataFrame.unionByName, frames)

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from trackreel.functions.similarity import pair_scores
 from trackreel.functions.text import clean_text, match_key, split_tokens
-from trackreel.operators import graph, quality, sketches
+from trackreel.operators import graph, history, quality, sketches, verdicts
 from trackreel.operators.simjoin import jaccard_pairs
 from trackreel.plans import analytics, diagnostics, warehouse
-from trackreel.plans.pipeline import Pipeline, current_warehouse
+from trackreel.plans.pipeline import Pipeline, commit_version, current_paths, current_warehouse
 from trackreel.sources import sinks
+from trackreel.sources.raw import read_raw
 
 
 def _p(spark: SparkSession, data_dir: str) -> Pipeline:
@@ -93,6 +94,23 @@ def match_summary(spark, data_dir):
     return _p(spark, data_dir).match_summary()
 
 
+def link_guest_artists(spark, data_dir):
+    return _p(spark, data_dir).guest_links()
+
+
+def match_quality(spark, data_dir):
+    """Precision and share of true pairs of every kind of match, on pairs checked by hand."""
+    p = _p(spark, data_dir)
+    checked = read_raw(spark, data_dir, "checked_pairs")
+    return verdicts.match_quality(checked, p.clean_tracks(), p.inclusion_matches(), p.fuzzy_only_matches())
+
+
+def track_listing_history(spark, data_dir):
+    """Which listing stood for each song, from when to when."""
+    arrivals = read_raw(spark, data_dir, "track_arrivals")
+    return history.track_listing_history(read_raw(spark, data_dir, "tracks"), arrivals)
+
+
 # -- warehouse tables --------------------------------------------------------------
 
 def dim_artist(spark, data_dir):
@@ -155,6 +173,16 @@ def warehouse_refresh(spark, data_dir):
     return warehouse.refresh(_p(spark, data_dir))
 
 
+def warehouse_load_valid_rows(spark, data_dir):
+    """The fact rows of a load that sets aside what breaks a constraint."""
+    return warehouse.load_valid_rows(_p(spark, data_dir))["fact_track_title"]
+
+
+def warehouse_sql_views(spark, data_dir):
+    """Opens the eight tables to SQL and describes every column."""
+    return diagnostics.column_catalogue(warehouse.open_views(_t(spark, data_dir)))
+
+
 def current_warehouse_tables(spark, data_dir):
     """The eight tables of the last published warehouse, if any."""
     return current_warehouse(spark, warehouse_target(_p(spark, data_dir)))
@@ -165,9 +193,26 @@ def conform_fact_for_load(spark, data_dir):
 
 
 def export_stage_csv(spark, data_dir):
+    """Write the matches and the eight tables as CSV folders that replace the last export's.
+
+    Each export has a folder of its own, so whoever still reads the last one isn't disturbed;
+    ``current_export`` names the folders that count.
+    """
     p = _p(spark, data_dir)
-    frames = {"matches": p.link_tracks_titles(), **p.tables()}
-    return sinks.export_stage_csv(spark, frames, f"{p.root}/exports/{uuid.uuid4().hex}")
+    version = uuid.uuid4().hex
+    folder = f"{_exports(p)}/{version}"
+    counts = sinks.export_stage_csv(spark, {"matches": p.link_tracks_titles(), **p.tables()}, folder)
+    commit_version(spark, _exports(p), version, {name: f"{folder}/{name}" for name in sinks.CSV_HEADERS})
+    return counts
+
+
+def _exports(pipeline: Pipeline) -> str:
+    return f"{pipeline.root}/exports"
+
+
+def current_export(spark, data_dir):
+    """The CSV folders of the last complete export by file set, if there is one."""
+    return current_paths(spark, _exports(_p(spark, data_dir)))
 
 
 # -- reports over the warehouse ----------------------------------------------------

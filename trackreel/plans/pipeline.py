@@ -24,7 +24,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackreel.operators import cleaning, dimensional, linkage, quality
+from trackreel.operators import cleaning, dimensional, guests, linkage, quality
 from trackreel.sources.deliveries import numbered_deliveries
 from trackreel.sources.raw import RAW_SCHEMAS, raw_path, read_all_raw
 from trackreel.sources.stages import StageStore, input_fingerprint, workspace_root
@@ -154,7 +154,24 @@ class Pipeline:
         )
 
     def candidate_pair_scores(self) -> DataFrame:
-        return self._stage("candidate_pair_scores", lambda: linkage.candidate_pair_scores(self.link_candidates()))
+        def build():
+            candidates = self.link_candidates()
+            return linkage.candidate_pair_scores(candidates, linkage.title_scores(candidates, self.title_scores()))
+
+        return self._stage("candidate_pair_scores", build)
+
+    def known_scores(self) -> DataFrame | None:
+        """Similarity scores from an earlier build, if there is one."""
+        return None
+
+    def title_scores(self) -> DataFrame:
+        """Similarity scores of the texts of candidates that were released in time."""
+        return self._stage(
+            "title_scores",
+            lambda: linkage.title_scores(
+                linkage.released_in_time(self.link_candidates(), self.options.partial_dates), self.known_scores()
+            ),
+        )
 
     def inclusion_matches(self) -> DataFrame:
         return self._stage(
@@ -166,7 +183,7 @@ class Pipeline:
         return self._stage(
             "fuzzy_matches",
             lambda: linkage.fuzzy_matches(
-                self.link_candidates(), self.options.fuzzy_threshold, self.options.partial_dates
+                self.link_candidates(), self.options.fuzzy_threshold, self.options.partial_dates, self.title_scores()
             ),
         )
 
@@ -182,6 +199,17 @@ class Pipeline:
     def match_summary(self) -> DataFrame:
         return linkage.match_summary(self.inclusion_matches(), self.fuzzy_only_matches(), self.link_tracks_titles())
 
+    def guest_links(self) -> DataFrame:
+        """Matches by guests, shared credits and names in other scripts, which the artist's key misses."""
+        def build():
+            pairs = guests.guest_candidates(self.clean_tracks(), self.credits(), self.link_candidates())
+            candidates = self._stage("guest_candidates", lambda: pairs)
+            inclusion = linkage.inclusion_matches(candidates, self.options.partial_dates)
+            fuzzy = linkage.fuzzy_matches(candidates, self.options.fuzzy_threshold, self.options.partial_dates)
+            return linkage.link_tracks_titles(inclusion, linkage.fuzzy_only_matches(fuzzy, inclusion))
+
+        return self._stage("guest_links", build)
+
     # -- star schema ---------------------------------------------------------
     def dim_artist(self) -> DataFrame:
         return self._stage("dim_artist", lambda: dimensional.dim_artist(self.tracks_credits_exact()))
@@ -267,8 +295,15 @@ class Pipeline:
 
 # -- publishing ----------------------------------------------------------------
 
-def current_warehouse(spark: SparkSession, target: str) -> dict[str, DataFrame] | None:
-    """The eight tables of the latest committed warehouse version at ``target``."""
+def commit_version(spark: SparkSession, target: str, version: str, paths: Mapping[str, str]) -> None:
+    """Make the written tables in ``paths`` the current ones at ``target``, all together by one append."""
+    now = time.time()
+    rows = [(version, name, path, now) for name, path in paths.items()]
+    spark.createDataFrame(rows, WAREHOUSE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{target}/_versions")
+
+
+def current_paths(spark: SparkSession, target: str) -> dict[str, str] | None:
+    """Where the tables lie that were last committed at ``target``, if any were."""
     try:
         manifest = spark.read.schema(WAREHOUSE_SCHEMA).parquet(f"{target}/_versions")
     except AnalysisException:
@@ -276,8 +311,13 @@ def current_warehouse(spark: SparkSession, target: str) -> dict[str, DataFrame]
     latest = manifest.groupBy().agg(F.max_by("version", "committed_at").alias("v")).first()
     if latest is None or latest.v is None:
         return None
-    rows = manifest.where(F.col("version") == latest.v).collect()
-    return {r.table_name: spark.read.parquet(r.path) for r in rows}
+    return {r.table_name: r.path for r in manifest.where(F.col("version") == latest.v).collect()}
+
+
+def current_warehouse(spark: SparkSession, target: str) -> dict[str, DataFrame] | None:
+    """The eight tables of the latest committed warehouse version at ``target``."""
+    paths = current_paths(spark, target)
+    return paths and {name: spark.read.parquet(path) for name, path in paths.items()}
 
 
 def publish_warehouse(
@@ -297,11 +337,7 @@ def publish_warehouse(
     violations = {r.table_name: int(r.violations) for r in per_table}
     ok = all(v == 0 for v in violations.values())
     if ok:
-        now = time.time()
-        rows = [(version, name, table_paths[name], now) for name in quality.WAREHOUSE_TABLES]
-        spark.createDataFrame(rows, WAREHOUSE_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{target}/_versions"
-        )
+        commit_version(spark, target, version, {name: table_paths[name] for name in quality.WAREHOUSE_TABLES})
     counts = None
     for name in quality.WAREHOUSE_TABLES:
         c = tables[name].agg(F.count(F.lit(1)).alias("row_count")).select(

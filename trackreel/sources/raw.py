@@ -50,14 +50,20 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "people": PEOPLE_SCHEMA,
 }
 
+#: Tables about the deliveries: when lines came in, and track-title pairs that people checked.
+ARRIVALS_SCHEMA = T.StructType([T.StructField("src_line", T.LongType()), T.StructField("arrived_at", T.TimestampNTZType())])
+CHECKED_PAIRS_SCHEMA = _schema("check_id bigint, track_line bigint, tconst string, round int, verdict string")
+
+_SCHEMAS = {**RAW_SCHEMAS, "track_arrivals": ARRIVALS_SCHEMA, "checked_pairs": CHECKED_PAIRS_SCHEMA}
+
 
 def raw_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw Parquet delivery under its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(data_dir, name))
+    """Read one raw delivery, or a table about them, from Parquet under its declared schema."""
+    return spark.read.schema(_SCHEMAS[name]).parquet(raw_path(data_dir, name))
 
 
 def read_all_raw(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -71,28 +71,31 @@ def conform_table(name: str, df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).cast(casts[c]).alias(c) if c in casts else F.col(c) for c in df.columns])
 
 
+# All text comes back as it was: white space at the ends stays, and an empty
+# text is written as "" while null is an empty field.
+_CSV = {
+    "header": True,
+    "quote": '"',
+    "escape": '"',
+    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+# Spark takes a field that equals this for null. A field without any text gets
+# it too, so only an unquoted empty field is null.
+_NO_FIELD = "\u0000null"
+
+
 def write_csv_folder(df: DataFrame, path: str) -> None:
     """Headered CSV; fields with commas, quotes or line breaks are quoted and
     inner quotes doubled; null is an empty field."""
-    (
-        df.write.mode("errorifexists")
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .csv(path)
-    )
+    df.write.mode("errorifexists").options(**_CSV).csv(path)
 
 
 def read_csv_folder(spark: SparkSession, path: str, schema) -> DataFrame:
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    options = {**_CSV, "emptyValue": "", "nullValue": _NO_FIELD, "multiLine": True, "mode": "FAILFAST"}
+    return spark.read.schema(schema).options(**options).csv(path)
 
 
 def csv_frame(file_set: str, df: DataFrame) -> DataFrame:
@@ -100,18 +103,35 @@ def csv_frame(file_set: str, df: DataFrame) -> DataFrame:
     return df.select(*[F.col(src).alias(header) for header, src in CSV_HEADERS[file_set]])
 
 
+def _contents(df: DataFrame) -> DataFrame:
+    """Number of rows and a checksum that doesn't depend on their order."""
+    return df.agg(
+        F.count(F.lit(1)).alias("data_rows"),
+        F.coalesce(F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)")), F.lit(0)).cast("string").alias("checksum"),
+    )
+
+
 def export_stage_csv(spark: SparkSession, frames: Mapping[str, DataFrame], target: str) -> DataFrame:
-    """Write every file set as a CSV folder under ``target`` and count the
-    rows read back from each folder."""
-    counts = None
+    """Write every file set as a CSV folder under ``target``, read it back and count its rows.
+
+    Raises an error if a folder doesn't hold exactly the rows of its table.
+    """
+    checks = None
     for file_set, df in frames.items():
         out = csv_frame(file_set, df)
         path = f"{target.rstrip('/')}/{file_set}"
         write_csv_folder(out, path)
-        back = read_csv_folder(spark, path, out.schema).agg(F.count(F.lit(1)).alias("data_rows"))
-        c = back.select(F.lit(file_set).alias("file_set"), "data_rows")
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
+        back = _contents(read_csv_folder(spark, path, out.schema))
+        both = back.unionByName(_contents(out)).agg(
+            F.max("data_rows").alias("data_rows"), F.count_distinct("data_rows", "checksum").alias("_versions")
+        )
+        c = both.select(F.lit(file_set).alias("file_set"), "data_rows", "_versions")
+        checks = c if checks is None else checks.unionByName(c)
+    rows = checks.collect()  # one for each file set
+    changed = [r.file_set for r in rows if r["_versions"] != 1]
+    if changed:
+        raise RuntimeError(f"exported rows differ from their tables: {', '.join(changed)}")
+    return spark.createDataFrame([(r.file_set, r.data_rows) for r in rows], "file_set string, data_rows long")
 
 
 def load_warehouse_jdbc(tables: Mapping[str, DataFrame], url: str, properties: dict[str, str]) -> None:
