@@ -50,7 +50,7 @@ def test_python_runs_only_in_scoring(pipeline):
 JOBS = [name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
         if fn.__module__ == jobs.__name__ and not name.startswith("_")
         and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]
-        and name not in {"load_warehouse_jdbc", "warehouse_refresh", "export_stage_csv", "current_warehouse_tables"}]
+        and name not in {"load_warehouse_jdbc", "warehouse_refresh", "export_stage_csv", "current_export", "current_warehouse_tables"}]
 
 
 @pytest.mark.parametrize("name", JOBS)

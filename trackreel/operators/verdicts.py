@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackreel.functions.text import strip_text
@@ -29,9 +29,11 @@ def match_quality(checked: DataFrame, tracks: DataFrame, inclusion: DataFrame, f
     banded = judged.join(contained, PAIR, "left").join(similar, PAIR, "left")
     band = F.coalesce("_contained", "_confidence", F.lit("none")).alias("band")
     bands = banded.groupBy(band).agg(F.count(F.lit(1)).alias("judged"), F.count_if("belongs").alias("correct"))
-    all_true = F.sum("correct").over(Window.partitionBy())  # of five bands at most
-    return bands.select(
+    # Five bands at most, so one row holds them all.
+    together = bands.agg(F.collect_list(F.struct("band", "judged", "correct")).alias("_bands"))
+    true_pairs = F.aggregate("_bands", F.lit(0).cast("long"), lambda total, b: total + b.correct)
+    return together.select(true_pairs.alias("_true"), F.inline("_bands")).select(
         "band", "judged", "correct",
         (F.col("correct") / F.col("judged")).alias("precision"),
-        F.try_divide("correct", all_true).alias("found_share"),
+        F.try_divide("correct", "_true").alias("found_share"),
     )

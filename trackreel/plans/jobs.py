@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from trackreel.functions.similarity import pair_scores
 from trackreel.functions.text import clean_text, match_key, split_tokens
-from trackreel.operators import graph, history, quality, sketches, verdicts
+from trackreel.operators import graph, history, probability, quality, sketches, verdicts
 from trackreel.operators.simjoin import jaccard_pairs
 from trackreel.plans import analytics, diagnostics, warehouse
 from trackreel.plans.pipeline import Pipeline, commit_version, current_paths, current_warehouse
@@ -105,6 +105,12 @@ def match_quality(spark, data_dir):
     return verdicts.match_quality(checked, p.clean_tracks(), p.inclusion_matches(), p.fuzzy_only_matches())
 
 
+def learned_match_probability(spark, data_dir):
+    """How probable each candidate pair is, learned from the earlier rounds of checks by hand."""
+    checked = read_raw(spark, data_dir, "checked_pairs")
+    return probability.match_probability(_p(spark, data_dir).pair_features(), checked)
+
+
 def track_listing_history(spark, data_dir):
     """Which listing stood for each song, from when to when."""
     arrivals = read_raw(spark, data_dir, "track_arrivals")

@@ -24,7 +24,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackreel.operators import cleaning, dimensional, guests, linkage, quality
+from trackreel.operators import cleaning, dimensional, guests, linkage, probability, quality
 from trackreel.sources.deliveries import numbered_deliveries
 from trackreel.sources.raw import RAW_SCHEMAS, raw_path, read_all_raw
 from trackreel.sources.stages import StageStore, input_fingerprint, workspace_root
@@ -160,6 +160,14 @@ class Pipeline:
 
         return self._stage("candidate_pair_scores", build)
 
+    def pair_features(self) -> DataFrame:
+        """What is known of each candidate pair of a track and a title, as numbers to learn from."""
+        def build():
+            candidates = self.link_candidates()
+            return probability.pair_features(candidates, linkage.title_scores(candidates, self.title_scores()))
+
+        return self._stage("pair_features", build)
+
     def known_scores(self) -> DataFrame | None:
         """Similarity scores from an earlier build, if there is one."""
         return None
@@ -317,7 +325,7 @@ def current_paths(spark: SparkSession, target: str) -> dict[str, str] | None:
 def current_warehouse(spark: SparkSession, target: str) -> dict[str, DataFrame] | None:
     """The eight tables of the latest committed warehouse version at ``target``."""
     paths = current_paths(spark, target)
-    return paths and {name: spark.read.parquet(path) for name, path in paths.items()}
+    return paths and {name: spark.read.parquet(paths[name]) for name in quality.WAREHOUSE_TABLES}
 
 
 def publish_warehouse(
@@ -330,14 +338,15 @@ def publish_warehouse(
 ) -> DataFrame:
     """Commit the eight tables as the current warehouse if no check fails.
 
-    All eight tables are committed by one manifest append, or none is.
+    All eight tables are committed by one manifest append, or none is. Other
+    tables that ``table_paths`` names, such as the matches, go with them.
     Returns one row per table: rows built, violations and whether written.
     """
     per_table = report.groupBy("table_name").agg(F.sum("violations").alias("violations")).collect()
     violations = {r.table_name: int(r.violations) for r in per_table}
     ok = all(v == 0 for v in violations.values())
     if ok:
-        commit_version(spark, target, version, {name: table_paths[name] for name in quality.WAREHOUSE_TABLES})
+        commit_version(spark, target, version, table_paths)
     counts = None
     for name in quality.WAREHOUSE_TABLES:
         c = tables[name].agg(F.count(F.lit(1)).alias("row_count")).select(

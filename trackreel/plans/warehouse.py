@@ -31,14 +31,14 @@ from trackreel.sources import sinks
 
 
 def refresh(pipeline: Pipeline, target: str | None = None) -> DataFrame:
-    """Build, validate and publish the eight tables of ``pipeline``."""
+    """Build, validate and publish the eight tables of ``pipeline``, together with the matches."""
     pipeline.build_all()
     tables = pipeline.tables()
     paths = pipeline.store.completed()
     return publish_warehouse(
         pipeline.spark,
         tables,
-        {name: paths[name] for name in quality.WAREHOUSE_TABLES},
+        {name: paths[name] for name in [*quality.WAREHOUSE_TABLES, "link_tracks_titles"]},
         pipeline.constraint_report(),
         target or f"{pipeline.root}/warehouse",
         pipeline.store.run_id,
