@@ -1,6 +1,8 @@
 import itertools
 import random
 
+import pytest
+
 from trackreel.llm import html
 
 # Made up for the test.
@@ -28,6 +30,33 @@ def test_cut_off_and_odd_markup():
     assert html.main_text("<div class='content no-sidebar'><p>Kept</p></div>", weights) == "Kept"
 
 
+@pytest.mark.parametrize("mark", ["article", "section"])
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<html><head><title>T</title><meta charset=x><body><{0}><p>One two three</{0}>", "One two three"),
+        ('<div id="page" class="page sidebar-left"><nav>Menu</nav><{0}><p>All of it</p></{0}></div>', "All of it"),
+        ('<{0}><h2 id="skip-lists">Skip lists</h2><p>They are fast.</p></{0}>', "Skip lists They are fast."),
+        ('<{0}><p>See <a class="related-link" href=x>this</a> and more.</p></{0}>', "See this and more."),
+        ('<{0}><p>Read <span class="share-count">9</span> times by us.</p></{0}>', "Read 9 times by us."),
+        ("<{0}><p>Then <math><mi>x</mi><mo>=</mo><mn>1</mn></math> holds.</p></{0}>", "Then x=1 holds."),
+        ('<form id="all"><{0}><p>A page within a form</p></{0}></form>', "A page within a form"),
+        ('<{0}><p>Words of it</p><div class="ad-box">Buy</div><p>and the end</p></{0}>', "Words of it and the end"),
+        ('<{0}><p>Short.</p></{0}><div id="comments"><p>I say much more than that</p></div>', "Short."),
+        ('<{0}><ul><li class="share">Tell all<li>First point<li>Second one</ul></{0}>', "First point Second one"),
+        ("<{0}><p>my<x-y>ster</x-y>y<img src=a>!</p></{0}>", "mystery!"),
+    ],
+)
+def test_common_markup(mark, page, text):
+    weights = html.learn_weights([html.blocks(PAGE % ("article", "article"))])
+    assert html.main_text(page.replace("{0}", mark), weights) == text
+
+
+def test_a_section_within_an_article_may_have_any_id():
+    page = '<article><p>Before it</p><section id="related-work"><h2>Related work</h2><p>Others</p></section></article>'
+    assert html.main_text(page, html.learn_weights([])) == "Before it Related work Others"
+
+
 def test_best_run_against_all_runs():
     draw = random.Random(5)
     for _ in range(300):

@@ -11,7 +11,7 @@ import html
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from trackreel.llm.texts import bounded_sample, with_text_results
 
 #: Elements whose content is never text of the page.
-SILENT = "script|style|template|noscript|svg|math|head|iframe|object|canvas|select|textarea|button|datalist"
+SILENT = (
+    "script|style|title|template|noscript|svg|iframe|object|canvas|select|textarea|button|datalist|annotation(?:-xml)?"
+)
 
 #: The inside of a tag after its name; a quoted value may hold ">".
 ATTRIBUTES = r"""(?:[^>=]++|=\s*"[^"]*(?:"|\Z)|=\s*'[^']*(?:'|\Z)|=)*+"""
@@ -33,17 +35,30 @@ MARKUP = re.compile(
     re.S | re.I,
 )
 
-#: Tags inside a line of text; all others end a block.
-INLINE = frozenset(
-    "a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strong "
-    "sub sup time tt u var wbr".split()
+#: Tags that end a block; all others, formulas and unknown ones too, stand within a line of text.
+BLOCK = frozenset(
+    "address article aside blockquote body br caption center dd details dialog dir div dl dt fieldset figcaption figure "
+    "footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol optgroup option p pre search "
+    "section summary table tbody td tfoot th thead tr ul".split()
 )
 
-#: Elements without an end tag, and those that another of their kind or their parent's end closes.
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Tags of running text. They cost nothing where no labelled page shows otherwise.
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre br b strong i em code sub sup math".split())
+
+#: Block tags without content.
+VOID = frozenset("br hr".split())
+
+#: Elements that a start tag ends if their own end tag was left out; every other block ends a paragraph.
+ENDED_BY = {
+    "li": ("p", "li"), "dt": ("p", "dt", "dd"), "dd": ("p", "dt", "dd"),
+    "tr": ("p", "td", "th", "tr"), "td": ("p", "td", "th"), "th": ("p", "td", "th"),
+}
 
 #: Elements that hold no article text wherever they stand.
-OUTSIDE = frozenset("nav header footer aside form menu dialog".split())
+OUTSIDE = frozenset("nav header footer aside menu dialog".split())
+
+#: Elements that are never judged by their names: whole pages, articles, and headings, whose ids repeat their text.
+UNNAMED = frozenset("html body main h1 h2 h3 h4 h5 h6".split())
 
 #: Words in class, id and role that name parts outside an article.
 OUTSIDE_WORDS = frozenset(
@@ -52,7 +67,7 @@ OUTSIDE_WORDS = frozenset(
     "popup promo promoted recommended related replies search share sharing sidebar signup skip social sponsor "
     "sponsored subscribe teaser toolbar widget".split()
 )
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 SPACE = re.compile(r"\s+")
 
 
@@ -66,20 +81,59 @@ class Block:
     inside: bool  # within an element that names itself the article
 
 
-def _outside(name: str, rest: str) -> bool:
+@dataclass
+class Element:
+    """A block-level element that is open or was."""
+
+    name: str
+    parent: Element | None
+    article: bool  # it calls itself the article
+    within: bool  # it or an element around it does
+    named: str  # "" or how it is named like a part outside an article: "whole", "partly" or "always"
+    words: int = 0
+    holds_article: bool = False
+
+    def around(self) -> Iterator[Element]:
+        """The element and all that it stands in."""
+        at = self
+        while at:
+            yield at
+            at = at.parent
+
+    def outside(self, words: int) -> bool:
+        """Whether it holds no article text, on a page of so many words.
+
+        Names are evidence, not proof: an element around an article is none of the parts that
+        its name mentions. Nor is one whose name only contains such a word ("sidebar-left") if
+        it holds most of the page.
+        """
+        if self.named == "partly":
+            return not self.holds_article and 2 * self.words <= words
+        return self.named == "always" or self.named == "whole" and not self.holds_article
+
+
+def _named(name: str, rest: str, within: bool) -> str:
     if name in OUTSIDE:
-        return True
-    if name in ("html", "body", "article", "main"):
-        return False
-    names = (x for m in NAMED.finditer(rest) for x in (m[1] or m[2] or m[3] or "").lower().split())
-    parts = (re.split(r"[^a-z]+", x) for x in names)
-    return any(p[0] not in ("no", "has", "with", "without") and not OUTSIDE_WORDS.isdisjoint(p) for p in parts)
+        return "always"
+    if name in UNNAMED:
+        return ""
+    found = "partly" if name == "form" else ""
+    for m in NAMED.finditer(rest):
+        for value in (m[2] or m[3] or m[4] or "").lower().split():
+            if value in OUTSIDE_WORDS:
+                return "whole"
+            parts = re.split(r"[^a-z]+", value)
+            if parts[0] in ("no", "has", "with", "without") or within and m[1].lower() == "id":
+                continue  # ids within an article repeat its headings
+            if not OUTSIDE_WORDS.isdisjoint(parts):
+                found = "partly"
+    return found
 
 
 def blocks(page: str) -> list[Block]:
     """The page's blocks in order. Character references are decoded and white space runs become one space."""
-    found: list[Block] = []
-    open_: list[tuple[str, bool, bool]] = []  # name, outside, inside
+    found: list[tuple[str, tuple[str, ...], Element]] = []
+    top = Element("", None, False, False, "")
     parts: list[str] = []
     tags: list[str] = []
 
@@ -87,9 +141,11 @@ def blocks(page: str) -> list[Block]:
         text = SPACE.sub(" ", html.unescape("".join(parts))).strip()
         parts.clear()
         if text:
-            top = open_[-1] if open_ else ("", False, False)
-            found.append(Block(text, tuple(tags), top[1], top[2]))
+            found.append((text, tuple(tags), top))
             tags.clear()
+            words = text.count(" ") + 1
+            for element in top.around():
+                element.words += words
 
     at = 0
     for m in MARKUP.finditer(page):
@@ -98,27 +154,36 @@ def blocks(page: str) -> list[Block]:
         name = (m["name"] or "").lower()
         if not name:
             continue
-        outside = not m["close"] and _outside(name, m["rest"])
-        if name in INLINE and not outside:
+        if name not in BLOCK:
             tags.append(name)
             continue
         end_block()
         tags.append(m["close"] + name)
         if m["close"]:
-            for depth in range(len(open_) - 1, -1, -1):
-                if open_[depth][0] == name:
-                    if open_[depth][1]:  # what stood in a menu or form says nothing about the next block
-                        tags.clear()
-                    del open_[depth:]
-                    break
-        elif name not in VOID and not m["rest"].endswith("/"):
-            if name in ("p", "li") and open_ and open_[-1][0] == name:
-                open_.pop()
-            above = open_[-1] if open_ else ("", False, False)
-            open_.append((name, above[1] or outside, not outside and (above[2] or name in ("article", "main"))))
+            closed = next((e for e in top.around() if e.name == name), None)
+            if closed and closed.parent:
+                if closed.named:  # what stood in a menu or form says nothing about the next block
+                    tags.clear()
+                top = closed.parent
+        elif name not in VOID:
+            while top.name in ENDED_BY.get(name, ("p",)):
+                top = top.parent
+            named = _named(name, m["rest"], top.within)
+            article = name in ("article", "main") and not named
+            top = Element(name, top, article, top.within or article, named)
+            if article:
+                for element in top.parent.around():
+                    element.holds_article = True
     parts.append(page[at:])
     end_block()
-    return found
+
+    words = sum(text.count(" ") + 1 for text, _, e in found if all(x.named != "always" for x in e.around()))
+    made, outside = [], {}
+    for text, passed, element in found:
+        if id(element) not in outside:
+            outside[id(element)] = any(e.outside(words) for e in element.around())
+        made.append(Block(text, passed, outside[id(element)], element.within))
+    return made
 
 
 @dataclass
@@ -129,7 +194,7 @@ class Weights:
     other_tag: float = 3.0
 
     def cost(self, tags: tuple[str, ...]) -> float:
-        return sum(self.tags.get(t, self.other_tag) for t in tags)
+        return sum(self.tags.get(t, 0.0 if t.lstrip("/") in PROSE else self.other_tag) for t in tags)
 
 
 def learn_weights(pages: Iterable[list[Block]]) -> Weights:
@@ -137,7 +202,8 @@ def learn_weights(pages: Iterable[list[Block]]) -> Weights:
 
     A tag between two blocks outside the article costs the logarithm of how much more often
     it stands there than within the article, for each word; tags of articles cost nothing.
-    Without labelled pages every tag costs the same.
+    Menus and other parts that never join a run teach nothing. Without labelled pages tags of
+    running text are free and all others cost the same.
     """
     inside, outside = Counter(), Counter()
     words_in = words_out = 1
@@ -146,7 +212,9 @@ def learn_weights(pages: Iterable[list[Block]]) -> Weights:
             continue
         before = None
         for b in page:
-            own = b.inside and not b.outside
+            if b.outside:
+                continue
+            own = b.inside
             if own:
                 words_in += b.text.count(" ") + 1
             else:
@@ -154,7 +222,7 @@ def learn_weights(pages: Iterable[list[Block]]) -> Weights:
             if own == before:  # tags at the article's edge belong to neither side
                 (inside if own else outside).update(b.tags)
             before = own
-    shift = math.log(words_in / words_out)
+    shift = math.log(words_in / words_out) if outside else 0.0
     return Weights(
         {t: max(0.0, math.log((outside[t] + 1) / (inside[t] + 1)) + shift) for t in inside.keys() | outside.keys()}
     )
@@ -182,7 +250,7 @@ def main_text(page: str, weights: Weights) -> str:
     """The article's blocks in page order, joined by one space; empty if the page has none.
 
     Blocks in menus, headers, footers, sidebars, notices, adverts, forms and comments take
-    no part. On a page that marks its article, words outside the mark count against a run,
+    no part; names of elements are evidence for these, weighed by what the elements hold. On a page that marks its article, words outside the mark count against a run,
     and tags between blocks within it are free, so that short paragraphs are kept.
     """
     own = [b for b in blocks(page) if not b.outside]
