@@ -1,15 +1,10 @@
-"""Connected components of a bipartite graph, as iterated Spark joins.
-
-Nodes on the left carry comparable ids; each component is labelled by its
-smallest left id.  Every round sends the current left labels to the right
-nodes (minimum per right node) and back (minimum per left node); both steps
-are aggregations with map-side combine, so a hub node does not land whole
-in one task.  Each round then jumps pointers: a node also takes the label
-of its label, which lies in the same component, so labels travel along
-long chains in a logarithmic number of rounds instead of one hop per
-round.  The loop runs until no label changes (there is no round cap, so a
-result is never cut short), and every round is checkpointed so the lineage
-stays short and a lost executor repeats only one round.
+"""Connected components of a graph, as iterated Spark joins.
+
+Each round links a node's larger neighbours to its least one, then a node and its smaller
+neighbours to their least (the large-star and small-star steps of Kiveris et al., 2014). The
+edges turn into stars around the least node of each component, in a number of rounds that grows
+with the logarithm of its size. Every round is checkpointed, so the lineage stays short and a
+lost executor repeats only one round.
 """
 
 from __future__ import annotations
@@ -18,20 +13,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _contents(edges: DataFrame) -> tuple:
+    """Number of edges and a checksum of them, to see whether a round changed any."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """(node, root) of every node of ``edges`` (a, b); the root is the least node of its component."""
+    stars = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    itself = stars.where("a = b").select(F.col("a").alias("node"), F.col("b").alias("root"))
+    stars = stars.where("a != b")
+    before, now = None, _contents(stars)
+    while now != before:
+        neighbours = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = neighbours.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        large = neighbours.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        small = large.join(large.groupBy("a").agg(F.min("b").alias("m")), "a")
+        to_least = small.select("a", F.col("m").alias("b"))
+        between = small.where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        stars = to_least.unionByName(between).distinct().checkpoint()
+        before, now = now, _contents(stars)
+    found = stars.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    roots = stars.select(F.col("b").alias("node"), F.col("b").alias("root"))
+    # A node that is linked to itself may have other links, which lead to a lesser node.
+    return found.unionByName(roots).unionByName(itself).groupBy("node").agg(F.min("root").alias("root"))
+
+
 def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Map every left node of ``edges`` to the smallest left id of its
     component.  Returns (``left``, ``component``)."""
-    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().checkpoint(eager=True)
-    labels = e.select("l").distinct().withColumn("label", F.col("l"))
-    while True:
-        right_labels = e.join(labels, "l").groupBy("r").agg(F.min("label").alias("label"))
-        hop = e.join(right_labels, "r").groupBy("l").agg(F.min("label").alias("label"))
-        jumped = hop.join(
-            hop.select(F.col("l").alias("label"), F.col("label").alias("_via")), "label", "left"
-        ).select("l", F.least("label", F.coalesce("_via", "label")).alias("label"))
-        new = jumped.checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "l").where(F.col("label") != F.col("_old"))
-        labels = new
-        if changed.isEmpty():
-            break
-    return labels.select(F.col("l").alias(left), F.col("label").alias("component"))
+    e = edges.select(F.col(left).alias("node"), F.col(right).alias("through"))
+    # All left nodes of a right node are linked to the least of them, so right nodes can go.
+    linked = e.join(e.groupBy("through").agg(F.min("node").alias("a")), "through").select("a", F.col("node").alias("b"))
+    return components(linked).select(F.col("node").alias(left), F.col("root").alias("component"))

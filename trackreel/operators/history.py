@@ -42,3 +42,27 @@ def track_listing_history(raw_tracks: DataFrame, arrivals: DataFrame) -> DataFra
         F.lead("valid_from").over(in_time).alias("valid_to"),
         "best.listing.*",
     )
+
+
+def standing_days(history: DataFrame) -> DataFrame:
+    """Listings that stood at the end of a day, with the first such day and the day that they are gone."""
+    days = history.select("src_line", F.to_date("valid_from").alias("since"), F.to_date("valid_to").alias("until"))
+    return days.where(F.col("until").isNull() | (F.col("since") < F.col("until")))
+
+
+def match_change_log(standing: DataFrame, matches: DataFrame) -> DataFrame:
+    """Matches that appeared or vanished on each day.
+
+    ``standing`` tells from when to when each listing stood, ``matches`` what each listing matches,
+    keyed by ``track_line``. As a listing's matches depend on no other listing, nothing is matched
+    again for each day: a match is there while any of its listings stands, which a running count of
+    their comings and goings shows.
+    """
+    columns = [c for c in matches.columns if c != "track_line"]
+    spans = matches.join(standing.withColumnRenamed("src_line", "track_line"), "track_line")
+    moves = F.array(F.struct(F.col("since").alias("day"), F.lit(1).alias("by")), F.struct(F.col("until").alias("day"), F.lit(-1).alias("by")))
+    by_day = spans.select(*columns, F.inline(moves)).where("day is not null").groupBy(*columns, "day").agg(F.sum("by").alias("by"))
+    so_far = Window.partitionBy(*columns).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    counted = by_day.withColumn("now", F.sum("by").over(so_far)).withColumn("before", F.col("now") - F.col("by"))
+    change = F.when((F.col("before") == 0) & (F.col("now") > 0), "added").when((F.col("before") > 0) & (F.col("now") == 0), "removed")
+    return counted.select("day", change.alias("change"), *columns).where("change is not null")

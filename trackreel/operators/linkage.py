@@ -56,6 +56,9 @@ LINK_COLUMNS = [
     "track_name", "primaryName", "tconst", "popularity", "averageRating", "numVotes", "fuzzy_score",
 ]
 
+#: A match without one of these isn't complete.
+REQUIRED = ["release_date", "startYear", "track_name", "primaryName", "tconst", "averageRating", "numVotes"]
+
 
 def rated_titles(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     """Inner join of cleaned titles and ratings on the unique ``tconst``."""
@@ -212,8 +215,7 @@ def fuzzy_only_matches(fuzzy: DataFrame, inclusion: DataFrame) -> DataFrame:
 def link_tracks_titles(inclusion: DataFrame, fuzzy_only: DataFrame) -> DataFrame:
     """Containment matches plus fuzzy-only matches, complete and distinct."""
     both = inclusion.select(*MATCH_COLUMNS).unionByName(fuzzy_only.select(*MATCH_COLUMNS))
-    required = ["release_date", "startYear", "track_name", "primaryName", "tconst", "averageRating", "numVotes"]
-    return both.dropna(subset=required).select(*LINK_COLUMNS).distinct()
+    return both.dropna(subset=REQUIRED).select(*LINK_COLUMNS).distinct()
 
 
 def match_summary(inclusion: DataFrame, fuzzy_only: DataFrame, links: DataFrame) -> DataFrame:

@@ -1,69 +1,27 @@
-"""Frequent items in one pass with small memory (Misra-Gries summaries).
-
-Each partition folds its values into at most ``k`` counters; a counter
-undercounts by at most (rows seen) / (k + 1).  Partition summaries are
-mergeable (Agarwal et al., 2012): summing them keeps the total undercount
-below N / (k + 1), so only ``k`` rows per partition cross the shuffle, and
-no task ever holds more than one Arrow batch plus ``k`` counters.
-"""
+"""Frequent items in one pass with small memory."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_TOTAL = "\u0000total"
-
-
-def _prune(counts: dict[str, int], k: int) -> dict[str, int]:
-    if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return {v: c - cut for v, c in counts.items() if c > cut}
-
-
-def _summaries(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[str, int] = {}
-        total = 0
-        for batch in batches:
-            values = batch["value"].dropna()
-            total += len(values)
-            for v, c in values.value_counts().items():
-                counts[v] = counts.get(v, 0) + int(c)
-            counts = _prune(counts, k)
-        rows = list(counts.items()) + [(_TOTAL, total)]
-        yield pd.DataFrame(rows, columns=["value", "count"])
-
-    return summarise
+#: Items that the summary tracks. It miscounts an item by 3.5 rows in so many at most.
+TRACKED = 32768
 
 
-def heavy_hitters(values: DataFrame, column: str, support: float, k: int = 2000) -> DataFrame:
-    """Values holding at least ``support`` of the non-null rows.
+def heavy_hitters(values: DataFrame, column: str, support: float) -> DataFrame:
+    """Values that hold at least ``support`` of the non-null rows, with their approximate number.
 
-    Returns every value with a true share of at least ``support`` and none
-    below ``support - 1/(k+1)``; ``approx_rows`` undercounts by at most
-    N / (k + 1) and ``share`` is approx_rows / N.  The input is read once:
-    the partition summaries (at most k + 1 rows per partition) are
-    checkpointed, and N is read back from them as a single number.
+    Every such value is returned. ``approx_rows`` is off by about one row in 10,000 of all rows
+    at most, so a value just below ``support`` may appear too. Each task keeps a summary of fixed
+    size, and the summaries are merged.
     """
-    partial = (
-        values.select(F.col(column).alias("value"))
-        .mapInPandas(_summaries(k), "value string, count long")
-        .checkpoint(eager=True)
+    most = int(1 / support) + 1  # no more values can reach the support
+    margin = 3.5 / TRACKED
+    top = values.where(F.col(column).isNotNull()).agg(
+        F.expr(f"approx_top_k({column}, {most}, {TRACKED})").alias("top"), F.count(F.lit(1)).alias("total")
     )
-    total = partial.where(F.col("value") == _TOTAL).agg(F.sum("count")).first()[0] or 0
-    merged = partial.where(F.col("value") != _TOTAL).groupBy("value").agg(F.sum("count").alias("approx_rows"))
-    floor = (support - 1.0 / (k + 1)) * total
-    return merged.where((F.col("approx_rows") >= floor) & F.lit(total > 0)).select(
-        F.col("value").alias(column),
-        "approx_rows",
-        (F.col("approx_rows") / F.lit(max(total, 1))).alias("share"),
+    found = top.select("total", F.inline("top")).withColumn("share", F.col("count") / F.col("total"))
+    return found.where(F.col("share") >= support - margin).select(
+        F.col("item").alias(column), F.col("count").alias("approx_rows"), "share"
     )

@@ -225,14 +225,12 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
 
 
 def _average_ranks(pairs: DataFrame, groups: list[str], value: str, rank: str) -> DataFrame:
-    """Rank of each distinct ``value`` within its group, ties sharing the
-    mean of the positions they occupy (1-based).
+    """Average rank of every distinct ``value`` within its group.
 
-    Rows are counted per (group, value) with a map-side combine, so the
-    ranking runs over distinct values only, and a running total over the
-    sorted values gives the number of rows below each one.
+    ``pairs`` holds distinct pairs of values with their number, ``_n``. A running
+    total over the sorted values gives the number of rows below each one.
     """
-    counts = pairs.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
+    counts = pairs.groupBy(*groups, value).agg(F.sum("_n").alias("_n"))
     order = [F.col(g).asc_nulls_first() for g in groups] + [F.col(value)]
     below = running_total_before(counts, order, "_n", "_below")
     if groups:
@@ -243,13 +241,26 @@ def _average_ranks(pairs: DataFrame, groups: list[str], value: str, rank: str) -
 
 
 def _spearman(f: DataFrame, groups: list[str]) -> DataFrame:
+    """Rank correlation of popularity and rating for each group.
+
+    Both measures have few distinct values, so the fact rows are counted for each pair of values
+    first, with a map-side combine; only these counts are ranked and joined.
+    """
     x, y = "popularity", "average_voting"
-    pairs = f.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(*groups, x, y)
+    known = f.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    pairs = known.groupBy(*groups, x, y).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
     ranked = _join_null_safe(pairs, _average_ranks(pairs, groups, x, "_rx"), [*groups, x])
     ranked = _join_null_safe(ranked, _average_ranks(pairs, groups, y, "_ry"), [*groups, y])
-    n = F.count(F.lit(1))
-    vx, vy = F.var_pop("_rx"), F.var_pop("_ry")
-    rho = F.when((n >= 2) & (vx > 0) & (vy > 0), F.try_divide(F.covar_pop("_rx", "_ry"), F.sqrt(vx * vy)))
+    sizes = pairs.groupBy(*groups).agg(F.sum("_n").alias("pairs"))
+    if groups:
+        ranked = _join_null_safe(ranked, sizes, groups)
+    else:
+        ranked = ranked.withColumn("pairs", F.lit(sizes.first().pairs or 0).cast("long"))
+    # Ranks from 1 to n have the mean (n + 1) / 2, ties or not.
+    dx, dy = (F.col(r) - (F.col("pairs") + 1) / 2 for r in ("_rx", "_ry"))
+    total = lambda product: F.sum(F.col("_n") * product)
+    n, vx, vy = F.coalesce(F.max("pairs"), F.lit(0)), total(dx * dx), total(dy * dy)
+    rho = F.when((n >= 2) & (vx > 0) & (vy > 0), F.try_divide(total(dx * dy), F.sqrt(vx * vy)))
     return ranked.groupBy(*groups).agg(n.alias("pairs"), rho.alias("spearman_rho"))
 
 

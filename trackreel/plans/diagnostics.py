@@ -40,46 +40,21 @@ def _bad_value(table: str, col: str) -> Column | None:
 
 
 def raw_profile(raw: dict[str, DataFrame]) -> DataFrame:
-    """Rows, nulls, distinct values and unparseable values of every column."""
-    frames = []
-    for table, df in raw.items():
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for col in df.columns:
-            bad = _bad_value(table, col)
-            aggs += [
-                F.count_if(F.col(col).isNull()).alias(f"{col}__nulls"),
-                F.count_distinct(col).alias(f"{col}__distinct"),
-                (F.count_if(F.col(col).isNotNull() & bad) if bad is not None else F.lit(0).cast("long")).alias(
-                    f"{col}__bad"
-                ),
-            ]
-        one = df.agg(*aggs)
-        stacked = one.select(
-            "_rows",
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(col).alias("column_name"),
-                            F.col(f"{col}__nulls").alias("null_count"),
-                            F.col(f"{col}__distinct").alias("distinct_count"),
-                            F.col(f"{col}__bad").alias("bad_count"),
-                        )
-                        for col in df.columns
-                    ]
-                )
-            ).alias("s"),
-        )
-        frames.append(
-            stacked.select(
-                F.lit(table).alias("table_name"), "s.column_name", F.col("_rows").alias("row_count"),
-                "s.null_count", "s.distinct_count", "s.bad_count",
-            )
+    """Rows, nulls, distinct values and unparseable values of every column.
+
+    Each column is counted by value on its own, so a scan reads one column and combines equal
+    values before they are shuffled; whether a value parses is tested once for each value.
+    """
+    frames = [
+        _values(table, column, _bad_value(name, column)).select(
+            F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), "row_count",
+            (F.col("row_count") - F.col("non_null")).alias("null_count"),
+            F.col("distinct_values").alias("distinct_count"), "bad_count",
         )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        for name, table in raw.items()
+        for column in table.columns
+    ]
+    return reduce(DataFrame.unionByName, frames)
 
 
 _RULES = {
@@ -237,21 +212,23 @@ def title_match_coverage(rated: DataFrame, links: DataFrame) -> DataFrame:
     return agg.withColumn("linked_share", F.round(share, 4))
 
 
-def _distinct_values(table: DataFrame, column: str) -> DataFrame:
-    """Rows, non-null rows and distinct non-null values of a column, read by itself."""
+def _values(table: DataFrame, column: str, bad: Column | None = None) -> DataFrame:
+    """Rows, non-null rows, distinct non-null values and rows with ``bad`` values of a column."""
     by_value = table.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
     there = F.col(column).isNotNull()
+    rows = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("_n"))), F.lit(0))
     return by_value.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).alias("row_count"),
-        F.coalesce(F.sum(F.when(there, F.col("_n"))), F.lit(0)).alias("non_null"),
+        rows(F.lit(True)).alias("row_count"),
+        rows(there).alias("non_null"),
         F.count_if(there).alias("distinct_values"),
+        rows(F.lit(False) if bad is None else there & bad).alias("bad_count"),
     )
 
 
 def column_catalogue(views: dict[str, DataFrame]) -> DataFrame:
     """Place, type and fill of every column of every view."""
     frames = [
-        _distinct_values(table, column).select(
+        _values(table, column).select(
             F.lit(view).alias("view_name"), F.lit(column).alias("column_name"), F.lit(at).alias("position"),
             F.lit(kind).alias("data_type"), "row_count", "non_null", "distinct_values",
         )

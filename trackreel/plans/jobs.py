@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from trackreel.functions.similarity import pair_scores
 from trackreel.functions.text import clean_text, match_key, split_tokens
-from trackreel.operators import graph, history, probability, quality, sketches, verdicts
+from trackreel.operators import cleaning, graph, history, namesakes, probability, quality, sketches, songs, verdicts
 from trackreel.operators.simjoin import jaccard_pairs
-from trackreel.plans import analytics, diagnostics, warehouse
+from trackreel.plans import analytics, diagnostics, drivers, warehouse
 from trackreel.plans.pipeline import Pipeline, commit_version, current_paths, current_warehouse
 from trackreel.sources import sinks
 from trackreel.sources.raw import read_raw
@@ -117,6 +117,33 @@ def track_listing_history(spark, data_dir):
     return history.track_listing_history(read_raw(spark, data_dir, "tracks"), arrivals)
 
 
+def match_change_log(spark, data_dir):
+    """Matches that appeared or vanished each day, as listings arrived."""
+    p = _p(spark, data_dir)
+    standing = history.standing_days(track_listing_history(spark, data_dir))
+    listings = cleaning.valid_tracks(read_raw(spark, data_dir, "tracks")).dropDuplicates(["src_line"])
+    return history.match_change_log(standing, p.matches_of(listings.join(standing, "src_line", "left_semi")))
+
+
+def resolve_namesakes(spark, data_dir):
+    """The likeliest performer of each track whose artist's name several people bear."""
+    p = _p(spark, data_dir)
+    return namesakes.resolve_namesakes(
+        p.clean_tracks(), p.clean_people(), p.link_candidates(), p.inclusion_matches(), p.pair_features()
+    )
+
+
+def song_versions(spark, data_dir):
+    """Each cleaned track with the song that it is a version of."""
+    return songs.song_versions(_p(spark, data_dir).clean_tracks())
+
+
+def soundtrack_album_titles(spark, data_dir):
+    """Tracks on soundtrack albums with the title that the album names."""
+    p = _p(spark, data_dir)
+    return songs.soundtrack_album_titles(p.clean_tracks(), p.rated_titles(), p.link_candidates())
+
+
 # -- warehouse tables --------------------------------------------------------------
 
 def dim_artist(spark, data_dir):
@@ -299,6 +326,11 @@ def popularity_rating_regression(spark, data_dir):
     return analytics.popularity_rating_regression(_t(spark, data_dir))
 
 
+def rating_drivers(spark, data_dir):
+    """Effects on the rating when type and genres of the titles are held equal."""
+    return drivers.rating_drivers(_t(spark, data_dir))
+
+
 def votes_weighted_artist_rating(spark, data_dir):
     return analytics.votes_weighted_artist_rating(_t(spark, data_dir))
 

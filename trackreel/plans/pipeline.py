@@ -207,6 +207,21 @@ class Pipeline:
     def match_summary(self) -> DataFrame:
         return linkage.match_summary(self.inclusion_matches(), self.fuzzy_only_matches(), self.link_tracks_titles())
 
+    def matches_of(self, listings: DataFrame) -> DataFrame:
+        """What each of ``listings`` matches: its ``track_line`` and the columns of the matches.
+
+        Texts that the cleaned tracks share keep their scores.
+        """
+        found = linkage.link_candidates(listings, self.credits(), self.options.match_empty_key).checkpoint()
+        dates, threshold = self.options.partial_dates, self.options.fuzzy_threshold
+        scores = linkage.title_scores(linkage.released_in_time(found, dates), self.title_scores())
+        inclusion = linkage.inclusion_matches(found, dates)
+        similar = linkage.fuzzy_matches(found, threshold, dates, scores)
+        same_title = ["track_line", "primaryTitle"]
+        similar = similar.join(inclusion.select(*same_title).distinct(), same_title, "left_anti")
+        both = inclusion.unionByName(similar.select(*linkage.MATCH_COLUMNS)).dropna(subset=linkage.REQUIRED)
+        return both.select("track_line", *linkage.LINK_COLUMNS).distinct()
+
     def guest_links(self) -> DataFrame:
         """Matches by guests, shared credits and names in other scripts, which the artist's key misses."""
         def build():

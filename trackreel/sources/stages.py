@@ -18,7 +18,7 @@ import tempfile
 import threading
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -60,18 +60,19 @@ def workspace_root(spark: SparkSession) -> str:
     return (configured or f"{checkpoint_dir(spark)}/trackreel").rstrip("/")
 
 
+def _files(spark: SparkSession, path: str) -> Iterator[str]:
+    """Path, size and modification time of every file at or below ``path``, by a listing alone."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(where, True)
+    while found.hasNext():
+        file = found.next()
+        yield f"{file.getPath()}|{file.getLen()}|{file.getModificationTime()}"
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Hash of the input files' paths, sizes and modification times."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    summary = files.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("length").alias("bytes"),
-        F.max("modificationTime").cast("string").alias("mtime"),
-        F.bit_xor(F.xxhash64("path")).cast("string").alias("names"),
-    ).first()
-    parts = [STAGE_FORMAT_VERSION, *sorted(paths), summary.n, summary.bytes, summary.mtime, summary.names]
-    text = "|".join(str(p) for p in parts)
-    return hashlib.sha256(text.encode()).hexdigest()[:16]
+    files = sorted(file for path in paths for file in _files(spark, path))
+    return hashlib.sha256("\n".join([STAGE_FORMAT_VERSION, *files]).encode()).hexdigest()[:16]
 
 
 class StageStore:
