@@ -77,10 +77,6 @@ def stored(rows: DataFrame) -> DataFrame:
 
     Like ``checkpoint()`` this cuts the lineage and survives lost executors, but wide or
     repetitive rows take a fraction of the room. A session without that folder checkpoints.
-
-    Spark deletes the shuffle files that led to ``rows`` only after its driver has collected the
-    garbage of their plans, which an idle driver seldom does. So that is asked for here, before
-    the files of one step after the other fill the disks.
     """
     spark = rows.sparkSession
     shared = spark.conf.get("spark.checkpoint.dir", None)
@@ -88,5 +84,4 @@ def stored(rows: DataFrame) -> DataFrame:
         return rows.checkpoint()
     path = f"{shared.rstrip('/')}/rows-{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    spark.sparkContext._jvm.System.gc()
     return spark.read.schema(rows.schema).parquet(path)
