@@ -90,26 +90,27 @@ def _window_lcs(short: str, long: str) -> np.ndarray:
     need; a sum passes its carry on to the next word.
     """
     m, n = len(short), len(long)
-    count, words = n - m + 1, -(-m // _WORD)
-    masks = {ch: _words(mask, words) for ch, mask in _bit_masks(short).items()}
-    absent = _words(0, words)
-    char_masks = np.array([masks.get(ch, absent) for ch in long], dtype=np.uint64).T
-    full = np.array(_words((1 << m) - 1, words), dtype=np.uint64)
-    v = np.repeat(full[:, None], count, axis=1)
+    count, words = n - m + 1, range(-(-m // _WORD))
+    low = (1 << _WORD) - 1
+    masks = _bit_masks(short)
+    char_masks, v = [], []
+    for w in words:
+        part = {ch: mask >> (_WORD * w) & low for ch, mask in masks.items()}
+        char_masks.append(np.fromiter((part.get(ch, 0) for ch in long), dtype=np.uint64, count=n))
+        v.append(np.full(count, ((1 << m) - 1) >> (_WORD * w) & low, dtype=np.uint64))
+    full = [x[0] for x in v]
     for j in range(m):
-        carry = np.uint64(0)
-        for w in range(words):
-            old = v[w]
-            u = old & char_masks[w, j : j + count]
-            total = old + u
-            passed = total + carry
-            carry = ((total < old) | (passed < total)).astype(np.uint64)
-            v[w] = passed | (old ^ u)
-    return m - np.bitwise_count(v & full[:, None]).sum(axis=0, dtype=np.int64)
-
-
-def _words(bits: int, count: int) -> list[int]:
-    return [(bits >> (_WORD * w)) & (2**_WORD - 1) for w in range(count)]
+        carry = None
+        for w in words:
+            u = v[w] & char_masks[w][j : j + count]
+            total = v[w] + u
+            over = total < u if w + 1 < len(words) else None
+            if carry is not None:
+                total += carry
+                over = None if over is None else over | (total < carry)
+            v[w] = total | (v[w] ^ u)
+            carry = over
+    return m - sum(np.bitwise_count(x & f).astype(np.int64) for x, f in zip(v, full, strict=True))
 
 
 def _partial_one_way(short: str, long: str) -> float:

@@ -145,6 +145,9 @@ def title_scores(candidates: DataFrame, known: DataFrame | None = None) -> DataF
     new = candidates.select(*[c.alias(n) for n, c in texts.items()]).distinct()
     if known is not None:
         new = new.join(known, list(texts), "left_anti")
+    # Few bytes, but much work: without a fixed number of partitions they would all go to one task.
+    partitions = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    new = new.repartition(partitions, *texts)
     scored = new.withColumn("_scores", pair_scores(*[F.col(n) for n in texts]))
     scored = scored.select(*texts, *[F.col(f"_scores.{c}").alias(c) for c in SCORE_COLUMNS])
     return scored if known is None else known.unionByName(scored)
