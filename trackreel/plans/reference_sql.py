@@ -768,33 +768,40 @@ ARTIST_RATING_RANK_SQL = fact_query(f"""
 
 
 _UNBLOCKED_PAIRS = f"""
-, track_words AS (
-    SELECT src_line AS track_line, track_name, artist,
-           list_distinct(list_filter(string_split({_key('track_name')}, ' '), lambda w: w <> '')) AS wa
-    FROM clean_tracks
+, track_texts AS (
+    SELECT {_key('track_name')} AS track_text, src_line AS track_line, track_name, artist FROM clean_tracks
 ),
-title_words AS (
-    SELECT tconst, primaryTitle, originalTitle,
-           list_distinct(list_filter(string_split({_key('primaryTitle')}, ' '), lambda w: w <> '')) AS wb
+title_texts AS (
+    SELECT {_key('primaryTitle')} AS title_text, {_key("coalesce(originalTitle, 'Nan')")} AS original_text, tconst, primaryTitle
     FROM rated_titles
 ),
+track_words AS (
+    SELECT track_text, list_distinct(list_filter(string_split(track_text, ' '), lambda w: w <> '')) AS wa
+    FROM (SELECT DISTINCT track_text FROM track_texts)
+),
+title_words AS (
+    SELECT title_text, original_text, list_distinct(list_filter(string_split(title_text, ' '), lambda w: w <> '')) AS wb
+    FROM (SELECT DISTINCT title_text, original_text FROM title_texts)
+),
 word_pairs AS (
-    SELECT DISTINCT a.track_line, b.tconst
-    FROM (SELECT track_line, unnest(wa) AS w FROM track_words) a
-    JOIN (SELECT tconst, unnest(wb) AS w FROM title_words) b ON a.w = b.w
+    SELECT DISTINCT track_text, wa, title_text, original_text, wb
+    FROM (SELECT *, unnest(wa) AS w FROM track_words) JOIN (SELECT *, unnest(wb) AS w FROM title_words) USING (w)
 ),
 unblocked_pairs AS (
-    SELECT track_line, track_name, artist, tconst, primaryTitle, originalTitle, n_inter / n_union AS jaccard
-    FROM (SELECT t.track_line, t.track_name, t.artist, ti.tconst, ti.primaryTitle, ti.originalTitle,
-                 len(list_filter(t.wa, lambda w: list_contains(ti.wb, w))) AS n_inter,
-                 len(list_distinct(list_concat(t.wa, ti.wb))) AS n_union
-          FROM word_pairs p JOIN track_words t ON t.track_line = p.track_line
-          JOIN title_words ti ON ti.tconst = p.tconst)
+    SELECT track_text AS track_name, title_text AS primaryTitle, original_text AS originalTitle, n_inter / n_union AS jaccard
+    FROM (SELECT *, len(list_filter(wa, lambda w: list_contains(wb, w))) AS n_inter,
+                 len(list_distinct(list_concat(wa, wb))) AS n_union
+          FROM word_pairs)
     WHERE 2 * n_inter >= n_union
 )"""
 UNBLOCKED_FUZZY_LINKAGE_SQL = (
     PRELUDE + _UNBLOCKED_PAIRS + SCORES.replace("    FROM candidates\n", "    FROM unblocked_pairs\n")
-    + " SELECT track_line, track_name, artist, tconst, primaryTitle, jaccard, fuzzy_score FROM scored"
+    + """
+ SELECT 'match' AS kind, track_name AS track_text, primaryTitle AS title_text, originalTitle AS original_text, jaccard,
+        fuzzy_score, NULL AS track_line, NULL AS track_name, NULL AS artist, NULL AS tconst, NULL AS primaryTitle
+ FROM scored
+ UNION ALL SELECT 'track', track_text, NULL, NULL, NULL, NULL, track_line, track_name, artist, NULL, NULL FROM track_texts
+ UNION ALL SELECT 'title', NULL, title_text, original_text, NULL, NULL, NULL, NULL, NULL, tconst, primaryTitle FROM title_texts"""
 )
 
 
