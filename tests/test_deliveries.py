@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from trackreel.operators.quality import WAREHOUSE_TABLES
 from trackreel.plans.pipeline import Pipeline
 from trackreel.sources.deliveries import delivered_schema, number_lines, read_delivery
+from trackreel.sources import raw as raw_tables
 from trackreel.sources.raw import RAW_SCHEMAS, read_raw, write_tracks_csv
 
 
@@ -62,3 +63,13 @@ def test_lines_are_numbered_in_file_order(spark, delivered, tmp_path):
             ]
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_track_export_is_written_in_parts(spark, tmp_path, monkeypatch):
+    """A task reads a whole file, so an export is as many files as its length needs."""
+    monkeypatch.setattr(raw_tables, "CSV_LINES", 10)
+    made = [(f"Song\n{i}", "A, B", None, "2001", i, None, f"id{i}", 2.5, i) for i in range(60)]
+    write_tracks_csv(spark.createDataFrame(made, RAW_SCHEMAS["tracks"]).coalesce(2), str(tmp_path / "export"))
+    back = raw_tables.read_tracks_csv(spark, str(tmp_path / "export"))
+    assert len(back.inputFiles()) >= 6
+    assert sorted(tuple(r) for r in back.collect()) == sorted(made)
