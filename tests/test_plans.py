@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from trackreel.functions.text import clean_text
 from trackreel.operators import cleaning, linkage
 from trackreel.plans import jobs
 from trackreel.plans.pipeline import Pipeline
@@ -96,3 +97,15 @@ def test_window_check_sees_unpartitioned_windows(spark):
 def test_unpartitioned_windows_only_over_partition_counts(spark, sample_dir, name):
     for line in _unpartitioned(plan(getattr(jobs, name)(spark, sample_dir))):
         assert "_part" in line, line
+
+
+def test_a_lookup_by_name_shuffles_no_rows_that_it_repeats(pipeline):
+    """Nothing is shuffled or grouped after the tracks are looked up, whose number of rows may be the square of the matches'."""
+    steps = pipeline.fact_track_title_name_lookup()._jdf.queryExecution().optimizedPlan().toString()
+    first = re.search(r"Join|Aggregate", steps)
+    assert first and first[0] == "Join" and "release_date" in steps[: steps.index("Aggregate")]
+
+
+def test_text_is_stripped_once(pipeline):
+    cleaned = pipeline.raw["tracks"].select(clean_text("artist"))
+    assert len(re.findall(r"\btrim\(", cleaned._jdf.queryExecution().optimizedPlan().toString())) == 1

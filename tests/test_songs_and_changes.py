@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trackreel.operators import graph
-from trackreel.operators.songs import song_name
+from trackreel.operators.songs import song_name, soundtrack_album_titles
 from trackreel.operators.verdicts import counting_checks
 from trackreel.plans import drivers, jobs
 from trackreel.plans.pipeline import Pipeline
@@ -141,3 +142,22 @@ def test_components_of_odd_graphs(spark):
     want = {i: 0 for i in range(41)} | {100: 100, 101: 100, 200: 200, 60: 60, 61: 60, 62: 60}
     assert {r.node: r.root for r in got} == want and len(got) == len(want)
     assert graph.components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_albums_and_titles_of_one_name_are_not_paired(spark):
+    """Made-up catalogue: 30,000 tracks on soundtracks named like 30,000 films would make 900 million pairs."""
+    n = 30_000
+    tracks = spark.range(n).select(
+        F.col("id").alias("src_line"), F.lit("Song").alias("track_name"), F.lit("Ann").alias("artist"),
+        F.lit("Night (Soundtrack)").alias("album"), F.lit(1).alias("popularity"), F.lit("2001").alias("release_date"),
+    )
+    titles = spark.range(n).select(
+        F.format_string("tt%05d", "id").alias("tconst"), F.lit("Night").alias("primaryTitle"), F.lit("Nacht").alias("originalTitle"),
+        (F.col("id") % 20 + 1995).cast("int").alias("startYear"), F.lit(7.0).alias("averageRating"), F.col("id").alias("numVotes"),
+    )
+    candidates = spark.createDataFrame([(5, "tt00019"), (5, "tt00001"), (6, "tt00002")], "track_line long, tconst string")
+    got = soundtrack_album_titles(tracks, titles, candidates)
+    pairs = got.groupBy("tconst", "startYear", "performer_credited").agg(F.count("*"), F.min("track_line"))
+    started = time.monotonic()
+    assert {tuple(r) for r in pairs.collect()} == {("tt29986", 2001, False, n - 1, 0), ("tt00019", 2014, True, 1, 5)}
+    assert time.monotonic() - started < 20
