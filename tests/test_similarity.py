@@ -2,6 +2,7 @@
 
 import time
 
+import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -100,3 +101,14 @@ def test_one_more_machine_word_costs_little():
         return time.perf_counter() - started
 
     assert min(seconds(65) for _ in range(5)) < 4 * min(seconds(60) for _ in range(5))
+
+
+def test_a_title_with_one_form_is_compared_once(monkeypatch):
+    from trackreel.functions import similarity
+
+    compared = []
+    monkeypatch.setattr(similarity, "partial_ratio", lambda a, b: compared.append((a, b)) or partial_ratio(a, b))
+    tracks, titles, originals = (pd.Series(x) for x in (["dd", "dd"], ["the idol", "the idol"], ["the idol", "el idolo"]))
+    scores = similarity.score_frame(tracks, titles, originals)
+    assert compared == [("dd", "the idol"), ("dd", "the idol"), ("dd", "el idolo")]
+    assert scores["partial_original"].tolist() == [partial_ratio("dd", "the idol"), partial_ratio("dd", "el idolo")]
