@@ -116,6 +116,21 @@ def test_order_of_words_counts(documents):
     assert got[1000] > got[1001] + 1
 
 
+def test_words_further_back_count(documents):
+    rows = [(i, " . ".join(["red is hot", "blue is cold"] * 10)) for i in range(100)]
+    rows += [(1000, "red is hot . blue is cold"), (1001, "red is cold . blue is hot")]
+    got = {r.doc_id: r.score for r in language_model.score_texts(documents(rows)).collect()}
+    assert got[1000] > got[1001] + 1
+
+
+def test_classes_at_a_place_are_probabilities(documents):
+    order = language_model.class_order(documents([(i, f"a b c{i % 7} a") for i in range(50)]).select("text"))
+    a, b = language_model.classes(pa.array(["a", "b", "\n"]), np.array([0, 1]))
+    texts = np.array([[a, b, c, 0] for c in range(language_model.CLASSES)], np.uint16)
+    third = order.log10(texts.ravel(), order.mixed()).reshape(texts.shape)[:, 2]
+    assert math.isclose((10.0**third).sum(), 1, rel_tol=1e-3)
+
+
 def test_known_words_score_better_than_by_frequency_alone(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     rows = jobs.language_model_scores(spark, data_dir).where("held_out and n_known = n_tokens and n_tokens > 1").toPandas()
