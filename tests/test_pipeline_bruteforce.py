@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 import bruteforce as bf
+from trackreel.operators import dimensional, linkage
 from trackreel.plans.pipeline import Pipeline
 
 
@@ -90,3 +91,24 @@ def test_fact_name_lookup(pipeline, expected):
     assert got == Counter({tuple(_norm(v) for v in t): 1 for t in wh["fact"]})
     default = {tuple(r) for r in pipeline.fact_track_title().collect()}
     assert default <= {tuple(r) for r in pipeline.fact_track_title_name_lookup().collect()}
+
+
+def test_build_makes_no_row_for_each_track_and_credit_of_a_name(spark, odd_dir, tmp_path):
+    """The dimensions rest on one row for each credit, and are those of the whole exact join."""
+    built = Pipeline(spark, odd_dir, root=str(tmp_path / "build"))
+    built.build_all()
+    assert "tracks_credits_exact" not in built.store.completed()
+    whole, first = built.tracks_credits_exact(), built.first_tracks_exact()
+    credit = ["primaryName", "nconst", "person_line", "known_pos"]
+    assert first.count() == whole.select(*credit).distinct().count() < whole.count()
+    for table in [dimensional.dim_artist, dimensional.dim_genre, dimensional.dim_profession]:
+        assert Counter(table(first).collect()) == Counter(table(whole).collect()), table
+
+
+def test_prepared_candidates_match_like_plain_ones(pipeline):
+    """What is derived once for each track or title is what the matchers derive from a pair."""
+    plain, prepared = pipeline.link_candidates(), pipeline.prepared_candidates()
+    assert "_released" in prepared.columns and "_released" not in plain.columns
+    for dates in ["keep", "drop"]:
+        for match in [linkage.inclusion_matches, lambda c, d: linkage.fuzzy_matches(c, partial_dates=d)]:
+            assert Counter(match(prepared, dates).collect()) == Counter(match(plain, dates).collect())
