@@ -73,3 +73,15 @@ def test_track_export_is_written_in_parts(spark, tmp_path, monkeypatch):
     back = raw_tables.read_tracks_csv(spark, str(tmp_path / "export"))
     assert len(back.inputFiles()) >= 6
     assert sorted(tuple(r) for r in back.collect()) == sorted(made)
+
+
+def test_numbering_lines_brings_no_file_into_one_task(spark, delivered, tmp_path):
+    """However large the files are, only their parts' line counts travel."""
+    path = delivered[0]["tracks"]
+    read_delivery(spark, "tracks", path).write.parquet(str(tmp_path / "stored"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if nothing were small
+    try:
+        steps = number_lines(spark.read.parquet(str(tmp_path / "stored")))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in steps and "SortMergeJoin" not in steps
