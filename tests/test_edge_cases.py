@@ -196,3 +196,20 @@ def test_partial_dates_option(spark, tmp_path):
     drop = Pipeline(spark, root=root, raw=raw, options=LinkOptions(partial_dates="drop"))
     assert keep == {"Harbor Song", "Harbor Night"}
     assert {r.track_name for r in drop.inclusion_matches().collect()} == {"Harbor Night"}
+
+
+def test_dimensions_need_only_the_first_track_of_an_artist(spark, tmp_path):
+    """Three tracks and three credits of one name make three joined rows, not nine; ties go to the first line."""
+    tracks = [track(4, "Late", "Ann", pop=60), track(2, "Early", "Ann", pop=60), track(3, "Unknown", "Ann", pop=None),
+              track(5, "Top", "Bo", pop=90), track(6, "Other", "Cy")]
+    titles = [title(1, "tt0000001", "One", genres="Drama"), title(2, "tt0000002", "Two", genres="Music,Drama")]
+    people = [person(1, "nm0000001", "Ann", "tt0000001,tt0000002"), person(2, "nm0000002", "Ann", "tt0000001", birth="1990"),
+              person(3, "nm0000003", "Bo", "tt0000002")]
+    p = build(spark, tmp_path, tracks, titles, [rating(1, "tt0000001"), rating(2, "tt0000002")], people)
+    p.build_all()
+    joined = [(r.artist, r.track_line, r.tconst) for r in p.first_tracks_exact().collect()]
+    assert sorted(joined) == [("Ann", 2, "tt0000001"), ("Ann", 2, "tt0000001"), ("Ann", 2, "tt0000002"), ("Bo", 5, "tt0000002")]
+    assert {(r.key_artist, r.artist_name, r.birth_year) for r in p.dim_artist().collect()} == {(1, "Ann", 1990), (2, "Bo", 1980)}
+    assert {r.key_track: r.track_name for r in p.dim_track().collect()} == {1: "Top", 2: "Early", 3: "Late", 4: "Unknown"}
+    assert {r.key_title: r.key_artist for r in p.dim_title().collect()} == {"tt0000001": 1, "tt0000002": 2}
+    assert {r.key_genre: r.genre for r in p.dim_genre().collect()} == {1: "Music", 2: "Drama"}
